@@ -19,18 +19,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def hundredths(column, input_decimals: int = 2) -> Column:
+    """The value in hundredths as an exact long (inputs with at most 2 decimals)."""
+    if input_decimals not in (0, 1, 2):
+        raise ValueError("exact means need inputs with at most 2 decimals")
+    return (F.round(_col(column) * (10 ** input_decimals)).cast("long")
+            * (10 ** (2 - input_decimals)))
+
+
+def half_up_2dp(total_hundredths, n) -> Column:
+    """``total / n`` (a sum kept in hundredths) rounded half up to 2 places."""
+    total, count = _col(total_hundredths), _col(n)
+    rounded = F.floor((F.abs(total) * 2 + count) / (count * 2))
+    return F.when(count > 0, F.signum(total) * rounded / 100)
+
+
 def mean_2dp(column, input_decimals: int = 2) -> Column:
     """Aggregate: mean of ``column`` rounded half up (away from zero) to 2
     places, exact for inputs with at most ``input_decimals`` (0 to 2) decimals.
     Null inputs are ignored; an all-null group gives null."""
-    value = _col(column)
-    if input_decimals not in (0, 1, 2):
-        raise ValueError("exact means need inputs with at most 2 decimals")
-    hundredths = F.round(value * (10 ** input_decimals)).cast("long") * (10 ** (2 - input_decimals))
-    total = F.sum(hundredths)
-    n = F.count(value)
-    rounded = F.floor((F.abs(total) * 2 + n) / (n * 2))
-    return F.when(n > 0, F.signum(total) * rounded / 100)
+    return half_up_2dp(F.sum(hundredths(column, input_decimals)), F.count(_col(column)))
 
 
 def ratio_2dp(numerator, denominator) -> Column:
