@@ -13,6 +13,7 @@ from ..operators.quality import quarantine
 from ..operators.sketches import approx_quantiles
 from ..operators.windows import expand_slots, slot_start
 from ..schemas import WEATHER_GOLD, WEATHER_SILVER
+from ..session import new_run_folder
 from ..sources.files import read_source
 from ..sources.messages import message_reasons, parse_messages, to_json_messages
 
@@ -185,3 +186,12 @@ def export_messages(silver: DataFrame) -> DataFrame:
     staged = silver.select("event_time", "city", "temperature", "humidity",
                            F.col("event_time").alias("timestamp"))
     return to_json_messages(staged, EXPORT_COLUMNS, keep=["event_time", "city"])
+
+
+def weather_message_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings published as one JSON message per line in a text
+    folder (the form a broker producer or a text sink consumes); returns the
+    messages beside their event time and city."""
+    out = export_messages(silver_rows(readings(spark, tables_dir)))
+    out.select("message").write.text(f"{new_run_folder(spark, 'weather-export')}/messages")
+    return out
