@@ -136,10 +136,14 @@ def empty_alert_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each station moves from one status to another between
+    consecutive readings."""
     return status_transitions(timed_readings(spark, tables_dir))
 
 
 def station_time_in_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds each station spends empty, full, low or normal, each reading
+    weighted by how long it stayed current."""
     return time_in_status(timed_readings(spark, tables_dir))
 
 
@@ -150,6 +154,8 @@ def station_turnover_topk(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def station_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each station's street, neighbourhood and position
+    stayed the same (moves and renames start new periods)."""
     return attribute_history(timed_readings(spark, tables_dir))
 
 

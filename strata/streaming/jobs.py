@@ -159,17 +159,20 @@ def empty_alert_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ weather ---
 
 def run_weather_job(spark: SparkSession, tables_dir: str, label: str = "weather") -> st.StreamJob:
+    """Bronze, silver and gold over the raw weather readings, drained stage by stage."""
     return wx.weather_job(spark, _source(tables_dir, "weather_readings"),
                           new_run_folder(spark, label)).drain()
 
 
 def weather_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw weather reading files landed into bronze as an append-only stream."""
     stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
     job = st.single_stage(spark, new_run_folder(spark, "weather-bronze"), "bronze", stream).drain()
     return _read(spark, job.layout.table("bronze"), WEATHER_BRONZE.names)
 
 
 def weather_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather bronze streamed into silver: in-range readings, event time renamed."""
     from ..plans import weather as weather_batch
     stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
     job = st.single_stage(spark, new_run_folder(spark, "weather-silver"), "silver",
@@ -178,6 +181,7 @@ def weather_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute city averages of silver, kept complete so late rows still count."""
     from ..plans import weather as weather_batch
     stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
     job = st.single_stage(spark, new_run_folder(spark, "weather-gold"), "gold",
@@ -186,6 +190,7 @@ def weather_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather job end to end; returns gold after every stage drained."""
     job = run_weather_job(spark, tables_dir, label="weather-medallion")
     return _read(spark, job.layout.table("gold"), WEATHER_GOLD.names)
 
