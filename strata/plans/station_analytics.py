@@ -81,7 +81,7 @@ def neighbourhood_sliding_availability(spark: SparkSession, tables_dir: str,
         half_up_2dp(F.sum("pct_h"), F.sum("n")).alias("avg_availability_pct"))
 
 
-def availability_anomalies(spark: SparkSession, tables_dir: str, sigmas: float = 3.0) -> DataFrame:
+def anomalies(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Readings more than ``sigmas`` population standard deviations from their
     station's own mean availability.
 
@@ -89,7 +89,6 @@ def availability_anomalies(spark: SparkSession, tables_dir: str, sigmas: float =
     broadcast when adaptive execution measures them small, and a skew-split
     sort-merge join otherwise.
     """
-    readings = once_per_reading(silver_rows(bronze(spark, tables_dir)))
     stats = readings.groupBy("BikepointID").agg(
         F.avg("Availability_Pct").alias("station_mean"),
         F.stddev_pop("Availability_Pct").alias("station_std"))
@@ -102,6 +101,12 @@ def availability_anomalies(spark: SparkSession, tables_dir: str, sigmas: float =
                     (deviation / F.col("station_std")).alias("z_score")))
 
 
+def availability_anomalies(spark: SparkSession, tables_dir: str, sigmas: float = 3.0) -> DataFrame:
+    """Silver readings (once per reading id) far from their station's usual
+    availability."""
+    return anomalies(once_per_reading(silver_rows(bronze(spark, tables_dir))), sigmas)
+
+
 def network_availability_timeline(spark: SparkSession, tables_dir: str,
                                   step_minutes: int = 15) -> DataFrame:
     """Network totals every ``step_minutes`` from each station's latest reading
