@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the station analytics."""
 
 from .station_sequences_sql import TIMED_SQL
-from .stations_sql import SILVER_ONCE_SQL, SILVER_ROWS_SQL, mean2, r2
+from .stations_sql import SILVER_ONCE_SQL, SILVER_ROWS_SQL, mean2, r2, ties
 
 HOURLY_AVAILABILITY_SQL = f"""
 SELECT BikepointID, to_timestamp(floor(epoch(reading_time) / 3600) * 3600) AS hour_start,
@@ -55,9 +55,12 @@ g AS (
     CAST(floor((SELECT epoch(max(reading_time)) FROM r) / 900) AS BIGINT) * 900 + 1, 900) t(x)),
 latest AS (
   SELECT g.as_of, r.BikepointID,
-         arg_max(r.No_Bikes, (r.reading_time, r.ingestion_time, r.reading_id)) AS b,
-         arg_max(r.Total_Docks, (r.reading_time, r.ingestion_time, r.reading_id)) AS d,
-         arg_max(r.Station_Status, (r.reading_time, r.ingestion_time, r.reading_id)) AS st
+         arg_max(r.No_Bikes, (r.reading_time, r.ingestion_time, r.reading_id, r.No_Bikes,
+                              r.Total_Docks, r.Station_Status)) AS b,
+         arg_max(r.Total_Docks, (r.reading_time, r.ingestion_time, r.reading_id, r.No_Bikes,
+                                 r.Total_Docks, r.Station_Status)) AS d,
+         arg_max(r.Station_Status, (r.reading_time, r.ingestion_time, r.reading_id, r.No_Bikes,
+                                    r.Total_Docks, r.Station_Status)) AS st
   FROM g JOIN r ON r.reading_time <= g.as_of GROUP BY g.as_of, r.BikepointID)
 SELECT as_of, count(*) AS stations, CAST(sum(b) AS BIGINT) AS total_bikes,
        CAST(sum(d) AS BIGINT) AS total_docks,
@@ -96,10 +99,12 @@ SELECT *, total_rows - distinct_rows AS exact_repeats, distinct_rows - distinct_
 FROM c
 """
 
-EBIKE_SHARE_SQL = """
+EBIKE_SHARE_SQL = f"""
 WITH v AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingestion_time) AS rn
+    SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingestion_time, {ties(
+        "BikepointID, Terminal_Name, Neighbourhood, Latitude, Longitude, No_Bikes, No_Empty_Docks, "
+        "No_EBikes, reading_time")}) AS rn
     FROM dock_feed_v2
     WHERE BikepointID IS NOT NULL AND Latitude IS NOT NULL AND No_Bikes >= 0
       AND No_Empty_Docks >= 0 AND No_EBikes IS NOT NULL) WHERE rn = 1)

@@ -2,9 +2,9 @@
 plain per-station window functions: a direct statement of each result that
 checks the segmented scans."""
 
-from .stations_sql import SILVER_ONCE_SQL, SILVER_ROWS_SQL
+from .stations_sql import BRONZE_TIES, SILVER_ROWS_SQL, silver_once_sql, ties
 
-TIMED_SQL = f"SELECT * FROM ({SILVER_ONCE_SQL}) WHERE reading_time IS NOT NULL"
+TIMED_SQL = silver_once_sql("reading_time IS NOT NULL")
 
 ORDERED_SQL = f"""
 SELECT *,
@@ -69,10 +69,10 @@ SELECT BikepointID, min(reading_time) AS valid_from, (list(next_time ORDER BY po
 FROM f GROUP BY BikepointID, period
 """
 
-REPORT_GAPS_SQL = """
+REPORT_GAPS_SQL = f"""
 WITH once AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingestion_time) AS rn
+    SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingestion_time, {ties(BRONZE_TIES)}) AS rn
     FROM dock_readings WHERE BikepointID IS NOT NULL AND reading_time IS NOT NULL) WHERE rn = 1),
 o AS (
   SELECT *, lag(reading_time) OVER (PARTITION BY BikepointID

@@ -14,6 +14,21 @@ def mean2(expr: str, decimals: int = 2) -> str:
             f"floor((2 * abs(sum({units})) + count({expr})) / (2 * count({expr}))) / 100.0 END)")
 
 
+def ties(columns: str, descending: bool = False) -> str:
+    """Tie-break on every remaining column, as a struct comparison in Spark
+    orders them (nulls lowest), so that picking one row per key is
+    deterministic even when rows sharing a key differ."""
+    direction = "DESC NULLS LAST" if descending else "ASC NULLS FIRST"
+    return ", ".join(f"{c.strip()} {direction}" for c in columns.split(","))
+
+
+BRONZE_TIES = "BikepointID, Street, Neighbourhood, Latitude, Longitude, No_Bikes, No_Empty_Docks, reading_time"
+SILVER_TIES = ("BikepointID, Street, Neighbourhood, Latitude, Longitude, No_Bikes, No_Empty_Docks, "
+               "Total_Docks, Availability_Pct, Station_Status, reading_time")
+STATE_TIES = ("Street, Neighbourhood, Latitude, Longitude, No_Bikes, No_Empty_Docks, Total_Docks, "
+              "Availability_Pct, Station_Status")
+
+
 def r2(expr: str) -> str:
     """Round half up to 2 places the way Spark does (on the decimal text)."""
     return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE)"
@@ -35,13 +50,19 @@ FROM dock_readings
 WHERE BikepointID IS NOT NULL AND Latitude IS NOT NULL AND No_Bikes >= 0 AND No_Empty_Docks >= 0
 """
 
-# Silver once per reading id: the earliest delivery.
-SILVER_ONCE_SQL = f"""
+def silver_once_sql(where: str = "TRUE") -> str:
+    """Silver rows passing ``where``, then one row per reading id: the
+    earliest delivery (remaining ties broken on every column)."""
+    return f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingestion_time) AS rn
-  FROM ({SILVER_ROWS_SQL})) WHERE rn = 1
+  SELECT *, row_number() OVER (PARTITION BY reading_id
+                               ORDER BY ingestion_time, {ties(SILVER_TIES)}) AS rn
+  FROM ({SILVER_ROWS_SQL}) WHERE {where}) WHERE rn = 1
 """
 
+
+SILVER_ONCE_SQL = silver_once_sql()
+
 GOLD_SQL = f"""
 SELECT Neighbourhood,
        {mean2('No_Bikes', 0)} AS avg_bikes_available,
@@ -113,7 +134,8 @@ FROM ({SILVER_ROWS_SQL}) GROUP BY Neighbourhood
 LATEST_STATE_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY BikepointID
-                               ORDER BY reading_time DESC, ingestion_time DESC, reading_id DESC) AS rn
+                               ORDER BY reading_time DESC, ingestion_time DESC, reading_id DESC,
+                                        {ties(STATE_TIES, True)}) AS rn
   FROM ({SILVER_ROWS_SQL}) WHERE reading_time IS NOT NULL) WHERE rn = 1
 """
 
@@ -134,7 +156,8 @@ FROM ({LATEST_STATE_SQL}) GROUP BY Neighbourhood
 STATION_STATUS_AT_TIME_SQL = f"""
 SELECT BikepointID, reading_id, Neighbourhood, No_Bikes, No_Empty_Docks, Station_Status, reading_time
 FROM (SELECT *, row_number() OVER (PARTITION BY BikepointID
-                                   ORDER BY reading_time DESC, ingestion_time DESC, reading_id DESC) AS rn
+                                   ORDER BY reading_time DESC, ingestion_time DESC, reading_id DESC,
+                                            {ties("Neighbourhood, No_Bikes, No_Empty_Docks, Station_Status", True)}) AS rn
       FROM ({SILVER_ROWS_SQL})
       WHERE reading_time <= TIMESTAMPTZ '2026-06-04 08:00:00+00') WHERE rn = 1
 """

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the upkeep jobs: rewrites keep every row, the
 evolved table is a union by name, and the upsert keeps the newest reading."""
 
-from .stations_sql import LATEST_STATE_SQL, r2
+from .stations_sql import LATEST_STATE_SQL, r2, ties
 
 REWRITTEN_DOCK_READINGS_SQL = "SELECT * FROM dock_readings"
 
@@ -21,7 +21,9 @@ WITH t AS ({LATEST_STATE_SQL}),
 c AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY BikepointID
-                                 ORDER BY reading_time DESC, ingestion_time DESC, reading_id DESC) AS rn,
+                                 ORDER BY reading_time DESC, ingestion_time DESC, reading_id DESC, {ties(
+                                     "Neighbourhood, Latitude, Longitude, No_Bikes, No_Empty_Docks, "
+                                     "No_EBikes", True)}) AS rn,
            CASE WHEN No_Bikes + No_Empty_Docks > 0
                 THEN {r2('No_Bikes / (No_Bikes + No_Empty_Docks) * 100')} ELSE 0.0 END AS pct
     FROM dock_feed_v2
