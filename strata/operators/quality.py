@@ -14,3 +14,24 @@ def quarantine(df: DataFrame, reasons: Column, column: str = "reasons") -> DataF
     so quarantined rows plus kept rows equal the input as multisets.
     """
     return df.withColumn(column, reasons).filter(F.size(F.col(column)) > 0)
+
+
+def normal_form(column: str) -> Column:
+    """Text without surrounding white space (any Unicode white space), lower-
+    cased with full Unicode case mapping."""
+    return F.lower(F.regexp_replace(F.col(column), r"(?U)^\s+|\s+$", ""))
+
+
+def spelling_variants(df: DataFrame, column: str, out: str = "normalized_name") -> DataFrame:
+    """Normal forms of ``column`` that arrive in two or more exact spellings:
+    the spellings (distinct, in code-point order) and the rows carrying them.
+
+    Rows are first counted per exact spelling (a map-side combined
+    aggregate), so only one row per spelling reaches the second grouping.
+    """
+    spellings = (df.filter(F.col(column).isNotNull())
+                 .groupBy(column).agg(F.count(F.lit(1)).alias("__rows")))
+    grouped = spellings.groupBy(normal_form(column).alias(out)).agg(
+        F.array_sort(F.collect_list(column)).alias("variants"),
+        F.sum("__rows").alias("rows"))
+    return grouped.filter(F.size("variants") >= 2)

@@ -11,10 +11,11 @@ from ..functions import stations as rules
 from ..functions.numeric import half_up_2dp, hundredths, mean_2dp, ratio_2dp
 from ..functions.time import ceil_to, floor_to, seconds_between, utc_date, utc_hour_of_day
 from ..operators.latest import latest_per_key
+from ..operators.quality import normal_form, spelling_variants
 from ..operators.sketches import approx_quantiles, heavy_hitters
 from ..operators.windows import expand_slots, slot_start
 from ..sources.files import read_source
-from .stations import bronze, once_per_reading, silver_rows
+from .stations import bronze, neighbourhood_summary, once_per_reading, silver_rows
 from .station_sequences import timed_readings
 
 HOUR = 3600
@@ -153,13 +154,55 @@ def network_availability_timeline(spark: SparkSession, tables_dir: str,
 def neighbourhood_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighbourhood names arriving in several spellings that differ only in
     case or surrounding white space (which split gold groups)."""
-    names = (bronze(spark, tables_dir).filter(F.col("Neighbourhood").isNotNull())
-             .groupBy("Neighbourhood").agg(F.count(F.lit(1)).alias("rows")))
-    normal = F.lower(F.regexp_replace("Neighbourhood", r"(?U)^\s+|\s+$", ""))
-    grouped = names.groupBy(normal.alias("normalized_name")).agg(
-        F.array_sort(F.collect_list("Neighbourhood")).alias("variants"),
-        F.sum("rows").alias("rows"))
-    return grouped.filter(F.size("variants") >= 2)
+    return spelling_variants(bronze(spark, tables_dir), "Neighbourhood")
+
+
+def station_id_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station ids arriving in several spellings that differ only in case or
+    surrounding white space, in either station feed; such variants split
+    latest states and per-station sequences."""
+    ids = bronze(spark, tables_dir).select("BikepointID").unionByName(
+        read_source(spark, tables_dir, "dock_feed_v2").select("BikepointID"))
+    return spelling_variants(ids, "BikepointID", "normalized_id")
+
+
+def neighbourhood_gold_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold per neighbourhood after merging spellings that differ only in
+    case or surrounding white space (null stays its own group); the display
+    name is the group's most frequent spelling (ties by code point)."""
+    silver = silver_rows(bronze(spark, tables_dir)).withColumn(
+        "normalized_name", normal_form("Neighbourhood"))
+    gold = neighbourhood_summary(silver.drop("Neighbourhood").withColumnRenamed(
+        "normalized_name", "Neighbourhood"))
+    # The display name: most readings, then the smallest spelling.
+    names = (silver.filter(F.col("Neighbourhood").isNotNull())
+             .groupBy("normalized_name", "Neighbourhood").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("normalized_name").agg(
+                 F.min(F.struct((-F.col("n")).alias("k"), F.col("Neighbourhood"))).alias("__m"),
+                 F.count(F.lit(1)).alias("spellings"))
+             .select("normalized_name", F.col("__m.Neighbourhood").alias("display_name"), "spellings"))
+    return (gold.withColumnRenamed("Neighbourhood", "normalized_name")
+            .join(names, "normalized_name", "left")
+            .select("normalized_name", "display_name", F.coalesce("spellings", F.lit(0)).alias("spellings"),
+                    *[c for c in gold.columns if c != "Neighbourhood"]))
+
+
+def feed_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations (by normalised id) reporting in the older feed, the newer
+    feed or both, with reading counts per feed: which stations a merge of
+    the newer feed will add, update or leave alone."""
+    old = (bronze(spark, tables_dir).filter(F.col("BikepointID").isNotNull())
+           .groupBy(normal_form("BikepointID").alias("normalized_id"))
+           .agg(F.count(F.lit(1)).alias("old_rows")))
+    new = (read_source(spark, tables_dir, "dock_feed_v2").filter(F.col("BikepointID").isNotNull())
+           .groupBy(normal_form("BikepointID").alias("normalized_id"))
+           .agg(F.count(F.lit(1)).alias("new_rows")))
+    both = old.join(new, "normalized_id", "full_outer")
+    feeds = (F.when(F.col("old_rows").isNotNull() & F.col("new_rows").isNotNull(), F.lit("both"))
+             .when(F.col("old_rows").isNotNull(), F.lit("old_only")).otherwise(F.lit("new_only")))
+    return both.select("normalized_id", feeds.alias("feeds"),
+                       F.coalesce("old_rows", F.lit(0)).alias("old_rows"),
+                       F.coalesce("new_rows", F.lit(0)).alias("new_rows"))
 
 
 def approx_availability_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

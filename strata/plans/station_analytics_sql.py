@@ -113,3 +113,43 @@ SELECT Neighbourhood, count(*) AS readings, CAST(sum(No_Bikes) AS BIGINT) AS tot
        CASE WHEN sum(No_Bikes) <> 0 THEN sum(No_EBikes) / sum(No_Bikes) END AS ebike_share
 FROM v GROUP BY Neighbourhood
 """
+
+STATION_ID_VARIANTS_SQL = """
+WITH ids AS (SELECT BikepointID FROM dock_readings UNION ALL SELECT BikepointID FROM dock_feed_v2),
+n AS (SELECT BikepointID, count(*) AS c FROM ids WHERE BikepointID IS NOT NULL GROUP BY BikepointID)
+SELECT lower(trim(BikepointID)) AS normalized_id, list_sort(list(BikepointID)) AS variants,
+       CAST(sum(c) AS BIGINT) AS rows
+FROM n GROUP BY 1 HAVING count(*) >= 2
+"""
+
+NORMALIZED_GOLD_SQL = f"""
+WITH s AS (SELECT *, lower(trim(Neighbourhood)) AS normalized_name FROM ({SILVER_ROWS_SQL})),
+g AS (
+  SELECT normalized_name,
+         {mean2('No_Bikes', 0)} AS avg_bikes_available,
+         {mean2('No_Empty_Docks', 0)} AS avg_empty_docks,
+         {mean2('Availability_Pct')} AS avg_availability_pct,
+         CAST(sum(Total_Docks) AS BIGINT) AS total_capacity, count(*) AS total_stations,
+         min(No_Bikes) AS min_bikes, max(No_Bikes) AS max_bikes
+  FROM s GROUP BY normalized_name),
+v AS (SELECT normalized_name, Neighbourhood, count(*) AS n FROM s
+      WHERE Neighbourhood IS NOT NULL GROUP BY ALL),
+d AS (SELECT normalized_name, arg_min(Neighbourhood, (-n, Neighbourhood)) AS display_name,
+             count(*) AS spellings FROM v GROUP BY normalized_name)
+SELECT g.normalized_name, d.display_name, coalesce(d.spellings, 0) AS spellings,
+       avg_bikes_available, avg_empty_docks, avg_availability_pct, total_capacity, total_stations,
+       min_bikes, max_bikes
+FROM g LEFT JOIN d ON g.normalized_name IS NOT DISTINCT FROM d.normalized_name
+"""
+
+FEED_COVERAGE_SQL = """
+WITH o AS (SELECT lower(trim(BikepointID)) AS normalized_id, count(*) AS old_rows FROM dock_readings
+           WHERE BikepointID IS NOT NULL GROUP BY 1),
+n AS (SELECT lower(trim(BikepointID)) AS normalized_id, count(*) AS new_rows FROM dock_feed_v2
+      WHERE BikepointID IS NOT NULL GROUP BY 1)
+SELECT coalesce(o.normalized_id, n.normalized_id) AS normalized_id,
+       CASE WHEN o.old_rows IS NOT NULL AND n.new_rows IS NOT NULL THEN 'both'
+            WHEN o.old_rows IS NOT NULL THEN 'old_only' ELSE 'new_only' END AS feeds,
+       coalesce(o.old_rows, 0) AS old_rows, coalesce(n.new_rows, 0) AS new_rows
+FROM o FULL OUTER JOIN n ON o.normalized_id = n.normalized_id
+"""

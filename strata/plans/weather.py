@@ -119,6 +119,16 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
         F.col("__q")[1].alias("approx_p90"))
 
 
+def city_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City names arriving in several spellings that differ only in case or
+    surrounding white space, across readings and parsed messages; such
+    variants split every per-city summary."""
+    from ..operators.quality import spelling_variants
+    cities = readings(spark, tables_dir).select("city").unionByName(
+        parsed_messages(spark, tables_dir).select("city"))
+    return spelling_variants(cities, "city", "normalized_city")
+
+
 def weather_gold_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute city averages over all valid readings (the batch result that
     the streaming gold converges to)."""

@@ -162,3 +162,20 @@ def test_feed_union_keeps_every_row(spark, sf01):
     assert counts["readings"] == weather.readings(spark, sf01).count()
     assert counts["messages"] == weather.clean_messages(spark, sf01).count()
     assert union.schema["temperature"].dataType.typeName() == "double"
+
+
+def test_city_spelling_variants_brute_force(spark, sf01):
+    con = duckdb.connect()
+    cities = [r[0] for r in con.execute(
+        f"SELECT city FROM read_parquet('{sf01}/weather_readings.parquet')").fetchall()]
+    cities += [reference_parse(body)[0] for _, body in _bodies(sf01)]
+    counts = Counter(c for c in cities if c is not None)
+    groups = {}
+    for name, n in counts.items():
+        key = name.strip().lower()
+        spellings, rows = groups.get(key, (set(), 0))
+        groups[key] = (spellings | {name}, rows + n)
+    want = {k: (sorted(v[0]), v[1]) for k, v in groups.items() if len(v[0]) >= 2}
+    got = {r.normalized_city: (list(r.variants), r.rows)
+           for r in weather.city_spelling_variants(spark, sf01).collect()}
+    assert got == want and got
