@@ -78,7 +78,7 @@ FROM n GROUP BY 1 HAVING count(*) >= 2
 """
 
 LATENESS_PROFILE_SQL = """
-SELECT CAST(reading_time AS DATE) AS day, count(*) AS rows,
+SELECT DATE '1970-01-01' + CAST(floor(epoch(reading_time) / 86400) AS INTEGER) AS day, count(*) AS rows,
        count(*) FILTER (WHERE (epoch_us(ingestion_time) - epoch_us(reading_time)) / 1e6 > 120) AS late_rows,
        count(*) FILTER (WHERE (epoch_us(ingestion_time) - epoch_us(reading_time)) / 1e6 > 3600)
          AS very_late_rows,

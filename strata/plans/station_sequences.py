@@ -63,13 +63,16 @@ def time_in_status(readings: DataFrame) -> DataFrame:
     """Seconds each reading stayed current (until the next reading), credited
     to its status, with each status's share of the station's total."""
     seq = scan(readings, KEY, ORDER, day_segment("reading_time"), Scan(following=["reading_time"]))
+    # Interval lengths are summed as whole microseconds, so the totals do not
+    # depend on the order in which tasks add them up.
     intervals = seq.filter(F.col("next_reading_time").isNotNull()).withColumn(
-        "seconds", seconds_between("reading_time", "next_reading_time"))
-    per_status = intervals.groupBy(*KEY, "Station_Status").agg(F.sum("seconds").alias("seconds"))
+        "__us", F.unix_micros("next_reading_time") - F.unix_micros("reading_time"))
+    per_status = intervals.groupBy(*KEY, "Station_Status").agg(F.sum("__us").alias("__us"))
     # The station total is a sum over at most four statuses of one station.
-    station_total = F.sum("seconds").over(Window.partitionBy(*KEY))
-    return per_status.withColumn(
-        "share", F.when(station_total != 0, F.col("seconds") / station_total))
+    station_total = F.sum("__us").over(Window.partitionBy(*KEY))
+    return per_status.select(
+        *KEY, "Station_Status", (F.col("__us") / 1e6).alias("seconds"),
+        F.when(station_total != 0, F.col("__us") / station_total).alias("share"))
 
 
 def turnover(readings: DataFrame) -> DataFrame:

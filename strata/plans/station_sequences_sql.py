@@ -36,11 +36,11 @@ GROUP BY ALL
 TIME_IN_STATUS_SQL = f"""
 WITH s AS (
   SELECT BikepointID, Station_Status,
-         sum((epoch_us(next_time) - epoch_us(reading_time)) / 1e6) AS seconds
+         CAST(sum(epoch_us(next_time) - epoch_us(reading_time)) AS BIGINT) AS us
   FROM ({ORDERED_SQL}) WHERE next_time IS NOT NULL GROUP BY ALL)
-SELECT BikepointID, Station_Status, seconds,
-       CASE WHEN sum(seconds) OVER (PARTITION BY BikepointID) <> 0
-            THEN seconds / sum(seconds) OVER (PARTITION BY BikepointID) END AS share
+SELECT BikepointID, Station_Status, us / 1e6 AS seconds,
+       CASE WHEN sum(us) OVER (PARTITION BY BikepointID) <> 0
+            THEN us / sum(us) OVER (PARTITION BY BikepointID) END AS share
 FROM s
 """
 
