@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_M, arc_for_chord, chord_for_arc, haversine_m, unit_xyz
+from ..session import materialize
 
 
 def with_xyz(df: DataFrame, lat: str, lon: str) -> DataFrame:
@@ -85,9 +86,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, qid: str, cid: str, lat:
             *[F.col(f"nearest_{k}") for k in carry])).alias("__b"))
         reach = arc_for_chord(side)
         done = best.filter(F.lit(covers_everything) | (F.col("__b.distance_m") <= reach))
-        done = done.select("__qid", *[F.col(f"__b.{f}").alias(f) for f in best_fields]).checkpoint()
+        done = materialize(done.select("__qid", *[F.col(f"__b.{f}").alias(f) for f in best_fields]))
         settled.append(done)
-        pending = pending.join(done.select("__qid"), "__qid", "left_anti").checkpoint()
+        pending = materialize(pending.join(done.select("__qid"), "__qid", "left_anti"))
         if covers_everything or pending.isEmpty():
             break
         side *= 2
@@ -128,9 +129,9 @@ def proximity_edges(points: DataFrame, pid: str, lat: str, lon: str, within_metr
 def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
                          max_rounds: int = 100) -> DataFrame:
     """``(vid, component)``: the smallest vertex id of each vertex's component."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = vertices.select(F.col(vid).alias("v"), F.col(vid).alias("label")).checkpoint()
+    both = materialize(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    labels = materialize(vertices.select(F.col(vid).alias("v"), F.col(vid).alias("label")))
     for _ in range(max_rounds):
         from_neighbours = both.join(labels.withColumnRenamed("v", "dst"), "dst").select(
             F.col("src").alias("v"), "label")
@@ -138,7 +139,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
         parent = spread.select(F.col("v").alias("label"), F.col("label").alias("grand"))
         jumped = spread.join(parent, "label", "left").select(
             "v", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "v") \
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped

@@ -72,3 +72,15 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     silently skips data).
     """
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder (so iterative jobs neither recompute their
+    input each round nor lose it with an executor).  The frame is cached
+    while the checkpoint is written, so it is computed only once."""
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
