@@ -20,6 +20,7 @@ from ..session import new_run_folder
 from ..sources.files import stream_table, table_path
 from ..sources.messages import parse_messages
 from . import stations as st
+from .spells import spell_job
 from . import weather as wx
 
 
@@ -150,8 +151,8 @@ def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def empty_alert_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spell alerts maintained by a stream over the raw readings."""
-    job = st.spell_alert_job(spark, _source(tables_dir, "dock_readings"),
-                             new_run_folder(spark, "empty-spells")).drain()
+    job = spell_job(spark, _source(tables_dir, "dock_readings"),
+                    new_run_folder(spark, "empty-spells")).drain()
     return _read(spark, job.layout.table("spells"),
                  ["BikepointID", "spell_start", "last_empty_time", "spell_end", "empty_readings"])
 

@@ -17,7 +17,6 @@ from ..functions import stations as rules
 from ..functions.numeric import mean_2dp
 from ..operators.dedup import first_deliveries
 from ..plans import stations as batch
-from ..plans.station_sequences import empty_spells
 from ..schemas import DOCK_BRONZE, DOCK_SILVER
 from ..sources.files import stream_table
 from ..sources.sinks import Trigger, append, replace
@@ -132,38 +131,3 @@ def dedup_job(spark: SparkSession, source_path: str, root: str,
                                 redelivery_window, trigger)
 
     return StreamJob(spark, layout, [Stage("readings", start)])
-
-
-def spell_alert_job(spark: SparkSession, source_path: str, root: str) -> StreamJob:
-    """Spells of emptiness kept current as readings stream in.
-
-    Each micro-batch appends its valid, timed readings to a history table
-    (one folder per batch id, so a replayed batch overwrites itself), then
-    recomputes the spells of the stations it touched, over their whole
-    history, and rewrites only those stations' buckets of the spell table.
-    Late readings may split or join spells anywhere in a station's history,
-    which is why touched stations are recomputed whole.
-    """
-    layout = Layout(root)
-    buckets = 64
-
-    def bucket(col="BikepointID"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets))
-
-    def process(batch_df: DataFrame, batch_id: int) -> None:
-        valid = batch.silver_rows(batch_df).filter(F.col("reading_time").isNotNull())
-        valid.write.mode("overwrite").parquet(f"{layout.table('history')}/batch={batch_id}")
-        history = spark.read.parquet(layout.table("history")).select(*valid.columns)
-        touched = valid.select(bucket().alias("bucket")).distinct()
-        affected = history.withColumn("bucket", bucket()).join(touched, "bucket", "left_semi")
-        spells = empty_spells(batch.once_per_reading(affected.drop("bucket")))
-        (spells.withColumn("bucket", bucket()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(layout.table("spells")))
-
-    def start(trigger):
-        writer = (_source(spark, source_path, StationConfig()).writeStream
-                  .foreachBatch(process).option("checkpointLocation", layout.checkpoint("spells")))
-        return trigger.apply(writer).start()
-
-    return StreamJob(spark, layout, [Stage("spells", start)])

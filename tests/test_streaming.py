@@ -18,6 +18,7 @@ from strata.sources.files import stream_table
 from strata.streaming import jobs
 from strata.streaming import stations as st
 from strata.streaming import weather as wx
+from strata.streaming.spells import spell_job
 
 
 def _rows(df):
@@ -146,7 +147,7 @@ def test_closed_windows_drop_rows_after_close(spark, scratch):
 
 def test_spell_stream_equals_batch(spark, sf001, scratch):
     folder, parts = _slices(sf001, "dock_readings", 3, scratch)
-    job = st.spell_alert_job(spark, folder, os.path.join(scratch, "spells"))
+    job = spell_job(spark, folder, os.path.join(scratch, "spells"))
     for path, part in parts:
         _land(path, part)
         job.drain()
@@ -192,3 +193,32 @@ def test_identical_copy_dedup(spark, sf001, job):
     assert out.count() == out.distinct().count() == stations.bronze(spark, sf001).sparkSession \
         .read.parquet(os.path.join(sf001, ("weather_readings" if "readings" in job.__name__ else
                                            "weather_messages") + ".parquet")).distinct().count()
+
+
+def test_spell_stream_late_readings_split_and_join(spark, scratch):
+    # Made-up readings of two stations over three days; later batches bring
+    # late readings that split one spell and join two others.
+    t0 = dt.datetime(2026, 6, 1, 22, 0)
+
+    def reading(i, station, minutes, bikes):
+        t = t0 + dt.timedelta(minutes=minutes)
+        return (i, station, "St", "N", 51.0, 0.0, bikes, 10, t, t + dt.timedelta(seconds=5 + i))
+
+    first = [reading(1, "S", 0, 0), reading(2, "S", 60, 0), reading(3, "S", 180, 0),   # crosses midnight
+             reading(4, "S", 240, 5), reading(5, "S", 300, 0), reading(6, "S", 400, 4),
+             reading(7, "S", 460, 0), reading(8, "T", 10, 0), reading(9, "T", 20, 3)]
+    second = [reading(10, "S", 120, 7),            # splits the first spell
+              reading(11, "S", 400 + 24 * 60, 0),  # a new day, still empty
+              reading(12, "T", 15, 0)]             # extends T's spell
+    third = [reading(13, "S", 350, 0), reading(14, "S", 399, 0)]  # before reading 6: no change of run
+    src = os.path.join(scratch, "spell-src")
+    job = spell_job(spark, src, os.path.join(scratch, "spell-run"))
+    seen = []
+    for i, rows in enumerate((first, second, third)):
+        spark.createDataFrame(rows, DOCK_BRONZE).coalesce(1).write.mode("append").parquet(src)
+        seen += rows
+        job.drain()
+        got = job.table("spells").select("BikepointID", "spell_start", "last_empty_time", "spell_end",
+                                         "empty_readings")
+        want = station_sequences.empty_spells(stations.silver_rows(spark.createDataFrame(seen, DOCK_BRONZE)))
+        assert _rows(got) == _rows(want), f"after batch {i}"
