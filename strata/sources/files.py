@@ -8,8 +8,6 @@ files of an unfinished micro-batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,12 +32,22 @@ def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS.get(name))
 
 
-def _stream_location(path: str) -> tuple[str, str | None]:
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the Hadoop file system that
+    serves it (local disk, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A streaming file source needs a folder; a single file is read as its
     folder restricted to that file name."""
     stripped = path.rstrip("/")
-    if os.path.isfile(stripped):
-        return os.path.dirname(stripped), os.path.basename(stripped)
+    if _is_file(spark, stripped):
+        folder, _, name = stripped.rpartition("/")
+        return folder, name
     return stripped, None
 
 
@@ -48,7 +56,7 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Streaming read of a Parquet table: existing files first, then each new
     one.  The schema is declared, never inferred."""
-    folder, single = _stream_location(path)
+    folder, single = _stream_location(spark, path)
     reader = spark.readStream.schema(schema).format("parquet")
     if single:
         reader = reader.option("pathGlobFilter", single)

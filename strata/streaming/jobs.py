@@ -208,8 +208,10 @@ def weather_gold_closed_windows(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def weather_readings_dedup(spark: SparkSession, tables_dir: str,
-                           delay: str = "10 minutes") -> DataFrame:
-    """Each source reading (counter value) once; copies are identical."""
+                           delay: str = "1 hour") -> DataFrame:
+    """Each source reading (counter value) once; copies are identical.  A
+    counter is remembered until the arrival-time watermark passes it by
+    ``delay``, which bounds the state to roughly that much arrival time."""
     stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
     job = st.single_stage(spark, new_run_folder(spark, "weather-dedup"), "readings",
                           wx.distinct_within(stream, "value", "ingestion_time", delay)).drain()
@@ -217,8 +219,9 @@ def weather_readings_dedup(spark: SparkSession, tables_dir: str,
 
 
 def weather_message_dedup(spark: SparkSession, tables_dir: str,
-                          delay: str = "10 minutes") -> DataFrame:
-    """Each broker message once; redeliveries are identical copies."""
+                          delay: str = "1 hour") -> DataFrame:
+    """Each broker message once; redeliveries are identical copies.  Ids are
+    remembered until the enqueue-time watermark passes them by ``delay``."""
     stream = stream_table(spark, _source(tables_dir, "weather_messages"), WEATHER_MESSAGES)
     job = st.single_stage(spark, new_run_folder(spark, "message-dedup"), "messages",
                           wx.distinct_within(stream, "msg_id", "enqueued_time", delay)).drain()
