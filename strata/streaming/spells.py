@@ -95,14 +95,16 @@ def _replace_partitions(spark: SparkSession, path: str, fresh: DataFrame, keep_o
                         keys: list[str], partition: str, values: list) -> None:
     """Rewrite the given partitions of ``path``: their old rows except those
     matching ``keep_out`` on ``keys``, plus ``fresh``.  The new content is
-    materialised first, since it is computed from the partitions it replaces."""
+    materialised first when old rows are kept, since it is then computed from
+    the partitions it replaces."""
     old = _read(spark, path)
     content = fresh
     if old is not None:
         kept = old.filter(F.col(partition).isin(values)).join(keep_out, keys, "left_anti")
-        content = kept.unionByName(fresh)
-    (materialize(content).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+        content = materialize(kept.unionByName(fresh))
+    # Rows are clustered by partition value so each folder gets one file.
+    (content.repartition(partition).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 
 def spell_job(spark: SparkSession, source_path: str, root: str) -> StreamJob:
@@ -120,9 +122,11 @@ def spell_job(spark: SparkSession, source_path: str, root: str) -> StreamJob:
         # overwrites its own partitions instead of adding rows twice.
         (valid.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(history))
-        touched = materialize(valid.select(KEY, "day").distinct())
+        # The touched keys are small and reused below: cached for this batch.
+        touched = valid.select(KEY, "day").distinct().persist()
         days = [r["day"] for r in touched.select("day").distinct().collect()]  # days in this batch
         if not days:
+            touched.unpersist()
             return
         segment_rows = (spark.read.parquet(history).filter(F.col("day").isin(days))
                         .join(touched, [KEY, "day"], "left_semi").drop("batch"))
@@ -130,13 +134,15 @@ def spell_job(spark: SparkSession, source_path: str, root: str) -> StreamJob:
         _replace_partitions(spark, pieces_path, pieces, touched, [KEY, "day"], "day", days)
         _replace_partitions(spark, segments_path, segments, touched, [KEY, "day"], "day", days)
 
-        stations = materialize(touched.select(KEY).distinct().withColumn("bucket", bucket()))
+        stations = touched.select(KEY).distinct().withColumn("bucket", bucket()).persist()
         spells = assemble(
             spark.read.parquet(pieces_path).join(stations.select(KEY), KEY, "left_semi"),
             spark.read.parquet(segments_path).join(stations.select(KEY), KEY, "left_semi"))
         buckets = [r["bucket"] for r in stations.select("bucket").distinct().collect()]
         _replace_partitions(spark, spells_path, spells.withColumn("bucket", bucket()),
                             stations.select(KEY), [KEY], "bucket", buckets)
+        stations.unpersist()
+        touched.unpersist()
 
     def start(trigger):
         source = stream_table(spark, source_path, DOCK_BRONZE)
