@@ -8,7 +8,6 @@ import re
 from collections import Counter
 
 import duckdb
-import pytest
 
 from strata.plans import weather
 from strata.sources.messages import parse_messages
