@@ -91,19 +91,19 @@ ATTRIBUTES = ["Street", "Neighbourhood", "Latitude", "Longitude"]
 def attribute_history(readings: DataFrame) -> DataFrame:
     """One row per period in which a station's street, neighbourhood and
     position stayed the same (nulls compare equal); periods tile the
-    station's readings."""
+    station's readings.  One segmented scan numbers the periods and finds
+    the reading after each."""
+    def opens(cur, prev):
+        # The first reading has no predecessor (reading ids are never null).
+        changed = F.lit(False)
+        for a in ATTRIBUTES:
+            changed = changed | ~cur(a).eqNullSafe(prev(a))
+        return prev("reading_id").isNull() | changed
+
     seq = scan(readings, KEY, ORDER, day_segment("reading_time"),
-               Scan(previous=ATTRIBUTES + ["reading_id"], following=["reading_time"]))
-    same = F.lit(True)
-    for a in ATTRIBUTES:
-        same = same & F.col(a).eqNullSafe(F.col(f"prev_{a}"))
-    # The first reading has no predecessor (reading ids are never null), so it
-    # always opens a period.
-    first = F.col("prev_reading_id").isNull()
-    flagged = seq.withColumn("__opens", (~same | first).cast("long"))
-    numbered = scan(flagged, KEY, ORDER, day_segment("reading_time"),
-                    Scan(running={"__period": F.col("__opens")}))
-    return (numbered.groupBy(*KEY, "__period").agg(
+               Scan(previous=ATTRIBUTES + ["reading_id"], following=["reading_time"],
+                    starts=opens, starts_uses=ATTRIBUTES, starts_name="__period"))
+    return (seq.groupBy(*KEY, "__period").agg(
         F.min("reading_time").alias("valid_from"),
         _last_of_group("next_reading_time").alias("valid_to"),
         F.first("Street").alias("Street"),
@@ -116,14 +116,16 @@ def attribute_history(readings: DataFrame) -> DataFrame:
 
 def report_sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Reporting sessions per station: a reading more than ``gap_minutes``
-    after the previous one starts a new session."""
+    after the previous one starts a new session (one segmented scan)."""
     gap = gap_minutes * 60
-    seq = scan(readings, KEY, ORDER, day_segment("reading_time"), Scan(previous=["reading_time"]))
-    opens = (F.col("prev_reading_time").isNull()
-             | (seconds_between("prev_reading_time", "reading_time") > gap)).cast("long")
-    numbered = scan(seq.withColumn("__opens", opens), KEY, ORDER, day_segment("reading_time"),
-                    Scan(running={"__session": F.col("__opens")}))
-    return (numbered.groupBy(*KEY, "__session").agg(
+
+    def opens(cur, prev):
+        return prev("reading_time").isNull() | (seconds_between(prev("reading_time"), cur("reading_time")) > gap)
+
+    seq = scan(readings, KEY, ORDER, day_segment("reading_time"),
+               Scan(previous=["reading_time"], starts=opens, starts_uses=["reading_time"],
+                    starts_name="__session"))
+    return (seq.groupBy(*KEY, "__session").agg(
         F.min("reading_time").alias("session_start"),
         (F.max("reading_time") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
         F.count(F.lit(1)).alias("readings"))

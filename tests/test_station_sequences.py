@@ -43,3 +43,23 @@ def test_scan_stitches_segments_like_one_window(spark):
             expected[(key, t)] = (prev_v, next_t, total)
     got = {(r["k"], r["t"]): (r["prev_v"], r["next_t"], r["run"]) for r in out}
     assert got == expected
+
+
+def test_scan_counts_run_starts_across_segments(spark):
+    """Run starts that depend on the previous row, counted across one-second
+    segments, equal a plain running count over the whole sequence."""
+    rows = [("a", t, v) for t, v in [(0, 1), (1, 1), (2, 2), (3, 2), (4, 2), (5, 1), (6, 1), (9, 3)]]
+    rows += [("b", 0, 5), ("c", 0, 1), ("c", 1, 1)]
+    df = spark.createDataFrame(rows, "k string, t long, v long").withColumn("ts", F.timestamp_seconds("t"))
+    out = scan(df, ["k"], ["ts"], day_segment("ts", 1),
+               Scan(previous=["v"], starts=lambda cur, prev: prev("v").isNull() | (cur("v") != prev("v")),
+                    starts_uses=["v"], starts_name="run")).collect()
+    expected = {}
+    for key in "abc":
+        seq_rows = sorted((t, v) for k, t, v in rows if k == key)
+        count, prev = 0, None
+        for t, v in seq_rows:
+            count += prev is None or v != prev
+            expected[(key, t)] = count
+            prev = v
+    assert {(r["k"], r["t"]): r["run"] for r in out} == expected
