@@ -221,3 +221,27 @@ def test_spell_stream_late_readings_split_and_join(spark, scratch):
                                          "empty_readings")
         want = station_sequences.empty_spells(stations.silver_rows(spark.createDataFrame(seen, DOCK_BRONZE)))
         assert _rows(got) == _rows(want), f"after batch {i}"
+
+
+def test_continuous_job_handles(spark, sf001, scratch):
+    from strata.sources.sinks import Trigger
+    folder, parts = _slices(sf001, "dock_readings", 2, scratch)
+    _land(*parts[0])
+    job = st.station_job(spark, folder, os.path.join(scratch, "live"))
+    job.start(Trigger(available_now=False, interval="1 second"))
+    try:
+        assert job.is_active == {"bronze": True, "silver": True, "gold": True}
+        for name in ("bronze", "silver", "gold"):
+            job.handles[name].processAllAvailable()
+        job.stop("gold")
+        assert job.is_active == {"bronze": True, "silver": True, "gold": False}
+        _land(*parts[1])
+        for name in ("bronze", "silver"):
+            job.handles[name].processAllAvailable()
+        gold = job.run_stage("gold", Trigger(available_now=False, interval="1 second"))
+        gold.processAllAvailable()
+    finally:
+        job.stop()
+    assert not any(job.is_active.values())
+    raw = stations.bronze(spark, sf001)
+    assert _rows(job.table("gold")) == _rows(stations.neighbourhood_summary(stations.silver_rows(raw)))
