@@ -78,3 +78,15 @@ def test_heavy_hitters_many_tasks(spark):
     from strata.operators.sketches import heavy_hitters
     got = {r["BikepointID"]: r["est_rows"] for r in heavy_hitters(df, "BikepointID").collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 3000) <= 45
+
+
+def test_streaming_distinct_stations_within_bound(spark, sf01):
+    from strata.streaming import jobs
+    got = {r["Neighbourhood"]: r for r in jobs.approx_distinct_stations(spark, sf01).collect()}
+    silver = silver_rows(bronze(spark, sf01))
+    exact = {r["Neighbourhood"]: r for r in silver.groupBy("Neighbourhood").agg(
+        F.count(F.lit(1)).alias("readings"), F.countDistinct("BikepointID").alias("stations")).collect()}
+    assert set(got) == set(exact)
+    for name, row in exact.items():
+        assert got[name]["readings"] == row["readings"]
+        assert abs(got[name]["approx_stations"] - row["stations"]) <= math.ceil(0.05 * row["stations"])
