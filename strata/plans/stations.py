@@ -154,13 +154,20 @@ def layer_counts_of(bronze_df: DataFrame, silver_df: DataFrame, gold_df: DataFra
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of bronze, silver and gold built from the raw readings.
 
-    The gold count is the number of distinct neighbourhood values among silver
-    rows, taken without materialising gold.
+    All three come from one pass over bronze: every row, the rows passing the
+    silver rule, and the distinct neighbourhood values among those (null
+    counted as one value), without materialising silver or gold.
     """
     raw = bronze(spark, tables_dir)
-    silver = silver_rows(raw)
-    gold_keys = silver.select("Neighbourhood").distinct()
-    return layer_counts_of(raw, silver, gold_keys)
+    valid = F.coalesce(rules.is_valid_reading(), F.lit(False))
+    totals = raw.agg(
+        F.count(F.lit(1)).alias("bronze"),
+        F.count(F.when(valid, 1)).alias("silver"),
+        (F.countDistinct(F.when(valid, F.col("Neighbourhood")))
+         + F.max((valid & F.col("Neighbourhood").isNull()).cast("long"))).alias("gold"))
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(layer).alias("layer"), F.coalesce(F.col(layer), F.lit(0)).cast("long").alias("row_count"))
+        for layer in ("bronze", "silver", "gold")])).alias("c")).select("c.*")
 
 
 def reconcile(counts: DataFrame) -> DataFrame:
