@@ -75,14 +75,15 @@ def layer_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each layer the station job wrote, and whether its stored
     schema (names, order, types) equals the declared one."""
     job = run_station_job(spark, tables_dir, label="station-verify")
-    rows = []
-    for layer, schema in (("bronze", DOCK_BRONZE), ("silver", DOCK_SILVER), ("gold", DOCK_GOLD)):
-        table = spark.read.parquet(job.layout.table(layer))
-        stored = [(f.name, f.dataType) for f in table.schema.fields]
-        declared = [(f.name, f.dataType) for f in schema.fields]
-        rows.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(layer).alias("layer"), "row_count", F.lit(stored == declared).alias("schema_ok")))
-    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+    declared = {"bronze": DOCK_BRONZE, "silver": DOCK_SILVER, "gold": DOCK_GOLD}
+    tables = {layer: spark.read.parquet(job.layout.table(layer)) for layer in declared}
+    matches = F.lit(None).cast("boolean")
+    for layer, schema in declared.items():
+        stored = [(f.name, f.dataType) for f in tables[layer].schema.fields]
+        wanted = [(f.name, f.dataType) for f in schema.fields]
+        matches = F.when(F.col("layer") == layer, F.lit(stored == wanted)).otherwise(matches)
+    counts = station_batch.layer_counts_of(tables["bronze"], tables["silver"], tables["gold"])
+    return counts.withColumn("schema_ok", matches)
 
 
 def reprocess_station_layers(spark: SparkSession, tables_dir: str,
