@@ -169,22 +169,29 @@ def station_id_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFr
 def neighbourhood_gold_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold per neighbourhood after merging spellings that differ only in
     case or surrounding white space (null stays its own group); the display
-    name is the group's most frequent spelling (ties by code point)."""
-    silver = silver_rows(bronze(spark, tables_dir)).withColumn(
-        "normalized_name", normal_form("Neighbourhood"))
-    gold = neighbourhood_summary(silver.drop("Neighbourhood").withColumnRenamed(
-        "normalized_name", "Neighbourhood"))
-    # The display name: most readings, then the smallest spelling.
-    names = (silver.filter(F.col("Neighbourhood").isNotNull())
-             .groupBy("normalized_name", "Neighbourhood").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("normalized_name").agg(
-                 F.min(F.struct((-F.col("n")).alias("k"), F.col("Neighbourhood"))).alias("__m"),
-                 F.count(F.lit(1)).alias("spellings"))
-             .select("normalized_name", F.col("__m.Neighbourhood").alias("display_name"), "spellings"))
-    return (gold.withColumnRenamed("Neighbourhood", "normalized_name")
-            .join(names, "normalized_name", "left")
-            .select("normalized_name", "display_name", F.coalesce("spellings", F.lit(0)).alias("spellings"),
-                    *[c for c in gold.columns if c != "Neighbourhood"]))
+    name is the group's most frequent spelling (ties by code point).
+
+    One pass: silver is summarised per exact spelling (sums kept exact), and
+    the spelling summaries are merged per normal form.
+    """
+    silver = silver_rows(bronze(spark, tables_dir))
+    per_spelling = silver.groupBy(normal_form("Neighbourhood").alias("normalized_name"), "Neighbourhood").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(hundredths("No_Bikes", 0)).alias("bikes_h"),
+        F.sum(hundredths("No_Empty_Docks", 0)).alias("docks_h"),
+        F.sum(hundredths("Availability_Pct")).alias("pct_h"),
+        F.sum("Total_Docks").alias("capacity"),
+        F.min("No_Bikes").alias("lo"), F.max("No_Bikes").alias("hi"))
+    named = F.when(F.col("Neighbourhood").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("Neighbourhood")))
+    return per_spelling.groupBy("normalized_name").agg(
+        F.min(named)["Neighbourhood"].alias("display_name"),
+        F.count("Neighbourhood").alias("spellings"),
+        half_up_2dp(F.sum("bikes_h"), F.sum("n")).alias("avg_bikes_available"),
+        half_up_2dp(F.sum("docks_h"), F.sum("n")).alias("avg_empty_docks"),
+        half_up_2dp(F.sum("pct_h"), F.sum("n")).alias("avg_availability_pct"),
+        F.sum("capacity").alias("total_capacity"),
+        F.sum("n").alias("total_stations"),
+        F.min("lo").alias("min_bikes"), F.max("hi").alias("max_bikes"))
 
 
 def feed_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
