@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 TEMPERATURE_RANGE = (0, 50)
 HUMIDITY_RANGE = (0, 100)
 
-# City labels the demo bronze stage derives from the source counter (value % 3).
+# City labels derived from the source counter (value % 3), for sources that carry no city.
 COUNTER_CITIES = ("Bengaluru", "Mumbai", "Delhi")
 
 BAD_TEMPERATURE, BAD_HUMIDITY = "bad_temperature", "bad_humidity"

@@ -55,8 +55,8 @@ def window_summary(silver: DataFrame, duration: str = "1 minute") -> DataFrame:
 # ---------------------------------------------------------------- queries ---
 
 def assign_city_from_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The demo bronze city label derived from the source counter, next to the
-    stored city."""
+    """The city label derived from the source counter (for sources that send
+    no city), next to the stored city for comparison."""
     raw = readings(spark, tables_dir)
     return raw.select("value", "timestamp", "city", rules.city_from_counter().alias("assigned_city"))
 
