@@ -1,4 +1,4 @@
-"""Weather reading rules: the silver range check and the demo city labels."""
+"""Weather reading rules: the silver range check and city labels derived from the source counter."""
 
 from __future__ import annotations
 
