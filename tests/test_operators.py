@@ -4,10 +4,13 @@ session time zone."""
 import datetime as dt
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st_
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_per_key
+from strata.operators.sequences import Scan, day_segment, scan
 from strata.operators.windows import expand_slots
 from strata.plans import station_analytics, station_sequences, stations, weather
 
@@ -55,3 +58,34 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert before == after
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(st_.lists(st_.tuples(st_.sampled_from("abc"), st_.integers(0, 30), st_.integers(0, 3)),
+                 min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1])),
+       st_.sampled_from([1, 4, 10, 1000]))
+def test_scan_matches_plain_sequence(spark, rows, segment_seconds):
+    df = spark.createDataFrame(rows, "k string, t long, v long").withColumn("ts", F.timestamp_seconds("t"))
+    out = scan(df, ["k"], ["ts"], day_segment("ts", segment_seconds),
+               Scan(previous=["v"], following=["t"], running={"total": F.col("v")},
+                    starts=lambda cur, prev: prev("v").isNull() | (cur("v") < prev("v")),
+                    starts_uses=["v"], starts_name="run")).collect()
+    expected = {}
+    for key in "abc":
+        seq = sorted((t, v) for k, t, v in rows if k == key)
+        total, runs = 0, 0
+        for i, (t, v) in enumerate(seq):
+            prev_v = seq[i - 1][1] if i else None
+            total += v
+            runs += prev_v is None or v < prev_v
+            expected[(key, t)] = (prev_v, seq[i + 1][0] if i + 1 < len(seq) else None, total, runs)
+    assert {(r["k"], r["t"]): (r["prev_v"], r["next_t"], r["total"], r["run"]) for r in out} == expected
+
+
+def test_command_line_registry():
+    from strata.__main__ import jobs
+    registry = jobs()
+    for name in ("neighbourhood_report", "station_medallion_run", "zorder_dock_readings",
+                 "nearest_station_with_bikes", "weather_message_ingest"):
+        assert name in registry
