@@ -3,7 +3,7 @@ and sliding summaries, lateness, quantiles, and broker-message jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import weather as rules
@@ -205,3 +205,34 @@ def weather_message_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = export_messages(silver_rows(readings(spark, tables_dir)))
     out.select("message").write.text(f"{new_run_folder(spark, 'weather-export')}/messages")
     return out
+
+
+def weather_gold_late_drops(spark: SparkSession, tables_dir: str, batch_seconds: int = 60,
+                            delay_seconds: int = 120, window_seconds: int = 60) -> DataFrame:
+    """Per city and event-time window, how many valid readings the
+    closed-window gold would ignore if the stream were fed in micro-batches of
+    ``batch_seconds`` of arrival time, with a watermark ``delay_seconds``
+    behind the latest event time of earlier batches.
+
+    A reading is ignored when its window ends at or before the watermark in
+    force for its batch, the rule the streaming job applies.  The per-batch
+    maxima form one row per arrival interval, so the running maximum over
+    them is a small single-partition window; joining it back is left to
+    adaptive execution (a broadcast at this size).
+    """
+    silver = silver_rows(readings(spark, tables_dir)).withColumn(
+        "__batch", F.floor(F.unix_seconds("ingestion_time") / batch_seconds))
+    per_batch = silver.groupBy("__batch").agg(F.max(F.unix_micros("event_time")).alias("__max_us"))
+    earlier = Window.orderBy("__batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select("__batch", (F.max("__max_us").over(earlier)
+                                         - delay_seconds * 1_000_000).alias("__watermark_us"))
+    start = F.floor(F.unix_seconds("event_time") / window_seconds) * window_seconds
+    placed = silver.join(marks, "__batch").withColumn("__start", start)
+    ignored = (F.col("__watermark_us").isNotNull()
+               & ((F.col("__start") + window_seconds) * 1_000_000 <= F.col("__watermark_us")))
+    return (placed.groupBy("__start", "city").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(ignored, 1)).alias("ignored_readings"))
+        .select(F.timestamp_seconds("__start").alias("window_start"),
+                F.timestamp_seconds(F.col("__start") + window_seconds).alias("window_end"),
+                "city", "readings", "ignored_readings"))

@@ -57,3 +57,14 @@ SELECT to_timestamp(floor(epoch(event_time) / 60) * 60) AS window_start,
        count(*) AS total_readings
 FROM ({WEATHER_SILVER_SQL}) GROUP BY ALL
 """
+
+LATE_DROPS_SQL = f"""
+WITH s AS (SELECT *, CAST(floor(epoch(ingestion_time) / 60) AS BIGINT) AS b FROM ({WEATHER_SILVER_SQL})),
+m AS (SELECT b, max(epoch_us(event_time)) AS mx FROM s GROUP BY b),
+w AS (SELECT b, max(mx) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 120000000
+             AS wm FROM m),
+p AS (SELECT s.*, w.wm, CAST(floor(epoch(event_time) / 60) AS BIGINT) * 60 AS st FROM s JOIN w USING (b))
+SELECT to_timestamp(st) AS window_start, to_timestamp(st + 60) AS window_end, city, count(*) AS readings,
+       count(*) FILTER (WHERE wm IS NOT NULL AND (st + 60) * 1000000 <= wm) AS ignored_readings
+FROM p GROUP BY st, city
+"""

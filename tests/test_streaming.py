@@ -245,3 +245,23 @@ def test_continuous_job_handles(spark, sf001, scratch):
     assert not any(job.is_active.values())
     raw = stations.bronze(spark, sf001)
     assert _rows(job.table("gold")) == _rows(stations.neighbourhood_summary(stations.silver_rows(raw)))
+
+
+def test_late_drop_counts_explain_closed_windows(spark, scratch):
+    """Feeding the late-data batches one arrival minute apart, the modelled
+    ignored readings are exactly the rows the closed-window stream dropped."""
+    rows = []
+    for i, batch in enumerate(LATE_BATCHES):
+        arrival = dt.datetime(2024, 2, 1, 0, i)
+        rows += [(dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s), i * 10 + j, t, 50, "X", arrival)
+                 for j, (s, t) in enumerate(batch)]
+    tables = os.path.join(scratch, "tables")
+    spark.createDataFrame(rows, WEATHER_BRONZE).coalesce(1).write.parquet(
+        os.path.join(tables, "weather_readings.parquet"))
+    model = {r.window_start.minute: (r.readings, r.ignored_readings)
+             for r in weather.weather_gold_late_drops(spark, tables).collect()}
+    assert model == {0: (4, 1), 1: (1, 0), 2: (1, 0), 10: (1, 0)}
+    root = os.path.join(scratch, "closed-model")
+    job = _feed(spark, scratch, lambda s: wx.closed_window_job(spark, weather.silver_rows(s), root))
+    for minute, avg, n in _summary(job.table("closed")):
+        assert n == model[minute][0] - model[minute][1]
