@@ -72,7 +72,15 @@ def stream_source(spark: SparkSession, tables_dir: str, name: str, **options) ->
     return stream_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name], **options)
 
 
-def source_rate(spark: SparkSession, rows_per_second: int = 5) -> DataFrame:
-    """Synthetic ``(timestamp, value)`` ticks; ``value`` counts from 0."""
+def source_rate(spark: SparkSession, rows_per_second: int = 5,
+                rows_per_batch: int | None = None) -> DataFrame:
+    """Synthetic ``(timestamp, value)`` ticks; ``value`` counts from 0.
+
+    With ``rows_per_batch`` every micro-batch holds exactly that many ticks
+    (``rate-micro-batch``), so runs are repeatable.
+    """
+    if rows_per_batch:
+        return (spark.readStream.format("rate-micro-batch")
+                .option("rowsPerBatch", str(rows_per_batch)).load())
     return (spark.readStream.format("rate")
             .option("rowsPerSecond", str(rows_per_second)).load())

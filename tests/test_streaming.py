@@ -265,3 +265,21 @@ def test_late_drop_counts_explain_closed_windows(spark, scratch):
     job = _feed(spark, scratch, lambda s: wx.closed_window_job(spark, weather.silver_rows(s), root))
     for minute, avg, n in _summary(job.table("closed")):
         assert n == model[minute][0] - model[minute][1]
+
+
+def test_rate_source_city_labels(spark, scratch):
+    from strata.functions.weather import city_from_counter
+    from strata.sources.files import source_rate
+    from strata.sources.sinks import Trigger, append
+    ticks = source_rate(spark, rows_per_batch=7).select("value", city_from_counter().alias("city"))
+    query = append(ticks, os.path.join(scratch, "ticks"), os.path.join(scratch, "ticks-ck"),
+                   trigger=Trigger(available_now=False, interval="100 milliseconds"))
+    try:
+        while query.lastProgress is None or query.lastProgress["batchId"] < 2:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    rows = spark.read.parquet(os.path.join(scratch, "ticks")).collect()
+    assert len(rows) >= 14
+    labels = ("Bengaluru", "Mumbai", "Delhi")
+    assert all(r.city == labels[r.value % 3] for r in rows)
