@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import stations as rules
 from ..plans import stations as station_batch
+from ..plans import weather as weather_batch
 from ..plans.station_analytics import approx_distinct_stations_batch
 from ..schemas import (DOCK_BRONZE, DOCK_GOLD, DOCK_SILVER, WEATHER_BRONZE, WEATHER_GOLD,
                        WEATHER_MESSAGES, WEATHER_SILVER)
@@ -20,8 +21,9 @@ from ..session import new_run_folder
 from ..sources.files import stream_table, table_path
 from ..sources.messages import parse_messages
 from . import stations as st
-from .spells import spell_job
 from . import weather as wx
+from .pipeline import StreamJob
+from .spells import spell_job
 
 
 def _source(tables_dir: str, name: str) -> str:
@@ -35,7 +37,7 @@ def _read(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 # ------------------------------------------------------------------ station ---
 
 def run_station_job(spark: SparkSession, tables_dir: str, low: float = rules.LOW_THRESHOLD,
-                    label: str = "station") -> st.StreamJob:
+                    label: str = "station") -> StreamJob:
     """Bronze, silver and gold over the raw readings, drained stage by stage."""
     job = st.station_job(spark, _source(tables_dir, "dock_readings"), new_run_folder(spark, label),
                          st.StationConfig(low=low))
@@ -160,7 +162,7 @@ def empty_alert_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ weather ---
 
-def run_weather_job(spark: SparkSession, tables_dir: str, label: str = "weather") -> st.StreamJob:
+def run_weather_job(spark: SparkSession, tables_dir: str, label: str = "weather") -> StreamJob:
     """Bronze, silver and gold over the raw weather readings, drained stage by stage."""
     return wx.weather_job(spark, _source(tables_dir, "weather_readings"),
                           new_run_folder(spark, label)).drain()
@@ -175,7 +177,6 @@ def weather_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather bronze streamed into silver: in-range readings, event time renamed."""
-    from ..plans import weather as weather_batch
     stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
     job = st.single_stage(spark, new_run_folder(spark, "weather-silver"), "silver",
                           weather_batch.to_silver(stream)).drain()
@@ -184,7 +185,6 @@ def weather_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute city averages of silver, kept complete so late rows still count."""
-    from ..plans import weather as weather_batch
     stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
     job = st.single_stage(spark, new_run_folder(spark, "weather-gold"), "gold",
                           wx.gold(weather_batch.silver_rows(stream)), mode="complete").drain()
@@ -201,7 +201,6 @@ def weather_gold_closed_windows(spark: SparkSession, tables_dir: str) -> DataFra
     """Per-minute city averages emitted once their window closes under the
     2-minute watermark (append mode); later rows for a closed window are
     ignored."""
-    from ..plans import weather as weather_batch
     stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
     job = wx.closed_window_job(spark, weather_batch.silver_rows(stream),
                                new_run_folder(spark, "weather-closed")).drain()
