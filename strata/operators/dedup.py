@@ -3,10 +3,10 @@
 Each micro-batch is reduced to the earliest delivery of each id (a map-side
 combined aggregate), then anti-joined against the ids the output table already
 holds from the last ``window`` of arrival time, and appended.  The output is
-partitioned by arrival day (days since the epoch), and files hold
+partitioned by arrival day (days since the epoch) and its files hold
 contiguous arrival ranges, so the lookup reads only the day folders and row
-groups the window touches: the state that is consulted is bounded by the redelivery window, not
-by history.
+groups the window touches: the state consulted is bounded by the redelivery
+window, not by history.
 
 Replaying a micro-batch after a failure is harmless: rows it already wrote are
 found by the anti-join and not written again, and a failed write commits
