@@ -29,6 +29,8 @@ class StationConfig:
 
     low: float = rules.LOW_THRESHOLD
     max_files_per_trigger: int | None = None
+    max_bytes_per_trigger: str | None = None
+    with_alerts: bool = False
 
 
 # ------------------------------------------------------------- transforms ---
@@ -72,14 +74,17 @@ def status_counts(silver: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ stages ---
 
 def _source(spark: SparkSession, path: str, config: StationConfig) -> DataFrame:
-    return stream_table(spark, path, DOCK_BRONZE, max_files_per_trigger=config.max_files_per_trigger)
+    return stream_table(spark, path, DOCK_BRONZE, max_files_per_trigger=config.max_files_per_trigger,
+                        max_bytes_per_trigger=config.max_bytes_per_trigger)
 
 
 def station_job(spark: SparkSession, source_path: str, root: str,
                 config: StationConfig | None = None, with_bronze: bool = True) -> StreamJob:
     """The station medallion job: bronze (every row as delivered), silver
     (validity rule and derived columns) and gold (per-neighbourhood running
-    summary, rewritten whole after every micro-batch)."""
+    summary, rewritten whole after every micro-batch).  With
+    ``config.with_alerts`` two more stages append empty-station alerts (from
+    bronze) and low-availability alerts (from silver) to their own tables."""
     config = config or StationConfig()
     layout = Layout(root)
     bronze_path = layout.table("bronze") if with_bronze else source_path
@@ -98,9 +103,22 @@ def station_job(spark: SparkSession, source_path: str, root: str,
         return replace(batch.neighbourhood_summary(stream), layout.table("gold"),
                        layout.checkpoint("gold"), trigger=trigger)
 
+    def start_empty_alerts(trigger):
+        stream = stream_table(spark, bronze_path, DOCK_BRONZE)
+        return append(empty_station_alerts(stream), layout.table("alerts_empty_station"),
+                      layout.checkpoint("alerts_empty_station"), trigger=trigger)
+
+    def start_low_alerts(trigger):
+        stream = stream_table(spark, layout.table("silver"), DOCK_SILVER)
+        return append(low_availability_alerts(stream, config.low), layout.table("alerts_low_availability"),
+                      layout.checkpoint("alerts_low_availability"), trigger=trigger)
+
     stages = [Stage("silver", start_silver), Stage("gold", start_gold)]
     if with_bronze:
         stages.insert(0, Stage("bronze", start_bronze))
+    if config.with_alerts:
+        stages += [Stage("alerts_empty_station", start_empty_alerts),
+                   Stage("alerts_low_availability", start_low_alerts)]
     return StreamJob(spark, layout, stages)
 
 

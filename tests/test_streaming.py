@@ -283,3 +283,16 @@ def test_rate_source_city_labels(spark, scratch):
     assert len(rows) >= 14
     labels = ("Bengaluru", "Mumbai", "Delhi")
     assert all(r.city == labels[r.value % 3] for r in rows)
+
+
+def test_station_job_with_alert_stages(spark, sf001, scratch):
+    folder, parts = _slices(sf001, "dock_readings", 2, scratch)
+    for path, part in parts:
+        _land(path, part)
+    job = st.station_job(spark, folder, os.path.join(scratch, "with-alerts"),
+                         st.StationConfig(with_alerts=True)).drain()
+    assert set(job.handles) == {"bronze", "silver", "gold", "alerts_empty_station", "alerts_low_availability"}
+    raw = stations.bronze(spark, sf001)
+    assert _rows(job.table("alerts_empty_station")) == _rows(st.empty_station_alerts(raw))
+    assert _rows(job.table("alerts_low_availability")) == _rows(
+        st.low_availability_alerts(stations.silver_rows(raw)))
