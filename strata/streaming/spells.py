@@ -107,9 +107,9 @@ def _replace_partitions(spark: SparkSession, path: str, fresh: DataFrame, keep_o
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 
-def spell_job(spark: SparkSession, source_path: str, root: str) -> StreamJob:
-    """The streaming job keeping ``root/spells`` current."""
-    layout = Layout(root)
+def spell_batch_writer(spark: SparkSession, layout: Layout):
+    """The ``foreachBatch`` function of the spell job: it may be called again
+    with the same batch id after a failure without changing the result."""
     history, pieces_path, segments_path, spells_path = (
         layout.table("history"), layout.table("pieces"), layout.table("segments"), layout.table("spells"))
 
@@ -144,6 +144,14 @@ def spell_job(spark: SparkSession, source_path: str, root: str) -> StreamJob:
         stations.unpersist()
         touched.unpersist()
 
+    return process
+
+
+def spell_job(spark: SparkSession, source_path: str, root: str) -> StreamJob:
+    """The streaming job keeping ``root/spells`` current."""
+    layout = Layout(root)
+    process = spell_batch_writer(spark, layout)
+
     def start(trigger):
         source = stream_table(spark, source_path, DOCK_BRONZE)
         writer = source.writeStream.foreachBatch(process).option("checkpointLocation",

@@ -296,3 +296,28 @@ def test_station_job_with_alert_stages(spark, sf001, scratch):
     assert _rows(job.table("alerts_empty_station")) == _rows(st.empty_station_alerts(raw))
     assert _rows(job.table("alerts_low_availability")) == _rows(
         st.low_availability_alerts(stations.silver_rows(raw)))
+
+
+def test_replayed_batches_change_nothing(spark, sf001, scratch):
+    """Spark re-runs a micro-batch after a failure; the writers must give the
+    same tables whether a batch ran once or twice."""
+    from strata.operators.dedup import first_delivery_writer
+    from strata.streaming.pipeline import Layout
+    from strata.streaming.spells import spell_batch_writer
+    raw = stations.bronze(spark, sf001)
+    first, second = raw.filter("reading_id % 2 = 0"), raw.filter("reading_id % 2 = 1")
+
+    dedup_path = os.path.join(scratch, "dedup-out")
+    write = first_delivery_writer(spark, dedup_path, "reading_id", "ingestion_time", dt.timedelta(minutes=30))
+    for batch_id, frame in ((0, first), (0, first), (1, second), (1, second)):
+        write(frame, batch_id)
+    got = spark.read.parquet(dedup_path).select(*DOCK_BRONZE.names)
+    assert _rows(got) == _rows(stations.once_per_reading(raw))
+
+    layout = Layout(os.path.join(scratch, "spell-replay"))
+    process = spell_batch_writer(spark, layout)
+    for batch_id, frame in ((0, first), (0, first), (1, second), (1, second)):
+        process(frame, batch_id)
+    spells = spark.read.parquet(layout.table("spells")).select(
+        "BikepointID", "spell_start", "last_empty_time", "spell_end", "empty_readings")
+    assert _rows(spells) == _rows(station_sequences.empty_alert_spells(spark, sf001))
