@@ -2,7 +2,7 @@
 plain per-station window functions: a direct statement of each result that
 checks the segmented scans."""
 
-from .stations_sql import BRONZE_TIES, SILVER_ROWS_SQL, silver_once_sql, ties
+from .stations_sql import BRONZE_TIES, silver_once_sql, ties
 
 TIMED_SQL = silver_once_sql("reading_time IS NOT NULL")
 
@@ -90,5 +90,5 @@ SELECT BikepointID, min(reading_time) AS session_start,
 FROM f GROUP BY BikepointID, session
 """
 
-__all__ = ["SILVER_ROWS_SQL", "EMPTY_SPELLS_SQL", "STATUS_TRANSITIONS_SQL", "TIME_IN_STATUS_SQL",
+__all__ = ["EMPTY_SPELLS_SQL", "STATUS_TRANSITIONS_SQL", "TIME_IN_STATUS_SQL",
            "TURNOVER_TOPK_SQL", "ATTRIBUTE_HISTORY_SQL", "REPORT_GAPS_SQL"]
