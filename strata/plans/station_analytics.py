@@ -284,3 +284,21 @@ def ebike_share_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFr
         F.sum("No_EBikes").alias("total_ebikes"))
     return agg.withColumn("ebike_share", F.when(F.col("total_bikes") != 0,
                                                 F.col("total_ebikes") / F.col("total_bikes")))
+
+
+def neighbourhood_shortage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per neighbourhood and UTC hour, the stations that reported in the hour
+    and how many of them ended it short of bikes (their latest reading in the
+    hour EMPTY or LOW), to plan rebalancing crews by hour.
+
+    Each station's latest reading per hour is found with a map-side combined
+    aggregate, so a chatty station costs one row per hour it reports in.
+    """
+    readings = timed_readings(spark, tables_dir).withColumn("hour_start", floor_to("reading_time", HOUR))
+    latest = latest_per_key(readings, ["BikepointID", "hour_start"], rules.reading_order(),
+                            ["Neighbourhood", "Station_Status"])
+    short = F.col("Station_Status").isin(rules.EMPTY, rules.LOW)
+    return latest.groupBy("hour_start", "Neighbourhood").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.count(F.when(short, 1)).alias("short_stations")).withColumn(
+        "short_share", F.col("short_stations") / F.col("stations"))

@@ -153,3 +153,16 @@ SELECT coalesce(o.normalized_id, n.normalized_id) AS normalized_id,
        coalesce(o.old_rows, 0) AS old_rows, coalesce(n.new_rows, 0) AS new_rows
 FROM o FULL OUTER JOIN n ON o.normalized_id = n.normalized_id
 """
+
+SHORTAGE_HOURS_SQL = f"""
+WITH r AS (SELECT *, to_timestamp(floor(epoch(reading_time) / 3600) * 3600) AS hour_start FROM ({TIMED_SQL})),
+l AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY BikepointID, hour_start
+                                     ORDER BY reading_time DESC, ingestion_time DESC, reading_id DESC,
+                                              Neighbourhood DESC NULLS LAST, Station_Status DESC) AS rn
+        FROM r) WHERE rn = 1)
+SELECT hour_start, Neighbourhood, count(*) AS stations,
+       count(*) FILTER (WHERE Station_Status IN ('EMPTY', 'LOW')) AS short_stations,
+       count(*) FILTER (WHERE Station_Status IN ('EMPTY', 'LOW')) / count(*) AS short_share
+FROM l GROUP BY ALL
+"""
