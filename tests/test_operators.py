@@ -2,6 +2,7 @@
 session time zone."""
 
 import datetime as dt
+import os
 from collections import Counter
 
 from hypothesis import given, settings
@@ -89,3 +90,11 @@ def test_command_line_registry():
     for name in ("neighbourhood_report", "station_medallion_run", "zorder_dock_readings",
                  "nearest_station_with_bikes", "weather_message_ingest"):
         assert name in registry
+
+
+def test_command_line_run_writes_result(spark, sf001, scratch):
+    from strata.__main__ import main
+    out = os.path.join(scratch, "report")
+    main(["run", "status_distribution", sf001, "--out", out])
+    written = spark.read.parquet(out)
+    assert _rows(written) == _rows(stations.status_distribution(spark, sf001))
