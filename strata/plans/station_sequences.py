@@ -13,11 +13,21 @@ from pyspark.sql import functions as F
 
 from ..functions import stations as rules
 from ..functions.time import seconds_between
-from ..operators.sequences import Scan, day_segment, scan
+from ..operators.sequences import Scan, adaptive_segments, scan
 from .stations import bronze, once_per_reading, silver_rows
 
 KEY = ["BikepointID"]
 ORDER = ["reading_time", "ingestion_time", "reading_id"]
+# About this many readings per (station, segment) task at most; quiet stations
+# keep one segment per day.
+TARGET_SEGMENT_ROWS = 2_000_000
+
+
+def station_scan(readings: DataFrame, spec: Scan, target_rows: int = TARGET_SEGMENT_ROWS) -> DataFrame:
+    """``scan`` over each station's readings in reading order, with segment
+    lengths adapted to each station's volume."""
+    tagged, segment = adaptive_segments(readings, KEY, "reading_time", target_rows)
+    return scan(tagged, KEY, ORDER, segment, spec).drop("__segsec")
 
 
 def timed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +48,7 @@ def empty_spells(readings: DataFrame) -> DataFrame:
     lookahead is needed; its end is the time of the reading after its last.
     """
     not_empty = (F.col("Station_Status") != rules.EMPTY).cast("long")
-    seq = scan(readings, KEY, ORDER, day_segment("reading_time"),
-               Scan(following=["reading_time"], running={"__run": not_empty}))
+    seq = station_scan(readings, Scan(following=["reading_time"], running={"__run": not_empty}))
     spells = seq.filter(F.col("Station_Status") == rules.EMPTY)
     return (spells.groupBy(*KEY, "__run").agg(
         F.min("reading_time").alias("spell_start"),
@@ -51,7 +60,7 @@ def empty_spells(readings: DataFrame) -> DataFrame:
 
 def status_transitions(readings: DataFrame) -> DataFrame:
     """Counts of consecutive reading pairs whose status differs."""
-    seq = scan(readings, KEY, ORDER, day_segment("reading_time"), Scan(previous=["Station_Status"]))
+    seq = station_scan(readings, Scan(previous=["Station_Status"]))
     changes = seq.filter(F.col("prev_Station_Status").isNotNull()
                          & (F.col("prev_Station_Status") != F.col("Station_Status")))
     return (changes.groupBy(*KEY, F.col("prev_Station_Status").alias("from_status"),
@@ -62,7 +71,7 @@ def status_transitions(readings: DataFrame) -> DataFrame:
 def time_in_status(readings: DataFrame) -> DataFrame:
     """Seconds each reading stayed current (until the next reading), credited
     to its status, with each status's share of the station's total."""
-    seq = scan(readings, KEY, ORDER, day_segment("reading_time"), Scan(following=["reading_time"]))
+    seq = station_scan(readings, Scan(following=["reading_time"]))
     # Interval lengths are summed as whole microseconds, so the totals do not
     # depend on the order in which tasks add them up.
     intervals = seq.filter(F.col("next_reading_time").isNotNull()).withColumn(
@@ -78,7 +87,7 @@ def time_in_status(readings: DataFrame) -> DataFrame:
 def turnover(readings: DataFrame) -> DataFrame:
     """Sum of absolute changes in docked bikes between consecutive readings,
     and the number of readings, per station."""
-    seq = scan(readings, KEY, ORDER, day_segment("reading_time"), Scan(previous=["No_Bikes"]))
+    seq = station_scan(readings, Scan(previous=["No_Bikes"]))
     return seq.groupBy(*KEY).agg(
         F.coalesce(F.sum(F.abs(F.col("No_Bikes") - F.col("prev_No_Bikes"))), F.lit(0)).cast("long")
         .alias("turnover"),
@@ -100,9 +109,8 @@ def attribute_history(readings: DataFrame) -> DataFrame:
             changed = changed | ~cur(a).eqNullSafe(prev(a))
         return prev("reading_id").isNull() | changed
 
-    seq = scan(readings, KEY, ORDER, day_segment("reading_time"),
-               Scan(previous=ATTRIBUTES + ["reading_id"], following=["reading_time"],
-                    starts=opens, starts_uses=ATTRIBUTES, starts_name="__period"))
+    seq = station_scan(readings, Scan(previous=ATTRIBUTES + ["reading_id"], following=["reading_time"],
+                                      starts=opens, starts_uses=ATTRIBUTES, starts_name="__period"))
     return (seq.groupBy(*KEY, "__period").agg(
         F.min("reading_time").alias("valid_from"),
         _last_of_group("next_reading_time").alias("valid_to"),
@@ -122,9 +130,8 @@ def report_sessions(readings: DataFrame, gap_minutes: int = 30) -> DataFrame:
     def opens(cur, prev):
         return prev("reading_time").isNull() | (seconds_between(prev("reading_time"), cur("reading_time")) > gap)
 
-    seq = scan(readings, KEY, ORDER, day_segment("reading_time"),
-               Scan(previous=["reading_time"], starts=opens, starts_uses=["reading_time"],
-                    starts_name="__session"))
+    seq = station_scan(readings, Scan(previous=["reading_time"], starts=opens, starts_uses=["reading_time"],
+                                      starts_name="__session"))
     return (seq.groupBy(*KEY, "__session").agg(
         F.min("reading_time").alias("session_start"),
         (F.max("reading_time") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.sequences import Scan, day_segment, scan
+from strata.operators.sequences import Scan, adaptive_segments, day_segment, scan
 from strata.plans import station_sequences as seq
 from strata.plans import station_sequences_sql as sql
 
@@ -63,3 +63,20 @@ def test_scan_counts_run_starts_across_segments(spark):
             expected[(key, t)] = count
             prev = v
     assert {(r["k"], r["t"]): r["run"] for r in out} == expected
+
+
+def test_adaptive_segments_do_not_change_results(spark, sf001):
+    """Forcing very short segments (a few readings each) splits every
+    station's sequence into many tasks; results must not change."""
+    readings = seq.timed_readings(spark, sf001)
+    spec = Scan(previous=["Station_Status"], following=["reading_time"],
+                running={"empties": (F.col("Station_Status") == "EMPTY").cast("long")},
+                starts=lambda cur, prev: prev("Station_Status").isNull()
+                | (cur("Station_Status") != prev("Station_Status")),
+                starts_uses=["Station_Status"], starts_name="run")
+    columns = ["reading_id", "prev_Station_Status", "next_reading_time", "empties", "run"]
+    fine = seq.station_scan(readings, spec, target_rows=3).select(*columns)
+    coarse = seq.station_scan(readings, spec, target_rows=10 ** 9).select(*columns)
+    assert sorted(map(tuple, fine.collect()), key=str) == sorted(map(tuple, coarse.collect()), key=str)
+    tagged, _ = adaptive_segments(readings, ["BikepointID"], "reading_time", 3)
+    assert tagged.agg(F.min("__segsec")).first()[0] < 86400
