@@ -7,12 +7,12 @@ queries in ``strata.streaming``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import stations as rules
 from ..functions.numeric import mean_2dp
-from ..operators.latest import latest_per_key
+from ..operators.latest import earliest_per_key, latest_per_key
 from ..operators.quality import quarantine
 from ..schemas import DOCK_BRONZE, DOCK_GOLD, DOCK_SILVER
 from ..sources.files import read_source
@@ -54,14 +54,13 @@ def once_per_reading(df: DataFrame) -> DataFrame:
     the first arrival matches what the streaming deduplication emits.  Rows
     that share an id and an arrival time but differ elsewhere are ordered on
     every remaining column (nulls first), so the choice is deterministic.
-    Ids repeat only a few times, so a map-side combine would not shrink the
-    data: one hash shuffle on the id and one sort do the whole job.
+    The choice is an aggregate combined map-side, so even a reading repeated
+    in a large share of all rows is reduced within each task before the
+    shuffle.
     """
     others = [c for c in df.columns if c not in ("reading_id", "ingestion_time")]
-    first = Window.partitionBy("reading_id").orderBy(
-        F.col("ingestion_time").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others])
-    return (df.withColumn("__n", F.row_number().over(first)).filter(F.col("__n") == 1)
-            .drop("__n"))
+    first = earliest_per_key(df, ["reading_id"], ["ingestion_time"], others + ["ingestion_time"])
+    return first.select(*df.columns)
 
 
 def neighbourhood_summary(silver: DataFrame) -> DataFrame:
