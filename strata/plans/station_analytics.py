@@ -250,11 +250,12 @@ def reading_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _feed_duplicates(df: DataFrame, name: str) -> DataFrame:
     """Rows, distinct rows and distinct reading ids of one feed.
 
-    Rows are hash-partitioned once by reading id; both groupings (all columns,
-    then reading id) reuse that partitioning, so the table is shuffled once.
+    Both groupings (all columns, then reading id) combine map-side before
+    they shuffle, so exact repeats collapse inside each task and even an id
+    repeated in a large share of the rows never lands whole in one task.
     """
     columns = df.columns
-    copies = df.repartition("reading_id").groupBy(*columns).agg(F.count(F.lit(1)).alias("m"))
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("m"))
     per_reading = copies.groupBy("reading_id").agg(F.sum("m").alias("rows"),
                                                    F.count(F.lit(1)).alias("versions"))
     totals = per_reading.agg(F.sum("rows").cast("long").alias("total_rows"),
