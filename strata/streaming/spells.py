@@ -3,8 +3,9 @@
 A spell is a maximal run of EMPTY readings of a station in reading order; late
 readings may split or join spells anywhere in a station's history.  Keeping
 the whole history sorted per station, or recomputing it every micro-batch,
-does not scale, so the job keeps two small summaries per (station, day)
-segment and rebuilds only what a micro-batch touches:
+does not scale, so the job keeps two small summaries per (station, segment),
+a segment being a span of reading time (a day by default), and rebuilds only
+what a micro-batch touches:
 
 * ``pieces``: the parts of runs inside one segment (first and last EMPTY
   time, length, and the time of the reading that follows inside the
@@ -14,7 +15,7 @@ segment and rebuilds only what a micro-batch touches:
 
 Spells are the pieces grouped by run number, where a piece's run number is its
 local number plus the non-EMPTY readings of the station's earlier segments.
-A micro-batch recomputes the summaries of the (station, day) segments it
+A micro-batch recomputes the summaries of the (station, segment) pairs it
 touched from the history of those segments only, then reassembles the spells
 of the touched stations from the summaries (one row per segment or piece,
 far smaller than the readings).
@@ -40,47 +41,48 @@ SPELL_COLUMNS = ["BikepointID", "spell_start", "last_empty_time", "spell_end", "
 BUCKETS = 64
 
 
-def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.floor(F.unix_seconds("reading_time") / SECONDS_PER_DAY).cast("long"))
+def with_segment(df: DataFrame, seconds: int = SECONDS_PER_DAY) -> DataFrame:
+    """Tags each reading with its epoch-aligned time segment of ``seconds``."""
+    return df.withColumn("segment", F.floor(F.unix_seconds("reading_time") / seconds).cast("long"))
 
 
 def segment_summaries(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(pieces, segments)`` of readings that carry a ``day`` column and are
-    once per reading id.  Rows are shuffled once on (station, day)."""
-    by_segment = readings.repartition(KEY, "day")
-    order = Window.partitionBy(KEY, "day").orderBy(*ORDER)
+    """``(pieces, segments)`` of readings that carry a ``segment`` column and
+    are once per reading id.  Rows are shuffled once on (station, segment)."""
+    by_segment = readings.repartition(KEY, "segment")
+    order = Window.partitionBy(KEY, "segment").orderBy(*ORDER)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     empty = F.col("Station_Status") == rules.EMPTY
     ranked = (by_segment
               .withColumn("local_run", F.sum((~empty).cast("long")).over(upto))
               .withColumn("next_time", F.lead("reading_time").over(order)))
-    pieces = (ranked.filter(empty).groupBy(KEY, "day", "local_run").agg(
+    pieces = (ranked.filter(empty).groupBy(KEY, "segment", "local_run").agg(
         F.min("reading_time").alias("start"),
         F.max("reading_time").alias("last_empty"),
         F.count(F.lit(1)).alias("n"),
         F.max(F.struct(*[F.col(o) for o in ORDER], F.col("next_time").alias("e")))["e"].alias("end_in_segment")))
-    segments = by_segment.groupBy(KEY, "day").agg(
+    segments = by_segment.groupBy(KEY, "segment").agg(
         F.count(F.when(~empty, 1)).alias("non_empty"),
         F.min("reading_time").alias("first_time"))
     return pieces, segments
 
 
 def assemble(pieces: DataFrame, segments: DataFrame) -> DataFrame:
-    """Spells from segment summaries (at most one row per station-day
+    """Spells from segment summaries (at most one row per station-segment
     segment per window partition, so even the busiest station's windows stay
     small)."""
-    by_day = Window.partitionBy(KEY).orderBy("day")
+    by_segment = Window.partitionBy(KEY).orderBy("segment")
     offsets = segments.select(
-        KEY, "day",
-        F.coalesce(F.sum("non_empty").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+        KEY, "segment",
+        F.coalesce(F.sum("non_empty").over(by_segment.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("offset"),
-        F.lead("first_time").over(by_day).alias("next_first_time"))
-    placed = pieces.join(offsets, [KEY, "day"]).withColumn("run", F.col("offset") + F.col("local_run"))
+        F.lead("first_time").over(by_segment).alias("next_first_time"))
+    placed = pieces.join(offsets, [KEY, "segment"]).withColumn("run", F.col("offset") + F.col("local_run"))
     end = F.coalesce("end_in_segment", "next_first_time")
     return placed.groupBy(KEY, "run").agg(
         F.min("start").alias("spell_start"),
         F.max("last_empty").alias("last_empty_time"),
-        F.max(F.struct(F.col("day"), F.col("local_run"), end.alias("e")))["e"].alias("spell_end"),
+        F.max(F.struct(F.col("segment"), F.col("local_run"), end.alias("e")))["e"].alias("spell_end"),
         F.sum("n").alias("empty_readings")).select(*SPELL_COLUMNS)
 
 
@@ -107,7 +109,7 @@ def _replace_partitions(spark: SparkSession, path: str, fresh: DataFrame, keep_o
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 
-def spell_batch_writer(spark: SparkSession, layout: Layout):
+def spell_batch_writer(spark: SparkSession, layout: Layout, segment_seconds: int = SECONDS_PER_DAY):
     """The ``foreachBatch`` function of the spell job: it may be called again
     with the same batch id after a failure without changing the result."""
     history, pieces_path, segments_path, spells_path = (
@@ -117,22 +119,24 @@ def spell_batch_writer(spark: SparkSession, layout: Layout):
         return F.pmod(F.xxhash64(F.col(KEY)), F.lit(BUCKETS))
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        valid = with_day(batch.silver_rows(batch_df).filter(F.col("reading_time").isNotNull()))
-        # The history is partitioned by day and batch: a replayed batch
+        valid = with_segment(batch.silver_rows(batch_df).filter(F.col("reading_time").isNotNull()),
+                             segment_seconds)
+        # The history is partitioned by segment and batch: a replayed batch
         # overwrites its own partitions instead of adding rows twice.
         (valid.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(history))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("segment", "batch").parquet(history))
         # The touched keys are small and reused below: cached for this batch.
-        touched = valid.select(KEY, "day").distinct().persist()
-        days = [r["day"] for r in touched.select("day").distinct().collect()]  # days in this batch
-        if not days:
+        touched = valid.select(KEY, "segment").distinct().persist()
+        # The segments this batch touched: a short list (its span of reading time).
+        spans = [r["segment"] for r in touched.select("segment").distinct().collect()]
+        if not spans:
             touched.unpersist()
             return
-        segment_rows = (spark.read.parquet(history).filter(F.col("day").isin(days))
-                        .join(touched, [KEY, "day"], "left_semi").drop("batch"))
+        segment_rows = (spark.read.parquet(history).filter(F.col("segment").isin(spans))
+                        .join(touched, [KEY, "segment"], "left_semi").drop("batch"))
         pieces, segments = segment_summaries(batch.once_per_reading(segment_rows))
-        _replace_partitions(spark, pieces_path, pieces, touched, [KEY, "day"], "day", days)
-        _replace_partitions(spark, segments_path, segments, touched, [KEY, "day"], "day", days)
+        _replace_partitions(spark, pieces_path, pieces, touched, [KEY, "segment"], "segment", spans)
+        _replace_partitions(spark, segments_path, segments, touched, [KEY, "segment"], "segment", spans)
 
         stations = touched.select(KEY).distinct().withColumn("bucket", bucket()).persist()
         spells = assemble(
@@ -147,10 +151,14 @@ def spell_batch_writer(spark: SparkSession, layout: Layout):
     return process
 
 
-def spell_job(spark: SparkSession, source_path: str, root: str) -> StreamJob:
-    """The streaming job keeping ``root/spells`` current."""
+def spell_job(spark: SparkSession, source_path: str, root: str,
+              segment_seconds: int = SECONDS_PER_DAY) -> StreamJob:
+    """The streaming job keeping ``root/spells`` current.  Shorter segments
+    (an hour, say) keep a very busy station's segments small at the price of
+    more summary rows; the length must stay the same for the life of the
+    job's tables."""
     layout = Layout(root)
-    process = spell_batch_writer(spark, layout)
+    process = spell_batch_writer(spark, layout, segment_seconds)
 
     def start(trigger):
         source = stream_table(spark, source_path, DOCK_BRONZE)

@@ -321,3 +321,14 @@ def test_replayed_batches_change_nothing(spark, sf001, scratch):
     spells = spark.read.parquet(layout.table("spells")).select(
         "BikepointID", "spell_start", "last_empty_time", "spell_end", "empty_readings")
     assert _rows(spells) == _rows(station_sequences.empty_alert_spells(spark, sf001))
+
+
+def test_spell_stream_with_hourly_segments(spark, sf001, scratch):
+    folder, parts = _slices(sf001, "dock_readings", 2, scratch)
+    job = spell_job(spark, folder, os.path.join(scratch, "hourly-spells"), segment_seconds=3600)
+    for path, part in parts:
+        _land(path, part)
+        job.drain()
+    got = job.table("spells").select("BikepointID", "spell_start", "last_empty_time", "spell_end",
+                                     "empty_readings")
+    assert _rows(got) == _rows(station_sequences.empty_alert_spells(spark, sf001))
