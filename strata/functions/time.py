@@ -13,10 +13,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_micros(ts) -> Column:
-    return F.unix_micros(_col(ts))
-
-
 def floor_to(ts, seconds: int) -> Column:
     """Start of the epoch-aligned bucket of ``seconds`` holding ``ts``."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / seconds) * seconds)

@@ -1,4 +1,4 @@
-"""Streaming sinks and the helpers that run a query to completion.
+"""Streaming sinks and triggers.
 
 * ``append`` adds each micro-batch to a Parquet table.  The file sink keeps a
   commit log beside the data, so a replayed batch is never written twice.
@@ -62,13 +62,3 @@ def replace(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
         writer = writer.queryName(name)
     writer = (trigger or Trigger()).apply(writer)
     return writer.start()
-
-
-def drain(*queries: StreamingQuery, timeout: float | None = None) -> None:
-    """Wait until every query has finished (``availableNow`` queries stop by
-    themselves once their input is consumed) and surface any failure."""
-    for query in queries:
-        query.awaitTermination(timeout)
-        error = query.exception()
-        if error is not None:
-            raise error

@@ -58,10 +58,3 @@ def distinct_within(stream: DataFrame, key: str, event_time: str, delay: str) ->
     """Drops repeats of ``key`` whose copies are identical, keeping state for a
     key only until the watermark on ``event_time`` passes it by ``delay``."""
     return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark([key])
-
-
-def parsed_message_stream(messages: DataFrame) -> DataFrame:
-    """Typed bronze rows from a stream of raw messages."""
-    from ..sources.messages import parse_messages
-    return parse_messages(messages, keep=["msg_id", "enqueued_time"])
-
