@@ -18,7 +18,7 @@ from ..plans.station_analytics import approx_distinct_stations_batch
 from ..schemas import (DOCK_BRONZE, DOCK_GOLD, DOCK_SILVER, WEATHER_BRONZE, WEATHER_GOLD,
                        WEATHER_MESSAGES, WEATHER_SILVER)
 from ..session import new_run_folder
-from ..sources.files import stream_table, table_path
+from ..sources.files import stream_source, table_path
 from ..sources.messages import parse_messages
 from . import stations as st
 from . import weather as wx
@@ -46,7 +46,7 @@ def run_station_job(spark: SparkSession, tables_dir: str, low: float = rules.LOW
 
 def dock_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw reading files landed into bronze as an append-only stream."""
-    stream = stream_table(spark, _source(tables_dir, "dock_readings"), DOCK_BRONZE)
+    stream = stream_source(spark, tables_dir, "dock_readings")
     job = st.single_stage(spark, new_run_folder(spark, "dock-bronze"), "bronze", stream).drain()
     return _read(spark, job.layout.table("bronze"), DOCK_BRONZE.names)
 
@@ -54,7 +54,7 @@ def dock_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dock_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze readings streamed into silver: invalid rows dropped, docks,
     availability and status derived."""
-    stream = stream_table(spark, _source(tables_dir, "dock_readings"), DOCK_BRONZE)
+    stream = stream_source(spark, tables_dir, "dock_readings")
     job = st.single_stage(spark, new_run_folder(spark, "dock-silver"), "silver",
                           station_batch.to_silver(stream)).drain()
     return _read(spark, job.layout.table("silver"), DOCK_SILVER.names)
@@ -102,7 +102,7 @@ def reprocess_station_layers(spark: SparkSession, tables_dir: str,
 
 def alert_empty_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An alert for every raw reading with no bikes, appended to an alert table."""
-    stream = stream_table(spark, _source(tables_dir, "dock_readings"), DOCK_BRONZE)
+    stream = stream_source(spark, tables_dir, "dock_readings")
     job = st.single_stage(spark, new_run_folder(spark, "alert-empty"), "alerts",
                           st.empty_station_alerts(stream)).drain()
     return spark.read.parquet(job.layout.table("alerts"))
@@ -111,7 +111,7 @@ def alert_empty_station(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_low_availability(spark: SparkSession, tables_dir: str,
                            threshold: float = rules.LOW_THRESHOLD) -> DataFrame:
     """An alert for every silver reading below the availability threshold."""
-    stream = stream_table(spark, _source(tables_dir, "dock_readings"), DOCK_BRONZE)
+    stream = stream_source(spark, tables_dir, "dock_readings")
     alerts = st.low_availability_alerts(station_batch.to_silver(stream), threshold)
     job = st.single_stage(spark, new_run_folder(spark, "alert-low"), "alerts", alerts).drain()
     return spark.read.parquet(job.layout.table("alerts"))
@@ -125,7 +125,7 @@ def reading_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stream = stream_table(spark, _source(tables_dir, "dock_readings"), DOCK_BRONZE)
+    stream = stream_source(spark, tables_dir, "dock_readings")
     return station_batch.silver_rows(stream)
 
 
@@ -170,14 +170,14 @@ def run_weather_job(spark: SparkSession, tables_dir: str, label: str = "weather"
 
 def weather_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw weather reading files landed into bronze as an append-only stream."""
-    stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
+    stream = stream_source(spark, tables_dir, "weather_readings")
     job = st.single_stage(spark, new_run_folder(spark, "weather-bronze"), "bronze", stream).drain()
     return _read(spark, job.layout.table("bronze"), WEATHER_BRONZE.names)
 
 
 def weather_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather bronze streamed into silver: in-range readings, event time renamed."""
-    stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
+    stream = stream_source(spark, tables_dir, "weather_readings")
     job = st.single_stage(spark, new_run_folder(spark, "weather-silver"), "silver",
                           weather_batch.to_silver(stream)).drain()
     return _read(spark, job.layout.table("silver"), WEATHER_SILVER.names)
@@ -185,7 +185,7 @@ def weather_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_gold_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute city averages of silver, kept complete so late rows still count."""
-    stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
+    stream = stream_source(spark, tables_dir, "weather_readings")
     job = st.single_stage(spark, new_run_folder(spark, "weather-gold"), "gold",
                           wx.gold(weather_batch.silver_rows(stream)), mode="complete").drain()
     return _read(spark, job.layout.table("gold"), WEATHER_GOLD.names)
@@ -201,7 +201,7 @@ def weather_gold_closed_windows(spark: SparkSession, tables_dir: str) -> DataFra
     """Per-minute city averages emitted once their window closes under the
     2-minute watermark (append mode); later rows for a closed window are
     ignored."""
-    stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
+    stream = stream_source(spark, tables_dir, "weather_readings")
     job = wx.closed_window_job(spark, weather_batch.silver_rows(stream),
                                new_run_folder(spark, "weather-closed")).drain()
     return _read(spark, job.layout.table("closed"), WEATHER_GOLD.names)
@@ -212,7 +212,7 @@ def weather_readings_dedup(spark: SparkSession, tables_dir: str,
     """Each source reading (counter value) once; copies are identical.  A
     counter is remembered until the arrival-time watermark passes it by
     ``delay``, which bounds the state to roughly that much arrival time."""
-    stream = stream_table(spark, _source(tables_dir, "weather_readings"), WEATHER_BRONZE)
+    stream = stream_source(spark, tables_dir, "weather_readings")
     job = st.single_stage(spark, new_run_folder(spark, "weather-dedup"), "readings",
                           wx.distinct_within(stream, "value", "ingestion_time", delay)).drain()
     return _read(spark, job.layout.table("readings"), WEATHER_BRONZE.names)
@@ -222,7 +222,7 @@ def weather_message_dedup(spark: SparkSession, tables_dir: str,
                           delay: str = "1 hour") -> DataFrame:
     """Each broker message once; redeliveries are identical copies.  Ids are
     remembered until the enqueue-time watermark passes them by ``delay``."""
-    stream = stream_table(spark, _source(tables_dir, "weather_messages"), WEATHER_MESSAGES)
+    stream = stream_source(spark, tables_dir, "weather_messages")
     job = st.single_stage(spark, new_run_folder(spark, "message-dedup"), "messages",
                           wx.distinct_within(stream, "msg_id", "enqueued_time", delay)).drain()
     return _read(spark, job.layout.table("messages"), WEATHER_MESSAGES.names)
@@ -231,7 +231,7 @@ def weather_message_dedup(spark: SparkSession, tables_dir: str,
 def weather_message_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw messages parsed into typed bronze rows; malformed text is kept in
     ``_corrupt_record`` and never fails the stream."""
-    stream = stream_table(spark, _source(tables_dir, "weather_messages"), WEATHER_MESSAGES)
+    stream = stream_source(spark, tables_dir, "weather_messages")
     job = st.single_stage(spark, new_run_folder(spark, "message-ingest"), "bronze",
                           parse_messages(stream, keep=["msg_id", "enqueued_time"])).drain()
     return spark.read.parquet(job.layout.table("bronze"))
