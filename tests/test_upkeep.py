@@ -104,3 +104,13 @@ def test_silver_daily_partitions_read_back(spark, sf001):
     silver = stations.silver_rows(stations.bronze(spark, sf001))
     assert _rows(out.drop("processed_time", "reading_date")) == _rows(silver)
     assert out.filter("reading_time IS NULL AND reading_date IS NOT NULL").count() == 0
+
+
+def test_file_stats_on_a_multi_file_table(spark, sf001, scratch):
+    path = os.path.join(scratch, "compacted")
+    ops.compact(stations.bronze(spark, sf001), path, files=3)
+    files = glob.glob(os.path.join(path, "*.parquet"))
+    got = ops.file_stats(spark.read.parquet(path), "compacted").first()
+    assert got.file_count == len(files)
+    assert got.total_bytes == sum(os.path.getsize(f) for f in files)
+    assert got.row_count == stations.bronze(spark, sf001).count()
