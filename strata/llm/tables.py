@@ -3,6 +3,8 @@ to the shared folder, and lookups of rows by id that fit any number of ids."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,11 @@ BROADCAST_IDS = 2_000_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``documents`` table of a folder of tables."""
+    """The ``documents`` table of a folder of tables.
+
+    Python workers are told where this process has the package, for sessions
+    that neither ship nor install it."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
