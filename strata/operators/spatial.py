@@ -126,13 +126,15 @@ def proximity_edges(points: DataFrame, pid: str, lat: str, lon: str, within_metr
     return star.unionByName(across)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
-                         max_rounds: int = 100) -> DataFrame:
-    """``(vid, component)``: the smallest vertex id of each vertex's component."""
+def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id") -> DataFrame:
+    """``(vid, component)``: the smallest vertex id of each vertex's component.
+
+    Labels spread along the edges and jump to their own label's label, until a
+    round changes none."""
     both = materialize(edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     labels = materialize(vertices.select(F.col(vid).alias("v"), F.col(vid).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = both.join(labels.withColumnRenamed("v", "dst"), "dst").select(
             F.col("src").alias("v"), "label")
         spread = labels.unionByName(from_neighbours).groupBy("v").agg(F.min("label").alias("label"))
