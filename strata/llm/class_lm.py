@@ -129,6 +129,17 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.ndarray:
     return label
 
 
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """All words above a count that at most ``most`` words reach."""
+    step = F.floor(F.log2("n") * 16)  # counts in steps of 4 %
+    least, room = None, most
+    for at, n in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        if n > room:
+            break
+        least, room = at, room - n
+    return words.where(step >= least if least is not None else F.lit(False)).select("word", "n")
+
+
 @dataclass
 class Model:
     """What every task needs to score texts but for the counts of rare words."""
@@ -148,7 +159,7 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     words = saved(texts.mapInArrow(_count_words, "word long, ending int, n long").groupBy("word")
                   .agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
     total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = most_frequent(words, FREQUENT).toPandas().sort_values(["n", "word"], ascending=[False, True])
     frequent, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     chosen = np.concatenate([[END], frequent[:UNITS][frequent[:UNITS] != END]]).astype(np.uint64)
     by_hash = np.argsort(chosen)

@@ -95,11 +95,25 @@ def identify(docs: DataFrame, languages: dict[str, bytes], id_col: str = "doc_id
     return rows.mapInArrow(predict, "id long, lang_pred string, score double")
 
 
-def rejected(margin: float = 0.01, letters_needed: int = 256, text_col: str = "text"):
-    """Whether a result of :func:`identify`, beside its text, is to be rejected:
-    no language was found, or the margin is narrow although the text is long
+def rejected(text: str | None, by_language: dict[str, zstandard.ZstdCompressor], margin: float = 0.01,
+             enough: int = 256) -> bool:
+    """Whether a text has no language, or a narrow margin although it is long
     enough to tell.  Short texts are given the benefit of the doubt."""
-    return (F.col("lang_pred") == UNKNOWN) | ((F.col("score") < margin) & (F.length(text_col) >= letters_needed))
+    language, score = classify(text, by_language)
+    return language == UNKNOWN or score < margin and len(text) >= enough
+
+
+def keep_identified(docs: DataFrame, languages: dict[str, bytes], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that aren't
+    :func:`rejected`.  Nothing is kept if no language was learned."""
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_language = compressors(languages)
+        for batch in batches:
+            yield batch.filter(pa.array([not rejected(text.as_py(), by_language) for text in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out(id_col: str, parts: int):

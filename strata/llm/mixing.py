@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import documents, saved, text_of
+from .tables import documents, repeat_rows, saved, text_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 BINS_BITS = 12
@@ -81,6 +81,15 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     return draw(sized, share_out(sources, max_epochs=max_epochs), seed)
 
 
+def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as :func:`mix` takes
+    it.  A part of a document counts as one from half its words on; documents
+    without words are left out.  Rows that share an id are taken alike."""
+    whole = F.expr("taken div size + int(2 * (taken % size) >= size)")
+    copies = mix(docs, id_col, **options).where("size > 0").groupBy("id").agg(F.min(whole).alias("copies"))
+    return repeat_rows(docs, id_col, copies)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document a mix of all sources by weight takes."""
     return mix(documents(spark, tables_dir)).select(

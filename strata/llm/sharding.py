@@ -12,7 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import documents, saved, text_of
@@ -71,6 +71,33 @@ def cut(sizes: list[int], shards: int) -> list[int]:
     return result
 
 
+def _block(text: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(text), 64 - BLOCK_BITS).cast("int")
+
+
+def _size(text: Column) -> Column:
+    return (F.octet_length(text) + OVERHEAD).cast("long")
+
+
+def shards_of_blocks(rows: DataFrame, shards: int) -> DataFrame:
+    """``block, shard`` for rows of ``block, size``: 65,536 at most."""
+    blocks = sorted(rows.groupBy("block").agg(F.sum("size")).collect())
+    chosen = cut([size for _, size in blocks], shards)
+    return rows.sparkSession.createDataFrame(
+        [(block, shard) for (block, _), shard in zip(blocks, chosen)], "block int, shard int")
+
+
+def with_shard(docs: DataFrame, shards: int, text_col: str = "text") -> DataFrame:
+    """``docs`` with the ``shard`` of each row, which replaces a column of that
+    name.  No row moves: the shard follows from the text."""
+    text = text_of(text_col)
+    chosen = shards_of_blocks(docs.select(_block(text).alias("block"), _size(text).alias("size")), shards)
+    columns = [c for c in docs.columns if c != "shard"]
+    return docs.select(*columns).withColumn("__block", _block(text)) \
+        .join(F.broadcast(chosen.toDF("__block", "__shard")), "__block") \
+        .select(*columns, F.col("__shard").alias("shard"))
+
+
 def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row, id, size, text_crc32, shard, slot`` for each row of ``docs``.
 
@@ -81,14 +108,10 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     text = text_of(text_col)
     rows = saved(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-        (F.octet_length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.shiftrightunsigned(F.xxhash64(text), 64 - BLOCK_BITS).cast("int").alias("block")), "shard-rows")
-    blocks = sorted(rows.groupBy("block").agg(F.sum("size")).collect())
-    chosen = cut([size for _, size in blocks], shards)
-    map_of_blocks = docs.sparkSession.createDataFrame(
-        [(block, shard) for (block, _), shard in zip(blocks, chosen)], "block int, shard int")
+        _size(text).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        _block(text).alias("block")), "shard-rows")
     # A shard's rows are numbered bin by bin, so no task holds a whole shard.
-    placed = rows.join(F.broadcast(map_of_blocks), "block").withColumn("bin", F.pmod(F.xxhash64("row"), F.lit(4096)))
+    placed = rows.join(F.broadcast(shards_of_blocks(rows, shards)), "block").withColumn("bin", F.pmod(F.xxhash64("row"), F.lit(4096)))
     earlier = Window.partitionBy("shard").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("shard", "bin").agg(F.count("*").alias("rows")).select(
         "shard", "bin", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))

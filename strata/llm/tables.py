@@ -36,6 +36,14 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def repeat_rows(df: DataFrame, key: str, copies: DataFrame) -> DataFrame:
+    """Each row of ``df`` as often as ``copies`` (two columns, a distinct key and
+    a number) says; rows with another key are dropped.  Null is a key too."""
+    copies = copies.toDF("__key", "__copies").where("__copies > 0").hint("shuffle_hash")
+    return df.join(copies, F.col(key).eqNullSafe(F.col("__key"))) \
+        .withColumn("__copies", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).select(*df.columns)
+
+
 def rows_with_ids(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """The rows of ``df`` whose ``key`` is in ``ids`` (one column, distinct).
 

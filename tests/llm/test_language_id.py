@@ -1,6 +1,6 @@
 """Languages on held-out documents, and texts that have none."""
 
-from strata.llm.language_id import UNKNOWN, classify, compressors, document_languages, identify, learn, rejected
+from strata.llm.language_id import UNKNOWN, classify, compressors, document_languages, identify, keep_identified, learn, rejected
 
 
 def test_held_out_accuracy(spark, sf01):
@@ -24,10 +24,16 @@ def test_odd_rows(corpus, odd_rows):
     assert identify(corpus(rows), {}).where("lang_pred != 'und'").count() == 0
 
 
-def test_ties_and_rejection(spark):
+def test_ties_and_rejection():
     same = compressors({"xx": b"some words of text", "aa": b"some words of text"})
     assert classify("others", same) == ("xx", 0.0)
     assert classify("others", compressors({"xx": b"text"})) == ("xx", 1.0)
-    rows = [("und", 0.0, ""), ("en", 0.0, "short"), ("en", 0.001, "long" * 100), ("en", 0.2, "long" * 100)]
-    frame = spark.createDataFrame(rows, "lang_pred string, score double, text string")
-    assert [r[0] for r in frame.select(rejected()).collect()] == [True, False, True, False]
+    assert [rejected(text, same) for text in (None, "12", "short", "long " * 100)] == [True, True, False, True]
+
+
+def test_kept_rows_keep_their_columns(corpus, odd_rows):
+    docs = corpus(odd_rows)
+    kept = keep_identified(docs, learn(docs))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 6, 7, 8, 9, 10, None}
+    assert keep_identified(docs, {}).count() == 0
