@@ -31,6 +31,7 @@ ROWS = 5                  # numbers of the signature in a band
 COORDINATES = 20 * ROWS
 DARTS = COORDINATES * 7.6  # thrown on each document at first; one in 20 needs more
 BESIDE = 16               # texts of a bucket that are compared with one another
+BATCH = 1 << 21           # bytes of text that a task works on at a time
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -84,7 +85,7 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, weight: np.ndarray, texts:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", BATCH):
         hashes, owner, count = shingles(batch.column(1))
         present, owner = np.unique(owner, return_inverse=True)
         if not len(present):
@@ -104,7 +105,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", BATCH):
         hashes, owner, _ = shingles(batch.column(1))
         order = np.argsort(owner, kind="stable")
         begins = np.searchsorted(owner[order], np.arange(len(batch) + 1)).astype(np.int32)
