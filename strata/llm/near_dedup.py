@@ -11,15 +11,21 @@ number with a probability equal to their weighted similarity.
 Documents that agree in a whole band of the signature meet in a bucket.  Pairs
 from buckets are then compared by their whole sets of shingles, and pairs that
 are similar enough are linked into groups.
+
+A bucket first compares all its texts with one of them, its hub, which settles
+most groups of near copies with one pair for each text.  Texts of a bucket that
+are in different groups still are compared with one another only if they share
+one of their rarest shingles, as any two that are similar enough do.  So no link
+between groups is lost, and texts that merely resemble each other don't meet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.spatial import connected_components
@@ -30,7 +36,7 @@ SHINGLE = 5
 ROWS = 5                  # numbers of the signature in a band
 COORDINATES = 20 * ROWS
 DARTS = COORDINATES * 7.6  # thrown on each document at first; one in 20 needs more
-BESIDE = 16               # texts of a bucket that are compared with one another
+HUBS = 64                 # texts that a rare shingle's others are compared with at first, and growth from then on
 BATCH = 1 << 21           # bytes of text that a task works on at a time
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -114,24 +120,72 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", "shingles"])
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of ids that share a bucket, from ``texts`` (``id, bands``).
-
-    Every text is paired with the bucket's hub, the text that meets most others
-    in all its buckets, and with the texts beside it: a bucket is dealt out by
-    hash into parts of about ``BESIDE`` texts.  Buckets up to that size are
-    thus compared in full, and larger ones cost no more for each text."""
-    members = texts.select("id", F.explode("bands").alias("bucket"))
+def buckets(texts: DataFrame) -> DataFrame:
+    """``bucket, id, reach`` for buckets that several ``texts`` (``id, bands``)
+    share.  ``reach`` is the number of texts met in all buckets of an id."""
+    members = texts.select("id", F.explode(F.array_distinct("bands")).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = saved(members.join(shared, "bucket"), "buckets")
-    reach = members.groupBy("id").agg(F.sum("size").alias("reach"))
-    hubs = members.join(reach, "id").groupBy("bucket").agg(F.max(F.struct("reach", "id")).getField("id").alias("other"))
-    part = F.pmod(F.xxhash64("id", "bucket"), F.ceil(F.col("size") / BESIDE)).alias("part")
-    beside = members.groupBy("bucket", part).agg(F.sort_array(F.collect_set("id")).alias("ids")) \
-        .select("ids", F.posexplode("ids").alias("at", "id")) \
-        .select("id", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("other"))
-    return members.join(hubs, "bucket").select("id", "other").where("id != other").unionByName(beside) \
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    members = saved(members.join(shared, "bucket"), "shared-buckets")
+    return members.join(members.groupBy("id").agg(F.sum("size").alias("reach")), "id").select("bucket", "id", "reach")
+
+
+def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, id, size, left`` for the rarest shingles of each text of
+    ``sets`` (``id, shingles``) that others share; ``left`` is the number of its
+    shingles from this one on, from rare to frequent.
+
+    Two texts with at least ``similarity`` in common meet in the bucket of their
+    rarest common shingle, and what both have left there can hold all that they
+    must have in common."""
+    every = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+    shared = every.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    text = Window.partitionBy("id")
+    # Shingles that no other text has come first.
+    place = F.col("size") - F.count("*").over(text) + F.row_number().over(text.orderBy("texts", "bucket"))
+    return every.join(shared, "bucket").withColumn("left", F.col("size") - place + 1) \
+        .where(F.col("left") >= F.col("size") * similarity - 1e-6).select("bucket", "id", "size", "left")
+
+
+def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` of buckets that hold several ``groups``, with ``component``
+    and the number of texts in the bucket, ``texts``."""
+    grouped = members.join(groups, "id")
+    several = grouped.groupBy("bucket").agg(
+        F.count("*").alias("texts"), F.min("component").alias("least"), F.max("component").alias("most")) \
+        .where("least != most").select("bucket", "texts")
+    return grouped.join(several, "bucket")
+
+
+def group_members(members: DataFrame, sets: DataFrame, similarity: float,
+                  similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``id, component`` for all ids of ``members`` (``bucket, id, reach``), whose
+    shingles are in ``sets``.  ``similar`` keeps those of some pairs ``a < b``
+    that are to be linked."""
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+    ids = members.select("id").distinct()
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "id")).getField("id").alias("hub"))
+    others = members.join(hubs, "bucket").where("id != hub")
+    links = similar(ordered(others))
+    groups = connected_components(ids, links.toDF("src", "dst"))
+    apart = saved(still_apart(others.select("bucket", "id"), groups).select("id").distinct(), "apart")
+    members, wanted = saved(rare_shingles(rows_with_ids(sets, "id", apart), similarity), "rare-shingles"), HUBS
+    while True:
+        members = saved(still_apart(members, groups).withColumn(
+            "is_hub", F.pmod(F.xxhash64("id"), F.ceil(F.col("texts") / wanted)) == 0), "open-buckets")
+        if members.isEmpty():
+            return groups
+        hubs = members.where("is_hub").select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("id", "size", "left", "component")])
+        needed = (F.col("size") + F.col("hub_size")) * (similarity / (1 + similarity)) - 1e-6
+        # Two hubs meet twice; once is enough.
+        pairs = members.join(hubs, "bucket").where("component != hub_component and (not is_hub or id < hub_id)") \
+            .where(F.least("left", "hub_left") >= needed)
+        found = similar(ordered(pairs.withColumnRenamed("hub_id", "hub")))
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = connected_components(ids, links.toDF("src", "dst"))
+        members, wanted = members.where("not is_hub").select("bucket", "id", "size", "left"), wanted * HUBS
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,19 +203,22 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     # Texts with the same shingles are one text from here on.
     distinct = saved(signed.groupBy("content").agg(
         F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "distinct-texts")
-    sketch = distinct.select("id", "sketch")
+    members = saved(buckets(distinct), "buckets")
+    met = saved(members.select("id").distinct(), "met")
+    sketch = saved(rows_with_ids(distinct.select("id", "sketch"), "id", met), "sketches")
+    sets = saved(rows_with_ids(texts, "id", met).dropDuplicates(["id"]).mapInArrow(_sets, "id long, shingles array<int>"), "shingles")
     agree = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     # Five standard deviations below the similarity asked for.
     least = COORDINATES * similarity - 5 * (COORDINATES * similarity * (1 - similarity)) ** 0.5
-    pairs = saved(candidate_pairs(distinct).join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
-                  .where(agree >= least).select("a", "b"), "candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(rows_with_ids(texts, "id", ids).mapInArrow(_sets, "id long, shingles array<int>"), "shingles")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    links = saved(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-                  .where(common >= similarity * (F.size("set_a") + F.size("set_b") - common))
-                  .select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
-    groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        alike = saved(pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
+                      .where(agree >= least).select("a", "b"), "candidates")
+        return saved(alike.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+                     .where(common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"), "links")
+
+    groups = group_members(members, sets, similarity, similar)
     classes = distinct.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("class_id"))
     known = signed.join(classes, "content").groupBy("id").agg(F.min("class_id").alias("class_id"))
     return texts.select("id").join(known, "id", "left").select(

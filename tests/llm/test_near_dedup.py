@@ -74,3 +74,16 @@ def test_signatures_agree_as_often_as_sets_are_similar(scale):
         found = signatures(np.tile(salted, 2), np.repeat([0, 1], n), np.concatenate([one, two]), 2)
         same += (found[0] == found[1]).mean()
     assert same / trials == pytest.approx(np.minimum(one, two).sum() / np.maximum(one, two).sum(), abs=0.03)
+
+
+def test_texts_unlike_their_hub_are_still_linked(corpus):
+    """Copies of copies drift away from the first text, so most of them share
+    buckets with texts that they aren't similar to."""
+    rng = np.random.default_rng(8)
+    words, rows = [f"w{i}" for i in rng.integers(0, 5000, 300)], []
+    for i in range(120):
+        words = list(words)
+        for at in rng.integers(0, 300, 4 if i % 3 else 9):
+            words[at] = f"new{i}"
+        rows.append((i, " ".join(words), "en", "a"))
+    assert dict(near_copies(corpus(rows)).collect()) == groups({r[0]: r[1] for r in rows})
