@@ -30,7 +30,7 @@ def hundredths(column, input_decimals: int = 2) -> Column:
 def half_up_2dp(total_hundredths, n) -> Column:
     """``total / n`` (a sum kept in hundredths) rounded half up to 2 places."""
     total, count = _col(total_hundredths), _col(n)
-    rounded = F.floor((F.abs(total) * 2 + count) / (count * 2))
+    rounded = F.call_function("div", F.abs(total) * 2 + count, count * 2)
     return F.when(count > 0, F.signum(total) * rounded / 100)
 
 
@@ -45,4 +45,4 @@ def ratio_2dp(numerator, denominator) -> Column:
     """``100 * numerator / denominator`` rounded half up to 2 places, or null
     when the denominator is 0 (for non-negative integer sums)."""
     num, den = _col(numerator), _col(denominator)
-    return F.when(den != 0, F.round(num / den * 100, 2))
+    return F.when(den != 0, F.round(100 * num / den, 2))

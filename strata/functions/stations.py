@@ -34,7 +34,7 @@ def availability_pct(bikes: Column | None = None, total: Column | None = None) -
     there are no docks at all."""
     bikes = F.col("No_Bikes") if bikes is None else bikes
     total = total_docks() if total is None else total
-    return F.round(F.when(total > 0, bikes / total * 100).otherwise(F.lit(0.0)), 2)
+    return F.round(F.when(total > 0, 100 * bikes / total).otherwise(F.lit(0.0)), 2)
 
 
 def station_status(low: float = LOW_THRESHOLD, pct: Column | None = None) -> Column:

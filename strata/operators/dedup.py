@@ -10,9 +10,9 @@ window, not by history.
 
 Replaying a micro-batch after a failure is harmless: rows it already wrote are
 found by the anti-join and not written again, and a failed write commits
-nothing.  Because the earliest copy is chosen inside each batch as well as
-across batches, the result does not depend on how the input is cut into
-micro-batches.
+nothing.  The earliest copy is chosen inside each batch; across batches the copy
+written first stays, which is the earliest one as long as batches follow the
+order of arrival.  Where copies share their arrival time the order is free.
 """
 
 from __future__ import annotations
@@ -42,17 +42,18 @@ def first_delivery_writer(spark: SparkSession, path: str, key: str, arrival: str
         # Lower bound of the lookback, in epoch microseconds (a one-row job
         # over the batch's arrival column only).
         lo = batch.agg((F.unix_micros(F.min(arrival)) - lookback_us).alias("lo")).first()["lo"]
-        if lo is None:
-            return
         fresh = firsts
         try:
             existing = spark.read.parquet(path)
         except AnalysisException:
             existing = None
         if existing is not None:
-            seen = (existing.filter(F.col(PARTITION) >= lo // DAY_US)
-                    .filter(F.unix_micros(arrival) >= lo).select(key))
-            fresh = firsts.join(seen, key, "left_anti")
+            recent = F.col(arrival).isNull()  # rows without arrival time have a folder of their own
+            if lo is not None:
+                recent = recent | ((F.col(PARTITION) >= lo // DAY_US)
+                                   & (F.col(arrival) >= F.timestamp_micros(F.lit(lo))))
+            seen = existing.filter(recent).select(F.col(key).alias("__seen"))
+            fresh = firsts.join(seen, F.col(key).eqNullSafe(F.col("__seen")), "left_anti")
         # Range-partitioning on arrival makes each task write one or two day
         # folders, each file covering a narrow arrival range.
         (fresh.withColumn(PARTITION, F.floor(F.unix_seconds(arrival) / 86400))

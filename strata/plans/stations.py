@@ -16,6 +16,7 @@ from ..operators.latest import earliest_per_key, latest_per_key
 from ..operators.quality import quarantine
 from ..schemas import DOCK_BRONZE, DOCK_GOLD, DOCK_SILVER
 from ..sources.files import read_source
+from ..sources.sinks import written
 
 BRONZE_COLUMNS = DOCK_BRONZE.names
 SILVER_COLUMNS = DOCK_SILVER.names
@@ -139,8 +140,9 @@ def lowest_availability_neighbourhood(spark: SparkSession, tables_dir: str, k: i
 
 def invalid_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw reading the silver rule rejects, with all the checks it
-    failed; with silver it accounts for every input row."""
-    return quarantine(bronze(spark, tables_dir), rules.invalid_reasons())
+    failed, written to a table of its own; with silver it accounts for every
+    input row."""
+    return written(quarantine(bronze(spark, tables_dir), rules.invalid_reasons()), "reading-quarantine")
 
 
 def layer_counts_of(bronze_df: DataFrame, silver_df: DataFrame, gold_df: DataFrame) -> DataFrame:
@@ -195,17 +197,18 @@ def neighbourhood_capacity_utilisation(spark: SparkSession, tables_dir: str) ->
         F.sum("Total_Docks").alias("total_docks"),
         mean_2dp("Availability_Pct").alias("mean_rounded_pct"))
     ratio = F.when(F.col("total_docks") > 0,
-                   F.round(F.col("total_bikes") / F.col("total_docks") * 100, 2))
+                   F.round(100 * F.col("total_bikes") / F.col("total_docks"), 2))
     return agg.select("Neighbourhood", "total_bikes", "total_docks",
                       ratio.alias("utilisation_pct"), "mean_rounded_pct")
 
 
 def station_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state of every station: its newest valid reading."""
+    """Current state of every station, its newest valid reading, written as a
+    table with one row per station."""
     state = latest_state(silver_rows(bronze(spark, tables_dir)))
-    return state.select("BikepointID", "reading_id", "Street", "Neighbourhood", "Latitude",
-                        "Longitude", "No_Bikes", "No_Empty_Docks", "Availability_Pct",
-                        "Station_Status", "reading_time")
+    return written(state.select("BikepointID", "reading_id", "Street", "Neighbourhood", "Latitude",
+                                "Longitude", "No_Bikes", "No_Empty_Docks", "Availability_Pct",
+                                "Station_Status", "reading_time"), "station-state")
 
 
 def neighbourhood_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

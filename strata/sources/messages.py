@@ -37,8 +37,21 @@ def _lenient_schema(fields: T.StructType) -> T.StructType:
                         + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
 
 
-def _blank(body: Column) -> Column:
-    return F.coalesce(F.trim(body) == "", F.lit(True))
+def _is_object(body: Column) -> Column:
+    """Whether a body is one complete JSON object and nothing else.  Read as
+    the only element of an array, text after the object can't go unnoticed."""
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).startswith("{"), F.lit(False))
+
+
+def _wrong_kind(body: Column, field: T.StructField) -> Column:
+    """Whether a text field holds something else, or a number field a text;
+    ``from_json`` would convert these."""
+    value = F.try_variant_get(F.try_parse_json(body), f"$.{field.name}", "variant")
+    kind = F.schema_of_variant(value)
+    wrong = ~kind.isin("STRING", "VOID") if isinstance(field.dataType, T.StringType) else kind == "STRING"
+    return F.coalesce(wrong, F.lit(False))
 
 
 def _utc_timestamp(text: Column) -> Column:
@@ -55,17 +68,21 @@ def parse_messages(df: DataFrame, body: str = "body", fields: T.StructType = MES
     keep = keep if keep is not None else [c for c in df.columns if c != body]
     parsed = F.from_json(F.col(body), _parse_schema(fields, timestamp_field),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    staged = df.select(*keep, F.col(body).alias("__body"), parsed.alias("__m"))
+    typed = [f for f in fields if f.name != timestamp_field]
+    staged = df.select(*keep, F.col(body).alias("__body"), parsed.alias("__m"), _is_object(F.col(body)).alias("__object"),
+                       F.struct(*[_wrong_kind(F.col(body), f).alias(f.name) for f in typed]).alias("__wrong"))
     ts_text = F.col(f"__m.{timestamp_field}")
     ts = _utc_timestamp(ts_text)
-    corrupt = (_blank(F.col("__body")) | F.col(f"__m.{CORRUPT_COLUMN}").isNotNull()
+    corrupt = (~F.col("__object") | F.col(f"__m.{CORRUPT_COLUMN}").isNotNull()
                | (ts_text.isNotNull() & ts.isNull()))
+    for f in typed:
+        corrupt = corrupt | F.col(f"__wrong.{f.name}")
     out = [F.col(c) for c in keep]
     for f in fields:
         if f.name == timestamp_field:
-            out.append(ts.alias(f.name))
+            out.append(F.when(F.col("__object"), ts).alias(f.name))
         else:
-            out.append(F.col(f"__m.{f.name}").alias(f.name))
+            out.append(F.when(F.col("__object") & ~F.col(f"__wrong.{f.name}"), F.col(f"__m.{f.name}")).alias(f.name))
     out.append(F.when(corrupt, F.col("__body")).alias(CORRUPT_COLUMN))
     return staged.select(*out)
 
@@ -84,7 +101,7 @@ def message_reasons(df: DataFrame, body: str = "body", fields: T.StructType = ME
                            keep=keep)
     lenient = F.from_json(F.col(body), _lenient_schema(fields),
                           {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    not_json = _blank(F.col(body)) | lenient[CORRUPT_COLUMN].isNotNull()
+    not_json = ~_is_object(F.col(body)) | lenient[CORRUPT_COLUMN].isNotNull()
     bad_field = ~not_json & F.col(CORRUPT_COLUMN).isNotNull()
     reasons = F.array_compact(F.array(
         F.when(not_json, F.lit(NOT_JSON)),

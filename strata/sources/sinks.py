@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ..session import new_run_folder
+
 
 @dataclass
 class Trigger:
@@ -36,6 +38,13 @@ class Trigger:
         return writer
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a Parquet table in a fresh run folder and read back."""
+    path = f"{new_run_folder(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
            trigger: Trigger | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
     """Append each micro-batch to the Parquet table at ``path``."""

@@ -207,25 +207,18 @@ def weather_gold_closed_windows(spark: SparkSession, tables_dir: str) -> DataFra
     return _read(spark, job.layout.table("closed"), WEATHER_GOLD.names)
 
 
-def weather_readings_dedup(spark: SparkSession, tables_dir: str,
-                           delay: str = "1 hour") -> DataFrame:
-    """Each source reading (counter value) once; copies are identical.  A
-    counter is remembered until the arrival-time watermark passes it by
-    ``delay``, which bounds the state to roughly that much arrival time."""
+def weather_readings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source reading (counter value) once, in whatever order files arrive."""
     stream = stream_source(spark, tables_dir, "weather_readings")
-    job = st.single_stage(spark, new_run_folder(spark, "weather-dedup"), "readings",
-                          wx.distinct_within(stream, "value", "ingestion_time", delay)).drain()
-    return _read(spark, job.layout.table("readings"), WEATHER_BRONZE.names)
+    job = wx.distinct_job(spark, stream, new_run_folder(spark, "weather-dedup"), "value", "ingestion_time").drain()
+    return _read(spark, job.layout.table("distinct"), WEATHER_BRONZE.names)
 
 
-def weather_message_dedup(spark: SparkSession, tables_dir: str,
-                          delay: str = "1 hour") -> DataFrame:
-    """Each broker message once; redeliveries are identical copies.  Ids are
-    remembered until the enqueue-time watermark passes them by ``delay``."""
+def weather_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each broker message once, in whatever order files arrive."""
     stream = stream_source(spark, tables_dir, "weather_messages")
-    job = st.single_stage(spark, new_run_folder(spark, "message-dedup"), "messages",
-                          wx.distinct_within(stream, "msg_id", "enqueued_time", delay)).drain()
-    return _read(spark, job.layout.table("messages"), WEATHER_MESSAGES.names)
+    job = wx.distinct_job(spark, stream, new_run_folder(spark, "message-dedup"), "msg_id", "enqueued_time").drain()
+    return _read(spark, job.layout.table("distinct"), WEATHER_MESSAGES.names)
 
 
 def weather_message_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,11 @@ gold (complete, or closed windows only), deduplication and message parsing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.dedup import first_deliveries
 from ..plans import weather as batch
 from ..schemas import WEATHER_BRONZE, WEATHER_SILVER
 from ..sources.files import stream_table
@@ -54,7 +57,16 @@ def closed_window_job(spark: SparkSession, silver: DataFrame, root: str) -> Stre
     return StreamJob(spark, layout, [Stage("closed", start)])
 
 
-def distinct_within(stream: DataFrame, key: str, event_time: str, delay: str) -> DataFrame:
-    """Drops repeats of ``key`` whose copies are identical, keeping state for a
-    key only until the watermark on ``event_time`` passes it by ``delay``."""
-    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark([key])
+def distinct_job(spark: SparkSession, stream: DataFrame, root: str, key: str, arrival: str) -> StreamJob:
+    """Each ``key`` once, for feeds whose repeats are identical copies.
+
+    Copies share their ``arrival`` time, so a micro-batch is compared only with
+    rows written from its own arrival times on.  Files may come in any order and
+    however late: nothing is dropped but repeats."""
+    layout = Layout(root)
+
+    def start(trigger):
+        return first_deliveries(stream, layout.table("distinct"), layout.checkpoint("distinct"), key, arrival,
+                                dt.timedelta(0), trigger)
+
+    return StreamJob(spark, layout, [Stage("distinct", start)])

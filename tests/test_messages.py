@@ -21,7 +21,7 @@ def reference_parse(body):
     if body is None or body.strip() == "":
         return (None,) * 5 + (True, True)
     try:
-        obj = json.loads(body)
+        obj = json.loads(body, parse_constant=int)  # NaN isn't JSON
     except ValueError:
         return (None,) * 5 + (True, True)
     if not isinstance(obj, dict):
@@ -81,7 +81,10 @@ def test_edge_bodies(spark):
               '{"city":"Delhi","pressure":1010}', '{"city":"Delhi","humidity":21.5}', '{"city":', '{}',
               '', '   ', ' {"city":"X","timestamp":"2024-01-01T00:00:02Z"} ',
               '{"city":"X","temperature":"31.2"}', '{"city":"X","timestamp":"03/06/2026 07:16"}',
-              '{"city":"Valdor\\u00eda","temperature":null}', '[1, 2]']
+              '{"city":"Valdor\\u00eda","temperature":null}', '[1, 2]',
+              '{"city":"A"} xyz', '{"city":"A"} {"city":"B"}', '{"city":"A"},{"city":"B"}', "{'city':'A'}",
+              '{"city":"A","temperature":NaN}', '{"city":"A","temperature":"NaN"}', '{"city":5,"humidity":3}',
+              '{"city":true}', '{"city":{"name":"A"}}', '\n', '\t', '"{}"', '\n{"city":"A"}\n']
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "msg_id long, body string")
     rows = {r.msg_id: r for r in parse_messages(df).collect()}
     for i, body in enumerate(bodies):

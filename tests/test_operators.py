@@ -98,3 +98,20 @@ def test_command_line_run_writes_result(spark, sf001, scratch):
     main(["run", "status_distribution", sf001, "--out", out])
     written = spark.read.parquet(out)
     assert _rows(written) == _rows(stations.status_distribution(spark, sf001))
+
+
+def test_halves_round_up(spark):
+    from strata.functions.numeric import half_up_2dp
+    from strata.functions.stations import availability_pct
+    docks = spark.createDataFrame([(23, 137), (41, 119), (0, 0)], "No_Bikes int, No_Empty_Docks int")
+    assert [r[0] for r in docks.select(availability_pct()).collect()] == [14.38, 25.63, 0.0]
+    sums = spark.createDataFrame([(10**17 + 1, 2), (-5, 2), (7, 0)], "total long, n long")
+    assert [r[0] for r in sums.select(half_up_2dp("total", "n")).collect()] == [(5 * 10**16 + 1) / 100, -0.03, None]
+
+
+def test_rejected_and_kept_readings_make_up_the_input(spark, sf001):
+    from strata.plans import stations
+    raw = stations.bronze(spark, sf001)
+    rejected = stations.invalid_reading_quarantine(spark, sf001)
+    assert rejected.inputFiles()
+    assert rejected.count() + stations.silver_rows(raw).count() == raw.count()

@@ -194,6 +194,20 @@ def test_identical_copy_dedup(spark, sf001, job):
                                            "weather_messages") + ".parquet")).distinct().count()
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_distinct_rows_in_any_file_order(spark, scratch, order):
+    # Made-up readings hours apart, each file repeating a row of another.
+    from strata.operators.dedup import first_delivery_writer
+    t0 = dt.datetime(2026, 6, 1, 12, 0)
+    rows = [(i, t0 + dt.timedelta(hours=5 * i)) for i in range(5)] + [(9, None)]
+    files = [[rows[0], rows[1], rows[5]], [rows[1], rows[2], rows[4], rows[4]], [rows[3], rows[0], rows[5]]]
+    path = os.path.join(scratch, "distinct-" + "".join(map(str, order)))
+    write = first_delivery_writer(spark, path, "value", "ingestion_time", dt.timedelta(0))
+    for batch_id, at in enumerate([*order, order[-1]]):  # the last one is fed again, as after a restart
+        write(spark.createDataFrame(files[at], "value long, ingestion_time timestamp"), batch_id)
+    assert sorted(r.value for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4, 9]
+
+
 def test_spell_stream_late_readings_split_and_join(spark, scratch):
     # Made-up readings of two stations over three days; later batches bring
     # late readings that split one spell and join two others.
