@@ -1,12 +1,12 @@
 """Near-duplicate documents by dart MinHash.
 
-A document is a weighted set of shingles (runs of five words).  Random darts
-fall on every shingle's weight; each has a rank and one of ``COORDINATES``
+A document is a set of shingles (runs of five words), and how often it repeats
+one doesn't matter.  Random darts fall on every shingle; each has a rank and one of ``COORDINATES``
 numbers, and the same shingle gets the same darts in every document.  Of the
 darts on a document, the earliest of each number makes its signature.  Only
 darts up to a rank that is low for large documents need to be thrown, so a
 signature costs little more than reading the text.  Two documents agree in a
-number with a probability equal to their weighted similarity.
+number with a probability equal to the share of shingles they have in common.
 
 Documents that agree in a whole band of the signature meet in a bucket.  Pairs
 from buckets are then compared by their whole sets of shingles, and pairs that
@@ -42,10 +42,10 @@ _ODD = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of each text: their hashes, the number of their
-    text and how often they stand in it.  A text of fewer than five words is
-    one shingle; a text without words has none."""
+def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text: their hashes and the number of their
+    text.  A text of fewer than five words is one shingle; a text without words
+    has none."""
     words, begins, _ = word_hashes(column)
     length = np.diff(begins)
     owner = np.repeat(np.arange(len(length)), length)
@@ -57,8 +57,8 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for k in range(SHINGLE):
         hashes = hashes * _ODD + np.where(left[at] > k, padded[at + k], np.uint64(0))
     hashes, owner = mix(hashes), owner[at]
-    _, first, count = np.unique(hashes + mix(owner.astype(np.uint64)), return_index=True, return_counts=True)
-    return hashes[first], owner[first], count
+    _, first = np.unique(hashes + mix(owner.astype(np.uint64)), return_index=True)
+    return hashes[first], owner[first]
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
@@ -92,13 +92,13 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, weight: np.ndarray, texts:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", BATCH):
-        hashes, owner, count = shingles(batch.column(1))
+        hashes, owner = shingles(batch.column(1))
         present, owner = np.unique(owner, return_inverse=True)
         if not len(present):
             continue
         same = np.zeros(len(present), np.uint64)
-        np.add.at(same, owner, mix(hashes + count.astype(np.uint64)))
-        found = signatures(hashes, owner, 1 + np.log2(count), len(present))
+        np.add.at(same, owner, mix(hashes + np.uint64(1)))
+        found = signatures(hashes, owner, np.ones(len(hashes)), len(present))
         bands = np.repeat(np.arange(COORDINATES // ROWS, dtype=np.uint64)[None], len(present), 0)
         for k in range(ROWS):
             bands = mix(bands * _ODD + found[:, k::ROWS])
@@ -112,7 +112,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", BATCH):
-        hashes, owner, _ = shingles(batch.column(1))
+        hashes, owner = shingles(batch.column(1))
         order = np.argsort(owner, kind="stable")
         begins = np.searchsorted(owner[order], np.arange(len(batch) + 1)).astype(np.int32)
         short = (hashes[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)

@@ -87,3 +87,11 @@ def test_texts_unlike_their_hub_are_still_linked(corpus):
             words[at] = f"new{i}"
         rows.append((i, " ".join(words), "en", "a"))
     assert dict(near_copies(corpus(rows)).collect()) == groups({r[0]: r[1] for r in rows})
+
+
+def test_texts_pasted_twice_are_near_copies(corpus):
+    """Made-up texts, each also pasted twice and three times in a row."""
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 5000, 300)) for _ in range(40)]
+    rows = [(3 * i + k, " ".join([text] * (k + 1)), "en", "a") for i, text in enumerate(texts) for k in range(3)]
+    assert dict(near_copies(corpus(rows)).collect()) == {i: i - i % 3 for i in range(120)}
