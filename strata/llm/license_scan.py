@@ -1,6 +1,9 @@
 """License scan: exact phrases, and an exact set-similarity join of text lines
 with license notices.
 
+Most license files wrap their notices, so the words around each line break, as
+many on either side as the longest notice has, count as a line too.
+
 A line carries a notice when it holds at least ``threshold`` of the notice's
 distinct words.  The join finds every such pair without comparing all lines
 with all notices: words are ordered by how few lines they occur in, and a pair
@@ -13,6 +16,8 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +65,32 @@ def _places(words: Column, phrase: str) -> Column:
     return F.filter(F.transform(words, here), lambda i: i.isNotNull())
 
 
+def _may_hold(lowered: Column, notices: list[tuple[str, str]], threshold: float) -> Column:
+    """Whether a text can carry any notice: it then holds one of the notice's
+    longest words, as fewer than these may be missing."""
+    telling = set()
+    for _, text in notices:
+        words = sorted(set(text.split()), key=lambda w: (-len(w), w))
+        telling |= set(words[:len(words) - math.ceil(threshold * len(words)) + 1])
+    return reduce(or_, [lowered.contains(w) for w in sorted(telling)])
+
+
+def _around_breaks(text: Column, span: int) -> Column:
+    """The words around each line break of ``text``: those of any run of ``span``
+    words that the break divides."""
+    def cut(tokens: Column) -> Column:
+        words = F.filter(tokens, lambda token: ~token.startswith("\n"))
+        breaks = F.filter(F.transform(tokens, lambda token, i: F.when(token.startswith("\n"), i)), lambda i: i.isNotNull())
+        # As many words stand before a break as tokens that aren't breaks.
+        before = F.filter(F.transform(breaks, lambda i, k: i - k), lambda n: n > 0)
+        return F.transform(F.array(F.struct(words.alias("words"), before.alias("before"))), lambda found: F.transform(
+            found["before"], lambda n: F.slice(
+                found["words"], F.greatest(n - span + 2, F.lit(1)), F.least(n, F.lit(span - 1)) + span - 1)))[0]
+
+    tokens = F.regexp_extract_all(text, F.lit(f"\n[{GAP}]*+|{WORD}"), F.lit(0))
+    return F.when(text.contains("\n"), F.transform(F.array(tokens), cut)[0]).otherwise(F.array().cast("array<array<string>>"))
+
+
 def notice_lines(lines: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
     """``row, label, share`` of every line and notice that meet the threshold.
 
@@ -93,7 +124,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``n_base`` counts the places of :data:`PHRASES`, ``first_word`` and
     ``last_word`` are the word numbers of the first and last one (null without
-    any).  ``labels`` adds those of notices found in single lines.  ``score``
+    any).  ``labels`` adds those of notices found in a line or
+    wrapped over several.  ``score``
     is the largest share of a notice found, and 1 where a phrase stands.  Null
     and empty texts have no words, labels or score; other columns are ignored.
     """
@@ -102,14 +134,17 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     fewest = min(math.ceil(threshold * len(set(text.split()))) for _, text in notices)
     text = F.col("text")
     hint = "(?i)" + "|".join(f"[{GAP}]+".join(map(re.escape, phrase.split())) for phrase in PHRASES)
-    lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(
-        F.regexp_extract_all(F.lower(line), F.lit(WORD), F.lit(0)), vocabulary))
+    lines = F.transform(F.split("lowered", "\n"), lambda line: F.array_intersect(
+        F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), vocabulary))
+    span = max(len(text.split()) for _, text in notices)
+    wrapped = F.transform(_around_breaks(F.col("lowered"), span), lambda words: F.array_intersect(words, vocabulary))
     scanned = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                          text_of(text_col).alias("text")).select(
+                          text_of(text_col).alias("text")).withColumn("lowered", F.lower("text")).select(
         "row", "id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
         F.when(text.rlike(hint), F.regexp_extract_all(F.translate(text, CAPITALS, SMALL), F.lit(WORD), F.lit(0)))
         .alias("words"),
-        F.filter(lines, lambda words: F.size(words) >= fewest).alias("lines"))
+        F.when(_may_hold(F.col("lowered"), notices, threshold),
+               F.filter(F.concat(lines, wrapped), lambda words: F.size(words) >= fewest)).alias("lines"))
     found = saved(scanned.select("row", "id", "n_words", "lines", *[
         _places(F.col("words"), phrase).alias(f"places_{i}") for i, phrase in enumerate(PHRASES)]), "license-lines")
 

@@ -19,8 +19,11 @@ def expected(doc_id, text, threshold=0.9):
         here = [i for i in range(len(words)) if words[i:i + len(parts)] == parts]
         places += here
         base |= {label} if here else set()
-    for line in (text or "").split("\n"):
-        held = set(WORD.findall(line.lower()))
+    lines = [WORD.findall(line.lower()) for line in (text or "").split("\n")]
+    flat, span = sum(lines, []), max(len(notice.split()) for _, notice in NOTICES)
+    breaks = {sum(map(len, lines[:i])) for i in range(1, len(lines))} - {0}
+    for held in lines + [flat[max(0, at - span + 1):at + span - 1] for at in breaks]:
+        held = set(held)
         for label, notice in NOTICES:
             notice = set(notice.split())
             if len(held & notice) >= math.ceil(threshold * len(notice)):
@@ -46,3 +49,17 @@ def test_scan_matches_brute_force(corpus, odd_rows):
 
 def test_empty_table(corpus):
     assert scan_licenses(corpus([])).count() == 0
+
+
+def test_wrapped_notices(corpus):
+    rows = [
+        (1, "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+            "documentation files (the \"Software\"), to deal", "en", "a"),
+        (2, "# Redistribution and use in source and binary forms, with or without\r\n# modification, are permitted provided", "en", "a"),
+        (3, " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General "
+            "Public License as published by", "en", "a"),
+        (4, "\n\n".join("Permission is hereby granted free of charge to any person obtaining a copy of this software".split()), "en", "a"),
+        (5, "Permission is hereby granted, free of charge,\n" + "other words\n" * 20 + "to any person obtaining a copy of this software", "en", "a"),
+    ]
+    got = {r.doc_id: r.labels for r in scan_licenses(corpus(rows)).collect()}
+    assert got == {1: "mit", 2: "bsd", 3: "gpl,gpl-notice", 4: "mit", 5: ""}
