@@ -14,14 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE = 1 << 18  # bytes hashed at a time; a longer word counts as several
+PIECE = 1 << 18  # bytes hashed at a time, or more if a word is longer
 
 
-def _tables() -> tuple[np.ndarray, np.ndarray]:
+def _tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     base = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse
     inverse = np.uint64(pow(int(base), -1, 1 << 64))
-    powers = np.full(PIECE + 1, base, np.uint64)
-    inverses = np.full(PIECE + 1, inverse, np.uint64)
+    powers = np.full(size, base, np.uint64)
+    inverses = np.full(size, inverse, np.uint64)
     powers[0] = inverses[0] = 1
     return np.cumprod(powers), np.cumprod(inverses)
 
@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-POWERS, INVERSES = _tables()
+POWERS, INVERSES = _tables(PIECE + 1)
 
 
 def _kind(between: str) -> bytes:
@@ -70,18 +70,36 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def _piece_end(data: np.ndarray, offsets: np.ndarray, at: int, kind: bytes) -> int:
+    """Where a piece from ``at`` on ends: at the last end of a text or of a gap
+    within :data:`PIECE` bytes, or else at the end of its only word."""
+    gaps = np.frombuffer(kind, np.uint8) == 0
+    end = at + PIECE
+    if end >= len(data):
+        return len(data)
+    following = np.searchsorted(offsets, end, "right")
+    found = np.flatnonzero(gaps[data[at:end]])
+    last = max(int(offsets[following - 1]), at + int(found[-1]) + 1 if len(found) else at)
+    if last > at:
+        return last
+    stop = int(offsets[following])
+    while end < stop:
+        found = np.flatnonzero(gaps[data[end:min(end + PIECE, stop)]])
+        if len(found):
+            return end + int(found[0])
+        end += PIECE
+    return stop
+
+
 def word_hashes(column: pa.Array, kind: bytes = ALPHANUMERIC) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of all words, capital A to Z read as small; where each text's
     words begin (one more entry than texts); and each word's last two bytes."""
     data, offsets = text_bytes(column)
     hashes, begins, tails, at = [], [], [], 0
     while at < len(data):
-        piece = np.frombuffer(data[at:at + PIECE].tobytes().translate(kind), np.uint8)
+        piece = np.frombuffer(data[at:_piece_end(data, offsets, at, kind)].tobytes().translate(kind), np.uint8)
         inside = piece != 0
-        if at + len(piece) < len(data) and inside[-1]:
-            gaps = np.flatnonzero(~inside)
-            if len(gaps):
-                piece, inside = piece[:gaps[-1] + 1], inside[:gaps[-1] + 1]
+        powers, inverses = (POWERS, INVERSES) if len(piece) <= PIECE else _tables(len(piece) + 1)
         first = np.zeros(len(piece) + 1, bool)
         first[offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, at + len(piece))] - at] = True
         start = inside.copy()
@@ -90,8 +108,8 @@ def word_hashes(column: pa.Array, kind: bytes = ALPHANUMERIC) -> tuple[np.ndarra
         last[:-1] &= ~inside[1:] | first[1:-1]
         start, end = np.flatnonzero(start), np.flatnonzero(last)
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(piece * POWERS[:len(piece)], out=total[1:])
-        hashes.append(mix((total[end + 1] - total[start]) * INVERSES[start]))
+        np.cumsum(piece * powers[:len(piece)], out=total[1:])
+        hashes.append(mix((total[end + 1] - total[start]) * inverses[start]))
         begins.append(start + at)
         tails.append(piece[np.maximum(end - 1, start)].astype(np.uint16) << 8 | piece[end])
         at += len(piece)
