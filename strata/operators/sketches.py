@@ -2,19 +2,14 @@
 
 Quantiles and distinct counts use Spark's own sketches (``percentile_approx``,
 a Greenwald-Khanna summary, and ``approx_count_distinct``, HyperLogLog++),
-which merge partial results map-side.  Heavy hitters use mergeable
-Misra-Gries summaries: each task keeps at most ``k`` counters, and summaries
-are merged by adding counts, so the shuffle carries at most ``k`` rows per
-task whatever the key space.
+which merge partial results map-side.  Heavy hitters are counted exactly, as
+counts are combined before the shuffle.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_quantiles(column: str, quantiles=(0.5, 0.9), accuracy: int = 10000) -> Column:
@@ -23,54 +18,9 @@ def approx_quantiles(column: str, quantiles=(0.5, 0.9), accuracy: int = 10000) -
     return F.percentile_approx(F.col(column), list(quantiles), accuracy)
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per-task Misra-Gries summary over Arrow batches of ``key``.
-
-    Batches are counted exactly with pandas, merged into the running counters,
-    and whenever more than ``capacity`` counters exist the (capacity+1)-th
-    largest count is subtracted from all and non-positive ones dropped.  Each
-    estimate is then below the true count by at most n / (capacity + 1).
-    """
-    def summarise(batches):
-        import pandas as pd
-
-        counters: dict = {}
-        seen = 0
-        for batch in batches:
-            values = batch[key].dropna()
-            seen += len(values)
-            for k, c in values.value_counts().items():
-                counters[k] = counters.get(k, 0) + int(c)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: c - cut for k, c in counters.items() if c > cut}
-        out = pd.DataFrame({"key": list(counters.keys()), "est": list(counters.values()),
-                            "n": [0] * len(counters)})
-        total = pd.DataFrame({"key": [None], "est": [0], "n": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, report_share: float = 0.01,
-                  exclude_share: float = 0.005) -> DataFrame:
-    """Keys holding at least ``report_share`` of the non-null rows, with
-    estimated counts.
-
-    Counters are sized so that the estimate error stays at or below a half of
-    the gap between the two shares; keys are reported once their estimate
-    reaches the midpoint, so every key at ``report_share`` or above is
-    reported and no key below ``exclude_share`` is.
-    """
-    gap = report_share - exclude_share
-    capacity = math.ceil(2 / gap)  # n / (capacity + 1) <= gap / 2 * n
-    schema = T.StructType([T.StructField("key", df.schema[key].dataType, True),
-                           T.StructField("est", T.LongType(), False),
-                           T.StructField("n", T.LongType(), False)])
-    summaries = df.select(key).mapInPandas(_misra_gries(key, capacity), schema)
-    merged = summaries.groupBy("key").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    # The candidate table is small (at most ``capacity`` keys per task), so a
-    # single window over it for the grand total is cheap.
-    threshold = (report_share - gap / 2) * F.col("__total")
-    return (merged.withColumn("__total", F.sum("n").over(Window.partitionBy()))
-            .filter(F.col("key").isNotNull() & (F.col("est") >= threshold))
-            .select(F.col("key").alias(key), F.col("est").cast("long").alias("est_rows")))
+def heavy_hitters(df: DataFrame, key: str, report_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``report_share`` of the non-null rows, with their
+    counts."""
+    total = df.agg(F.count(key)).scalar()
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("est_rows")) \
+        .where(F.col("est_rows") >= report_share * total)

@@ -231,9 +231,9 @@ def approx_distinct_stations_batch(silver: DataFrame, rsd: float = 0.01) -> Data
 
 
 def approx_heavy_hitter_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stations sending an outsized share of raw readings (at least 1% always
-    reported, under 0.5% never), with approximate counts."""
-    return heavy_hitters(bronze(spark, tables_dir), "BikepointID", 0.01, 0.005)
+    """Stations sending an outsized share of raw readings (at least 1%), with
+    their counts."""
+    return heavy_hitters(bronze(spark, tables_dir), "BikepointID", 0.01)
 
 
 def reading_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,3 +90,11 @@ def test_streaming_distinct_stations_within_bound(spark, sf01):
     for name, row in exact.items():
         assert got[name]["readings"] == row["readings"]
         assert abs(got[name]["approx_stations"] - row["stations"]) <= math.ceil(0.05 * row["stations"])
+
+
+def test_heavy_hitters_total_needs_no_window(spark):
+    from strata.operators.sketches import heavy_hitters
+    df = spark.createDataFrame([("a",)] * 150 + [(f"k{i}",) for i in range(50)] + [(None,)] * 9, "k string")
+    got = heavy_hitters(df, "k", 0.02)
+    assert [tuple(r) for r in got.collect()] == [("a", 150)]
+    assert "Window" not in got._jdf.queryExecution().toString()
