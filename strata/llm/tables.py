@@ -14,13 +14,18 @@ from ..session import new_run_folder
 BROADCAST_IDS = 2_000_000
 
 
-def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``documents`` table of a folder of tables.
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of a folder of tables.
 
     Python workers are told where this process has the package, for sessions
     that neither ship nor install it."""
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``documents`` table of a folder of tables."""
+    return table(spark, tables_dir, "documents")
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
