@@ -27,12 +27,13 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_source(spark, tables_dir, "weather_messages")
 
 
-def to_silver(bronze: DataFrame, processed_time=None) -> DataFrame:
-    """Readings whose temperature (0 to 50) and humidity (0 to 100) are in
-    range, inclusive; nulls are dropped.  The event time is renamed and the
-    source counter dropped."""
+def to_silver(bronze: DataFrame, processed_time=None, temperature: tuple[float, float] = rules.TEMPERATURE_RANGE,
+              humidity: tuple[float, float] = rules.HUMIDITY_RANGE) -> DataFrame:
+    """Readings whose temperature (0 to 50 by default) and humidity (0 to 100)
+    are in range, inclusive; nulls are dropped.  The event time is renamed and
+    the source counter dropped."""
     stamp = F.current_timestamp() if processed_time is None else F.lit(processed_time).cast("timestamp")
-    return (bronze.filter(rules.is_valid_weather())
+    return (bronze.filter(rules.is_valid_weather(temperature, humidity))
             .select(F.col("timestamp").alias("event_time"), "city", "temperature", "humidity",
                     "ingestion_time", stamp.alias("processed_time"))
             .select(*WEATHER_SILVER.names))

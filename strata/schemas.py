@@ -83,6 +83,7 @@ WEATHER_MESSAGE_BRONZE = _schema([
 TABLE_SCHEMAS = {
     "dock_readings": DOCK_BRONZE,
     "dock_feed_v2": DOCK_FEED_V2,
+    "dock_dual_feed": DOCK_FEED_V2,
     "weather_readings": WEATHER_BRONZE,
     "weather_messages": WEATHER_MESSAGES,
 }

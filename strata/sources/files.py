@@ -32,12 +32,22 @@ def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS.get(name))
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that a job writes; it has no rows until the first are written."""
+    fs, hadoop_path = _file_system(spark, path)
+    return read_table(spark, path, schema) if fs.exists(hadoop_path) else spark.createDataFrame([], schema)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path`` (local disk, HDFS or an object
+    store), and the path as it knows it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file, asked of the Hadoop file system that
-    serves it (local disk, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` is a single file."""
+    fs, hadoop_path = _file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 

@@ -18,7 +18,7 @@ from ..plans.station_analytics import approx_distinct_stations_batch
 from ..schemas import (DOCK_BRONZE, DOCK_GOLD, DOCK_SILVER, WEATHER_BRONZE, WEATHER_GOLD,
                        WEATHER_MESSAGES, WEATHER_SILVER)
 from ..session import new_run_folder
-from ..sources.files import stream_source, table_path
+from ..sources.files import read_written, stream_source, stream_table, table_path
 from ..sources.messages import parse_messages
 from . import stations as st
 from . import weather as wx
@@ -197,14 +197,38 @@ def weather_medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, job.layout.table("gold"), WEATHER_GOLD.names)
 
 
-def weather_gold_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weather_gold_closed_windows(spark: SparkSession, tables_dir: str, slices: int = 8) -> DataFrame:
     """Per-minute city averages emitted once their window closes under the
     2-minute watermark (append mode); later rows for a closed window are
-    ignored."""
-    stream = stream_source(spark, tables_dir, "weather_readings")
-    job = wx.closed_window_job(spark, weather_batch.silver_rows(stream),
-                               new_run_folder(spark, "weather-closed")).drain()
-    return _read(spark, job.layout.table("closed"), WEATHER_GOLD.names)
+    ignored.  The stored readings are replayed in ``slices`` of arrival time."""
+    root = new_run_folder(spark, "weather-closed")
+    readings = weather_batch.readings(spark, tables_dir)
+    readings.limit(0).write.parquet(f"{root}/arrivals")  # a stream can only start on a folder that exists
+    stream = stream_table(spark, f"{root}/arrivals", WEATHER_BRONZE)
+    job = wx.closed_window_job(spark, weather_batch.silver_rows(stream), root)
+    wx.replay(readings, "ingestion_time", slices, f"{root}/arrivals", job)
+    return read_written(spark, job.layout.table("closed"), WEATHER_GOLD)
+
+
+def reprocess_weather_layers(
+        spark: SparkSession, tables_dir: str, config: wx.WeatherConfig = wx.WeatherConfig(
+            temperature=(5, 45), humidity=(20, 95), window="5 minutes")) -> DataFrame:
+    """Weather silver and gold rebuilt from the whole bronze history under other
+    settings, into fresh tables with fresh checkpoints; returns gold.  Existing
+    tables are not touched."""
+    job = wx.weather_job(spark, _source(tables_dir, "weather_readings"), new_run_folder(spark, "weather-reprocess"),
+                         config, with_bronze=False).drain()
+    return _read(spark, job.layout.table("gold"), WEATHER_GOLD.names)
+
+
+def weather_source_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 16,
+                          max_bytes_per_trigger: str | None = None) -> DataFrame:
+    """Readings of a source without arrival times landed in bronze, each portion
+    stamped with the time it was taken in."""
+    stream = stream_source(spark, tables_dir, "weather_readings", max_files_per_trigger=max_files_per_trigger,
+                           max_bytes_per_trigger=max_bytes_per_trigger).drop("ingestion_time")
+    job = wx.landing_job(spark, stream, new_run_folder(spark, "weather-landing")).drain()
+    return read_written(spark, job.layout.table("bronze"), WEATHER_BRONZE)
 
 
 def weather_readings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("dock_readings", "dock_feed_v2", "weather_readings", "weather_messages")
+TABLES = ("dock_readings", "dock_feed_v2", "dock_dual_feed", "weather_readings", "weather_messages")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
