@@ -99,8 +99,10 @@ def nearest(queries: DataFrame, candidates: DataFrame, qid: str, cid: str, lat:
     if result is not None:
         out = out.join(result, "__qid", "left")
     else:
+        kinds = {"distance_m": "double", "nearest_id": candidates.schema[cid].dataType} | {
+            f"nearest_{k}": candidates.schema[k].dataType for k in carry}
         for f in best_fields:
-            out = out.withColumn(f, F.lit(None))
+            out = out.withColumn(f, F.lit(None).cast(kinds[f]))
     return out.withColumnRenamed("__qid", qid)
 
 

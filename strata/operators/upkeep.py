@@ -77,8 +77,8 @@ def file_stats(df: DataFrame, name: str) -> DataFrame:
                          F.col("_metadata.file_size").alias("s")).groupBy("f").agg(
         F.count(F.lit(1)).alias("rows"), F.max("s").alias("bytes"))
     return per_file.agg(F.count(F.lit(1)).alias("file_count"),
-                        F.sum("bytes").cast("long").alias("total_bytes"),
-                        F.sum("rows").cast("long").alias("row_count")).select(
+                        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("total_bytes"),
+                        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count")).select(
         F.lit(name).alias("table_name"), "file_count", "total_bytes", "row_count")
 
 

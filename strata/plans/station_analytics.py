@@ -50,7 +50,7 @@ def station_hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFra
 def neighbourhood_availability_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hour, neighbourhoods ranked from least to most available; equal
     means share a rank."""
-    readings = timed_readings(spark, tables_dir).filter(F.col("Neighbourhood").isNotNull())
+    readings = timed_readings(spark, tables_dir, ("Neighbourhood",)).filter(F.col("Neighbourhood").isNotNull())
     hourly = readings.groupBy(floor_to("reading_time", HOUR).alias("hour_start"), "Neighbourhood").agg(
         mean_2dp("Availability_Pct").alias("avg_availability_pct"),
         F.count(F.lit(1)).alias("readings"))
@@ -68,7 +68,7 @@ def neighbourhood_sliding_availability(spark: SparkSession, tables_dir: str,
     those summaries are copied into the overlapping windows.
     """
     slide, length = slide_minutes * 60, length_minutes * 60
-    readings = timed_readings(spark, tables_dir)
+    readings = timed_readings(spark, tables_dir, ("Neighbourhood",))
     slots = readings.groupBy(slot_start("reading_time", slide).alias("__slot"), "Neighbourhood",
                              "BikepointID").agg(
         F.count(F.lit(1)).alias("n"),
@@ -105,7 +105,8 @@ def anomalies(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
 def availability_anomalies(spark: SparkSession, tables_dir: str, sigmas: float = 3.0) -> DataFrame:
     """Silver readings (once per reading id) far from their station's usual
     availability."""
-    return anomalies(once_per_reading(silver_rows(bronze(spark, tables_dir))), sigmas)
+    return anomalies(once_per_reading(silver_rows(bronze(spark, tables_dir)).select(
+        "reading_id", "BikepointID", "No_Bikes", "No_Empty_Docks", "Availability_Pct", "reading_time", "ingestion_time")), sigmas)
 
 
 def network_availability_timeline(spark: SparkSession, tables_dir: str,
@@ -258,8 +259,8 @@ def _feed_duplicates(df: DataFrame, name: str) -> DataFrame:
     copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("m"))
     per_reading = copies.groupBy("reading_id").agg(F.sum("m").alias("rows"),
                                                    F.count(F.lit(1)).alias("versions"))
-    totals = per_reading.agg(F.sum("rows").cast("long").alias("total_rows"),
-                             F.sum("versions").cast("long").alias("distinct_rows"),
+    totals = per_reading.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"),
+                             F.coalesce(F.sum("versions"), F.lit(0)).alias("distinct_rows"),
                              F.count(F.lit(1)).alias("distinct_readings"))
     return totals.select(
         F.lit(name).alias("table_name"), "total_rows", "distinct_rows", "distinct_readings",
@@ -278,7 +279,8 @@ def ebike_share_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFr
     newer feed (valid readings with a known e-bike count, once per reading)."""
     v2 = read_source(spark, tables_dir, "dock_feed_v2")
     valid = v2.filter(rules.is_valid_reading() & F.col("No_EBikes").isNotNull())
-    once = once_per_reading(valid)
+    once = once_per_reading(valid.select("reading_id", "BikepointID", "Neighbourhood", "No_Bikes", "No_Empty_Docks",
+                                         "No_EBikes", "reading_time", "ingestion_time"))
     agg = once.groupBy("Neighbourhood").agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum("No_Bikes").alias("total_bikes"),
@@ -295,7 +297,7 @@ def neighbourhood_shortage_hours(spark: SparkSession, tables_dir: str) -> DataFr
     Each station's latest reading per hour is found with a map-side combined
     aggregate, so a chatty station costs one row per hour it reports in.
     """
-    readings = timed_readings(spark, tables_dir).withColumn("hour_start", floor_to("reading_time", HOUR))
+    readings = timed_readings(spark, tables_dir, ("Neighbourhood",)).withColumn("hour_start", floor_to("reading_time", HOUR))
     latest = latest_per_key(readings, ["BikepointID", "hour_start"], rules.reading_order(),
                             ["Neighbourhood", "Station_Status"])
     short = F.col("Station_Status").isin(rules.EMPTY, rules.LOW)

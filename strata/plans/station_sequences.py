@@ -30,10 +30,13 @@ def station_scan(readings: DataFrame, spec: Scan, target_rows: int = TARGET_SEGM
     return scan(tagged, KEY, ORDER, segment, spec).drop("__segsec")
 
 
-def timed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver readings once per reading id, with a reading time."""
+def timed_readings(spark: SparkSession, tables_dir: str, attributes: tuple[str, ...] = ()) -> DataFrame:
+    """Silver readings once per reading id, with a reading time: id, counts,
+    status and times, and of the station's ``attributes`` only those named."""
     silver = silver_rows(bronze(spark, tables_dir)).filter(F.col("reading_time").isNotNull())
-    return once_per_reading(silver)
+    return once_per_reading(silver.select(
+        "reading_id", "BikepointID", *attributes, "No_Bikes", "No_Empty_Docks", "Availability_Pct", "Station_Status",
+        "reading_time", "ingestion_time"))
 
 
 def _last_of_group(value: str) -> F.Column:
@@ -168,7 +171,7 @@ def station_turnover_topk(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def station_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods in which each station's street, neighbourhood and position
     stayed the same (moves and renames start new periods)."""
-    return attribute_history(timed_readings(spark, tables_dir))
+    return attribute_history(timed_readings(spark, tables_dir, tuple(ATTRIBUTES)))
 
 
 def station_report_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,4 +179,4 @@ def station_report_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     per reading id: any report shows the station is alive."""
     raw = bronze(spark, tables_dir).filter(
         F.col("BikepointID").isNotNull() & F.col("reading_time").isNotNull())
-    return report_sessions(once_per_reading(raw))
+    return report_sessions(once_per_reading(raw.select("reading_id", "BikepointID", "reading_time", "ingestion_time")))

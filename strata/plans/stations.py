@@ -16,7 +16,7 @@ from ..operators.latest import earliest_per_key, latest_per_key
 from ..operators.quality import quarantine
 from ..schemas import DOCK_BRONZE, DOCK_GOLD, DOCK_SILVER
 from ..sources.files import read_source
-from ..sources.sinks import written
+from ..sources.sinks import written, written_together
 
 BRONZE_COLUMNS = DOCK_BRONZE.names
 SILVER_COLUMNS = DOCK_SILVER.names
@@ -48,18 +48,24 @@ def silver_rows(bronze: DataFrame, low: float = rules.LOW_THRESHOLD) -> DataFram
     return to_silver(bronze, low).drop("processed_time")
 
 
+# Which of several versions of a reading comes first, after its arrival.
+VERSION_ORDER = ["BikepointID", "No_Bikes", "No_Empty_Docks", "reading_time", "Neighbourhood", "Street"]
+
+
 def once_per_reading(df: DataFrame) -> DataFrame:
     """One row per ``reading_id``: the earliest delivery of each reading.
 
     Redeliveries repeat the reading with a later ``ingestion_time``; keeping
     the first arrival matches what the streaming deduplication emits.  Rows
-    that share an id and an arrival time but differ elsewhere are ordered on
-    every remaining column (nulls first), so the choice is deterministic.
-    The choice is an aggregate combined map-side, so even a reading repeated
-    in a large share of all rows is reduced within each task before the
+    that share an id and an arrival time but differ elsewhere are ordered by
+    ``VERSION_ORDER``, then the other columns (nulls first), so the choice is
+    deterministic.  Every column given here is shuffled: leave out what isn't
+    needed.  The choice is an aggregate combined map-side, so even a reading
+    repeated in a large share of all rows is reduced within each task before the
     shuffle.
     """
-    others = [c for c in df.columns if c not in ("reading_id", "ingestion_time")]
+    others = [c for c in VERSION_ORDER if c in df.columns]
+    others += [c for c in df.columns if c not in ("reading_id", "ingestion_time", *others)]
     first = earliest_per_key(df, ["reading_id"], ["ingestion_time"], others + ["ingestion_time"])
     return first.select(*df.columns)
 
@@ -140,9 +146,11 @@ def lowest_availability_neighbourhood(spark: SparkSession, tables_dir: str, k: i
 
 def invalid_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw reading the silver rule rejects, with all the checks it
-    failed, written to a table of its own; with silver it accounts for every
+    failed, written to a table beside silver; together they account for every
     input row."""
-    return written(quarantine(bronze(spark, tables_dir), rules.invalid_reasons()), "reading-quarantine")
+    raw = bronze(spark, tables_dir)
+    return written_together({"silver": to_silver(raw), "quarantine": quarantine(raw, rules.invalid_reasons())},
+                            "reading-quarantine")["quarantine"]
 
 
 def layer_counts_of(bronze_df: DataFrame, silver_df: DataFrame, gold_df: DataFrame) -> DataFrame:
@@ -236,7 +244,8 @@ def station_status_at_time(spark: SparkSession, tables_dir: str,
 
 def top_empty_stations(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` stations that most often report no bikes (once per reading)."""
-    silver = once_per_reading(silver_rows(bronze(spark, tables_dir)))
+    silver = once_per_reading(silver_rows(bronze(spark, tables_dir)).select(
+        "reading_id", "BikepointID", "No_Bikes", "No_Empty_Docks", "Station_Status", "reading_time", "ingestion_time"))
     per_station = silver.groupBy("BikepointID").agg(
         F.count(F.when(F.col("Station_Status") == rules.EMPTY, 1)).alias("empty_readings"),
         F.count(F.lit(1)).alias("total_readings"))

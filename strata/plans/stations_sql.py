@@ -22,9 +22,8 @@ def ties(columns: str, descending: bool = False) -> str:
     return ", ".join(f"{c.strip()} {direction}" for c in columns.split(","))
 
 
-BRONZE_TIES = "BikepointID, Street, Neighbourhood, Latitude, Longitude, No_Bikes, No_Empty_Docks, reading_time"
-SILVER_TIES = ("BikepointID, Street, Neighbourhood, Latitude, Longitude, No_Bikes, No_Empty_Docks, "
-               "Total_Docks, Availability_Pct, Station_Status, reading_time")
+BRONZE_TIES = "BikepointID, No_Bikes, No_Empty_Docks, reading_time, Neighbourhood, Street, Latitude, Longitude"
+SILVER_TIES = BRONZE_TIES  # the other columns follow from these
 STATE_TIES = ("Street, Neighbourhood, Latitude, Longitude, No_Bikes, No_Empty_Docks, Total_Docks, "
               "Availability_Pct, Station_Status")
 

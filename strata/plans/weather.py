@@ -16,7 +16,7 @@ from ..schemas import WEATHER_GOLD, WEATHER_SILVER
 from ..session import new_run_folder
 from ..sources.files import read_source
 from ..sources.messages import message_reasons, parse_messages, to_json_messages
-from ..sources.sinks import written
+from ..sources.sinks import written_together
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,8 +65,10 @@ def assign_city_from_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_range_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bronze row the range rule rejects, with the failed checks,
-    written to a table of its own."""
-    return written(quarantine(readings(spark, tables_dir), rules.range_reasons()), "weather-quarantine")
+    written to a table beside silver."""
+    raw = readings(spark, tables_dir)
+    return written_together({"silver": to_silver(raw), "quarantine": quarantine(raw, rules.range_reasons())},
+                            "weather-quarantine")["quarantine"]
 
 
 def weather_city_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,11 +149,12 @@ def parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that cannot become usable readings, with every reason, written
-    to a table of their own."""
-    raw = messages(spark, tables_dir)
-    checked = message_reasons(raw)
-    return written(checked.filter(F.size("reasons") > 0).select(
-        "msg_id", "partition_id", "enqueued_time", "body", "reasons"), "message-quarantine")
+    to a table beside the parsed bronze."""
+    rejected = message_reasons(messages(spark, tables_dir)).filter(F.size("reasons") > 0)
+    return written_together({
+        "bronze": parsed_messages(spark, tables_dir),
+        "quarantine": rejected.select("msg_id", "partition_id", "enqueued_time", "body", "reasons"),
+    }, "message-quarantine")["quarantine"]
 
 
 def clean_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,9 +40,16 @@ class Trigger:
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as a Parquet table in a fresh run folder and read back."""
-    path = f"{new_run_folder(df.sparkSession, label)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written_together({"table": df}, label)["table"]
+
+
+def written_together(tables: dict[str, DataFrame], label: str) -> dict[str, DataFrame]:
+    """Several results written as Parquet tables beside each other in one fresh
+    run folder, and read back."""
+    root = new_run_folder(next(iter(tables.values())).sparkSession, label)
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{name}")
+    return {name: df.sparkSession.read.schema(df.schema).parquet(f"{root}/{name}") for name, df in tables.items()}
 
 
 def append(df: DataFrame, path: str, checkpoint: str, name: str | None = None,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import stations as rules
+from ..operators.dedup import read_first_deliveries
 from ..plans import stations as station_batch
 from ..plans import weather as weather_batch
 from ..plans.station_analytics import approx_distinct_stations_batch
@@ -23,7 +24,7 @@ from ..sources.messages import parse_messages
 from . import stations as st
 from . import weather as wx
 from .pipeline import StreamJob
-from .spells import spell_job
+from .spells import SPELLS, spell_job
 
 
 def _source(tables_dir: str, name: str) -> str:
@@ -121,7 +122,7 @@ def reading_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading id once, from its earliest delivery, with bounded state."""
     job = st.dedup_job(spark, _source(tables_dir, "dock_readings"),
                        new_run_folder(spark, "reading-dedup")).drain()
-    return _read(spark, job.layout.table("readings"), DOCK_BRONZE.names)
+    return read_first_deliveries(spark, job.layout.table("readings"), DOCK_BRONZE, "reading_id", "ingestion_time")
 
 
 def _silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,8 +157,7 @@ def empty_alert_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spell alerts maintained by a stream over the raw readings."""
     job = spell_job(spark, _source(tables_dir, "dock_readings"),
                     new_run_folder(spark, "empty-spells")).drain()
-    return _read(spark, job.layout.table("spells"),
-                 ["BikepointID", "spell_start", "last_empty_time", "spell_end", "empty_readings"])
+    return read_written(spark, job.layout.table("spells"), SPELLS).select(*SPELLS.names)
 
 
 # ------------------------------------------------------------------ weather ---
@@ -235,14 +235,14 @@ def weather_readings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each source reading (counter value) once, in whatever order files arrive."""
     stream = stream_source(spark, tables_dir, "weather_readings")
     job = wx.distinct_job(spark, stream, new_run_folder(spark, "weather-dedup"), "value", "ingestion_time").drain()
-    return _read(spark, job.layout.table("distinct"), WEATHER_BRONZE.names)
+    return read_first_deliveries(spark, job.layout.table("distinct"), WEATHER_BRONZE, "value", "ingestion_time")
 
 
 def weather_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each broker message once, in whatever order files arrive."""
     stream = stream_source(spark, tables_dir, "weather_messages")
     job = wx.distinct_job(spark, stream, new_run_folder(spark, "message-dedup"), "msg_id", "enqueued_time").drain()
-    return _read(spark, job.layout.table("distinct"), WEATHER_MESSAGES.names)
+    return read_first_deliveries(spark, job.layout.table("distinct"), WEATHER_MESSAGES, "msg_id", "enqueued_time")
 
 
 def weather_message_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

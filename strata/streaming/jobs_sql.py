@@ -3,7 +3,7 @@ states the batch result the drained stream must equal, however the input is
 split into micro-batches."""
 
 from ..plans.station_sequences_sql import EMPTY_SPELLS_SQL
-from ..plans.stations_sql import BRONZE_TIES, GOLD_SQL, SILVER_ROWS_SQL, mean2, ties
+from ..plans.stations_sql import GOLD_SQL, SILVER_ROWS_SQL, mean2, ties
 from ..plans.weather_sql import WEATHER_GOLD_SQL
 
 DOCK_BRONZE_SQL = "SELECT * FROM dock_readings"
@@ -28,9 +28,11 @@ SELECT 'low_availability' AS rule, reading_id, BikepointID, Neighbourhood, No_Bi
 FROM ({SILVER_ROWS_SQL}) WHERE Availability_Pct < 20
 """
 
+TABLE_ORDER = "BikepointID, Street, Neighbourhood, Latitude, Longitude, No_Bikes, No_Empty_Docks, reading_time"
+
 READING_DEDUP_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingestion_time, {ties(BRONZE_TIES)}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingestion_time, {ties(TABLE_ORDER)}) AS rn
   FROM dock_readings) WHERE rn = 1
 """
 

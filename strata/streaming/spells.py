@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import stations as rules
 from ..functions.time import SECONDS_PER_DAY
@@ -37,7 +38,9 @@ from .pipeline import Layout, Stage, StreamJob
 
 KEY = "BikepointID"
 ORDER = ["reading_time", "ingestion_time", "reading_id"]
-SPELL_COLUMNS = ["BikepointID", "spell_start", "last_empty_time", "spell_end", "empty_readings"]
+SPELLS = T.StructType([
+    T.StructField("BikepointID", T.StringType()), *(T.StructField(name, T.TimestampType()) for name in (
+        "spell_start", "last_empty_time", "spell_end")), T.StructField("empty_readings", T.LongType())])
 BUCKETS = 64
 
 
@@ -83,7 +86,7 @@ def assemble(pieces: DataFrame, segments: DataFrame) -> DataFrame:
         F.min("start").alias("spell_start"),
         F.max("last_empty").alias("last_empty_time"),
         F.max(F.struct(F.col("segment"), F.col("local_run"), end.alias("e")))["e"].alias("spell_end"),
-        F.sum("n").alias("empty_readings")).select(*SPELL_COLUMNS)
+        F.sum("n").alias("empty_readings")).select(*SPELLS.names)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.dedup import first_delivery_writer, read_first_deliveries
 from strata.plans import station_sequences, stations, weather
 from strata.schemas import DOCK_BRONZE, WEATHER_BRONZE
 from strata.sources.files import stream_table
@@ -197,7 +198,6 @@ def test_identical_copy_dedup(spark, sf001, job):
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
 def test_distinct_rows_in_any_file_order(spark, scratch, order):
     # Made-up readings hours apart, each file repeating a row of another.
-    from strata.operators.dedup import first_delivery_writer
     t0 = dt.datetime(2026, 6, 1, 12, 0)
     rows = [(i, t0 + dt.timedelta(hours=5 * i)) for i in range(5)] + [(9, None)]
     files = [[rows[0], rows[1], rows[5]], [rows[1], rows[2], rows[4], rows[4]], [rows[3], rows[0], rows[5]]]
@@ -315,7 +315,6 @@ def test_station_job_with_alert_stages(spark, sf001, scratch):
 def test_replayed_batches_change_nothing(spark, sf001, scratch):
     """Spark re-runs a micro-batch after a failure; the writers must give the
     same tables whether a batch ran once or twice."""
-    from strata.operators.dedup import first_delivery_writer
     from strata.streaming.pipeline import Layout
     from strata.streaming.spells import spell_batch_writer
     raw = stations.bronze(spark, sf001)
@@ -346,3 +345,95 @@ def test_spell_stream_with_hourly_segments(spark, sf001, scratch):
     got = job.table("spells").select("BikepointID", "spell_start", "last_empty_time", "spell_end",
                                      "empty_readings")
     assert _rows(got) == _rows(station_sequences.empty_alert_spells(spark, sf001))
+
+
+def test_earlier_copy_in_a_later_batch_replaces_the_stored_one(spark, scratch):
+    # Made-up deliveries of two readings; each batch brings some of them.
+    at = dt.datetime(2026, 6, 1, 0, 0)
+
+    def delivery(reading_id, minute):
+        return (reading_id, f"BikePoints_{reading_id}", None, None, 51.5, None, 1, 1, at, at + dt.timedelta(minutes=minute))
+
+    write = first_delivery_writer(spark, f"{scratch}/readings", "reading_id", "ingestion_time", dt.timedelta(minutes=30))
+    batches = [[delivery(1, 20), delivery(2, 3)], [delivery(1, 5), delivery(2, 9)], [delivery(1, 12)], [delivery(1, 2)]]
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # Spark may repeat a batch
+            write(spark.createDataFrame(rows, DOCK_BRONZE), number)
+    got = read_first_deliveries(spark, f"{scratch}/readings", DOCK_BRONZE, "reading_id", "ingestion_time").collect()
+    assert sorted((r.reading_id, r.ingestion_time.minute) for r in got) == [(1, 2), (2, 3)]
+
+
+def test_landing_stamps_portions_in_order(spark, sf001, scratch):
+    folder, parts = _slices(sf001, "weather_readings", 5, scratch)
+    started = dt.datetime.now()
+    source = stream_table(spark, folder, WEATHER_BRONZE, max_files_per_trigger=1).drop("ingestion_time")
+    job = wx.landing_job(spark, source, os.path.join(scratch, "landing"))
+    for path, part in parts[:3]:
+        _land(path, part)
+    job.drain()
+    before = _rows(job.table("bronze"))
+    for path, part in parts[3:]:
+        _land(path, part)
+    job.drain()  # restarted on its checkpoint
+    table = job.table("bronze")
+    assert not before - _rows(table)  # what had landed keeps its stamp
+    assert _rows(table.drop("ingestion_time")) == _rows(weather.readings(spark, sf001).drop("ingestion_time"))
+    stamps = {}
+    for path, part in parts:
+        values = set(part.column("value").to_pylist())
+        times = {r.ingestion_time for r in table.filter(F.col("value").isin(list(values))).collect()}
+        stamps[path] = max(times)
+    assert min(stamps.values()) >= started and list(stamps.values()) == sorted(stamps.values())
+    assert table.select("ingestion_time").distinct().count() == 5
+
+
+def test_landing_never_goes_back(spark, sf001, scratch):
+    """A clock that is behind after a restart: the table already has a later time."""
+    later = dt.datetime(2099, 1, 1)
+    root, readings = os.path.join(scratch, "landing"), weather.readings(spark, sf001)
+    readings.limit(3).withColumn("ingestion_time", F.lit(later)).write.parquet(f"{root}/bronze")
+    folder = os.path.join(scratch, "source")
+    readings.drop("ingestion_time").write.parquet(folder)
+    source = stream_table(spark, folder, WEATHER_BRONZE).drop("ingestion_time")
+    wx.landing_job(spark, source, root).drain()
+    assert spark.read.parquet(f"{root}/bronze/part-*").agg(F.min("ingestion_time")).first()[0] == later
+
+
+def test_weather_reprocessed_under_other_settings(spark, sf001):
+    kept = weather.readings(spark, sf001).filter("temperature BETWEEN 5 AND 45 AND humidity BETWEEN 20 AND 95")
+    expected = weather.window_summary(kept.withColumnRenamed("timestamp", "event_time"), "5 minutes")
+    got = jobs.reprocess_weather_layers(spark, sf001)
+    assert _rows(got) == _rows(expected) and got.agg(F.sum("total_readings")).first()[0] == kept.count()
+    assert _rows(jobs.reprocess_weather_layers(spark, sf001, wx.WeatherConfig())) == \
+        _rows(weather.weather_gold_batch(spark, sf001))
+
+
+def test_stations_reprocessed_with_another_threshold(spark, sf001):
+    before = _rows(stations.bronze(spark, sf001))
+    got = jobs.reprocess_station_layers(spark, sf001, low=60)
+    expected = stations.silver_rows(stations.bronze(spark, sf001), low=60)
+    assert _rows(got.drop("processed_time")) == _rows(expected)
+    assert got.filter("Station_Status = 'LOW' AND Availability_Pct >= 20").count() > 0
+    assert _rows(stations.bronze(spark, sf001)) == before
+
+
+def test_closed_windows_ignore_late_readings(spark, sf001):
+    """The replay against the watermark rule in plain Python."""
+    slices = 8
+    rows = weather.silver_rows(weather.readings(spark, sf001)).collect()
+    every = [r.ingestion_time for r in weather.readings(spark, sf001).collect()]
+    step = (max(every) - min(every)) // slices + dt.timedelta(microseconds=1)
+    minute, watermark, windows = dt.timedelta(minutes=1), dt.datetime.min, {}
+    ignored = 0
+    for number in range(slices):
+        batch = [r for r in rows if (r.ingestion_time - min(every)) // step == number]
+        for r in batch:
+            start = r.event_time.replace(second=0, microsecond=0)
+            if start + minute > watermark:
+                windows.setdefault((start, r.city), []).append(r)
+            else:
+                ignored += 1
+        watermark = max([watermark, *(r.event_time - 2 * minute for r in batch)])
+    closed = {key: len(batch) for key, batch in windows.items() if key[0] + minute <= watermark}
+    got = {(r.window_start, r.city): r.total_readings for r in jobs.weather_gold_closed_windows(spark, sf001, slices).collect()}
+    assert got == closed and ignored > 0
