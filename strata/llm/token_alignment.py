@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import documents, saved, text_of
-from .words import small_batches
+from .words import small_batches, spread
 
 # How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH = 1 << 20  # bytes of text aligned at a time
+BATCH = 1 << 17  # bytes of text aligned at a time
 
 ALIGNED = "id long, n_a long, n_b long, n_groups long, groups string, links binary"
 LINKS = "id long, a_place long, b_place long, weight long"
@@ -53,12 +53,6 @@ def product(left: Matrix, right: Matrix) -> tuple[np.ndarray, np.ndarray, np.nda
     return row[new], column[new], np.diff(np.append(new, len(row)))
 
 
-def spread(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The stretches of ``values`` with these beginnings and lengths, joined."""
-    ends = np.cumsum(lengths)
-    return values[np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-
-
 def transposed(begins: np.ndarray) -> Matrix:
     """The transpose of a matrix whose rows cover the columns one after another."""
     return np.arange(begins[-1] + 1), np.repeat(np.arange(len(begins) - 1), np.diff(begins))

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 from .tables import documents, text_of
-from .words import small_batches
+from .words import VISIBLE, small_batches, spread, text_bytes, word_hashes
 
 BLOCK = 1 << 16           # ids in a block
 CHUNK = 1 << 20           # a chunk ends with the document that reaches so many ids
-KNOWN_WORDS = 500_000     # words whose ids a worker remembers
+KNOWN_WORDS = 1 << 21     # words whose ids a worker remembers
 CHUNKS = ("part int, chunk int, start long, n_ids long, doc_ids array<long>, lengths array<long>, "
           "blocks array<array<binary>>")
 
@@ -54,25 +54,80 @@ def _tokenizer(model: str):
     return Tokenizer.from_str(model)
 
 
+class WordIds:
+    """Ids of the words that a worker has met, by hash, in ascending order."""
+
+    def __init__(self, model: str):
+        self.tokenizer = _tokenizer(model)
+        # a token that is cut out of texts before anything else
+        self.mark, self.between = min(((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
+                                       if not t.normalized and not (t.lstrip or t.rstrip or t.single_word)), default=(-1, ""))
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.begins, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, "<u4")
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words joined, and the number of each word's.
+
+        Words are encoded together, with the mark between them; words that hold
+        its name are encoded alone."""
+        plain = [not self.between or self.between in word for word in words]
+        joined = self.between.join(word for word, alone in zip(words, plain) if not alone)
+        flat = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids + [self.mark], np.int64)
+        ends = np.flatnonzero(flat == self.mark)
+        if not any(plain):
+            return flat[flat != self.mark].astype("<u4"), np.diff(ends, prepend=-1) - 1
+        parts = iter(np.split(flat, ends + 1)[:-1])
+        alone = iter(self.tokenizer.encode_batch_fast([w for w, own in zip(words, plain) if own], add_special_tokens=False))
+        ids = [np.array(next(alone).ids, np.int64) if own else next(parts)[:-1] for own in plain]
+        return np.concatenate(ids).astype("<u4"), np.array([len(own) for own in ids])
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, lengths = self.encode(words)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.ids = np.concatenate([self.ids, ids])
+
+
 @lru_cache(maxsize=1)
-def _known_words(model: str) -> dict[bytes, bytes]:
-    return {}
+def _word_ids(model: str) -> WordIds:
+    return WordIds(model)
+
+
+def _word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends, in the order of their hashes."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = np.frombuffer(VISIBLE, np.uint8)[data] != 0
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    changes = inside[1:] != inside[:-1]
+    return (np.flatnonzero(inside[1:] & (changes | edge)), np.flatnonzero(inside[:-1] & (changes | edge)))
 
 
-def encode_texts(model: str, texts: list[bytes]) -> list[bytes]:
-    """The ids of each text as little-endian 32-bit numbers.
+def encode_texts(model: str, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts of a column, joined, and where those of each begin
+    (one more entry than texts).
 
     The tokenizer never joins characters across blanks, so each distinct word
-    is encoded once and its ids remembered."""
-    known = _known_words(model)
-    words = [text.split() for text in texts]
-    new = list({word for split in words for word in split} - known.keys())
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = list({word for split in words for word in split})
-    encoded = _tokenizer(model).encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-    known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
-    return [b"".join(map(known.__getitem__, split)) for split in words]
+    is encoded once and its ids remembered, by a 64-bit hash."""
+    known = _word_ids(model)
+    hashes, first, _ = word_hashes(column, VISIBLE)
+    distinct, example, number = np.unique(hashes, return_index=True, return_inverse=True)
+    if len(known.hashes) + len(distinct) > KNOWN_WORDS:
+        known.forget()
+    new = ~np.isin(distinct, known.hashes, assume_unique=True)
+    if new.any():
+        data, offsets = text_bytes(column)
+        begins, ends = _word_places(data, offsets)
+        text = data.tobytes()
+        known.learn(distinct[new], [text[a:b].decode() for a, b in zip(begins[example[new]], ends[example[new]])])
+    place = np.searchsorted(known.hashes, distinct)[number]
+    lengths = known.lengths[place]
+    return spread(known.ids, known.begins[place], lengths), np.append(0, np.cumsum(lengths))[first]
 
 
 def _writer(model: str, end_id: int):
@@ -89,11 +144,12 @@ def _writer(model: str, end_id: int):
             return pa.RecordBatch.from_pylist([row], schema=_CHUNK_SCHEMA)
 
         for batch in small_batches(batches, "text", 1 << 21):
-            texts = encode_texts(model, batch.column(1).cast(pa.binary()).to_pylist())
-            for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
+            ids, first = encode_texts(model, batch.column(1))
+            ids = ids.tobytes()
+            for doc_id, a, b in zip(batch.column(0).to_pylist(), (4 * first).tolist(), (4 * first[1:]).tolist()):
                 doc_ids.append(doc_id)
-                encoded.append(ids + end)
-                held += len(ids) // 4 + 1
+                encoded.append(ids[a:b] + end)
+                held += (b - a) // 4 + 1
                 if held >= CHUNK:
                     yield flush()
                     chunk, start, doc_ids, encoded, held = chunk + 1, start + held, [], [], 0

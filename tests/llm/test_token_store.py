@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -26,15 +27,16 @@ def test_blocks_of_fixed_size():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text(st.sampled_from("aB'sé́İ \t\n\x85 .4<|>"), max_size=40))
+@given(st.lists(st.sampled_from([*"aB'sé́İ \t\n\x85 .4<|>", "<|startoftext|>", "<|endoftext|>"]), max_size=40).map("".join))
 def test_words_encode_like_whole_texts(text):
     with open(MODEL, encoding="utf-8") as file:
         model = file.read()
     whole = Tokenizer.from_str(model) if not hasattr(test_words_encode_like_whole_texts, "t") else \
         test_words_encode_like_whole_texts.t
     test_words_encode_like_whole_texts.t = whole
-    ids = np.frombuffer(encode_texts(model, [text.encode()])[0], "<u4").tolist()
-    assert ids == whole.encode(text, add_special_tokens=False).ids
+    ids, first = encode_texts(model, pa.array([text, None, text[::-1]]))
+    ids = [ids[a:b].tolist() for a, b in zip(first, first[1:])]
+    assert ids == [whole.encode(t, add_special_tokens=False).ids for t in (text, "", text[::-1])]
 
 
 def test_table_round_trip(spark, corpus, odd_rows, scratch):
