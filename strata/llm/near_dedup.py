@@ -37,7 +37,7 @@ ROWS = 5                  # numbers of the signature in a band
 COORDINATES = 20 * ROWS
 DARTS = COORDINATES * 7.6  # thrown on each document at first; one in 20 needs more
 HUBS = 64                 # texts that a rare shingle's others are compared with at first, and growth from then on
-BATCH = 1 << 21           # bytes of text that a task works on at a time
+BATCH = 1 << 20           # bytes of text that a task works on at a time
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -156,6 +156,15 @@ def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(several, "bucket")
 
 
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``id, component``) after ``links`` between some ids of
+    different groups: only the groups are connected, not all of their ids."""
+    between = links.join(groups.toDF("a", "src"), "a").join(groups.toDF("b", "dst"), "b").select("src", "dst").distinct()
+    linked = between.select("src").union(between.select("dst")).distinct().toDF("id")
+    whole = connected_components(linked, between).toDF("component", "whole")
+    return groups.join(whole, "component", "left").select("id", F.coalesce("whole", "component").alias("component"))
+
+
 def group_members(members: DataFrame, sets: DataFrame, similarity: float,
                   similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``id, component`` for all ids of ``members`` (``bucket, id, reach``), whose
@@ -183,8 +192,7 @@ def group_members(members: DataFrame, sets: DataFrame, similarity: float,
             .where(F.least("left", "hub_left") >= needed)
         found = similar(ordered(pairs.withColumnRenamed("hub_id", "hub")))
         if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = connected_components(ids, links.toDF("src", "dst"))
+            groups = saved(joined(groups, found), "groups")
         members, wanted = members.where("not is_hub").select("bucket", "id", "size", "left"), wanted * HUBS
 
 
