@@ -15,6 +15,7 @@ of the corpus, and their counts fit into every task.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Iterator
@@ -184,7 +185,7 @@ def groups_text(aligned: Alignment, begins_a: np.ndarray, begins_b: np.ndarray)
     return data, np.diff(ends[begins_a + begins_b])
 
 
-def _align(model_a: str, model_b: bytes):
+def _align(model_a: str, model_b: bytes, digest: bool):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = _encoders(model_a, model_b)
         for batch in small_batches(batches, "text", BATCH):
@@ -195,10 +196,13 @@ def _align(model_a: str, model_b: bytes):
             links = (last_a << 16 | last_b).astype("<u4")
             edges = np.searchsorted(begins_a, np.append(0, np.cumsum(aligned.n_a)))
             ends = np.append(0, np.cumsum(sizes))[edges]
-            text = data.tobytes()
+            data = data.tobytes()
+            texts = [data[a:max(a, b - 1)] for a, b in zip(ends, ends[1:])]
+            if digest:
+                texts = [text and hashlib.sha256(text).hexdigest().encode() for text in texts]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(aligned.n_a), pa.array(aligned.n_b), pa.array(np.diff(edges)),
-                pa.array([text[a:max(a, b - 1)].decode() for a, b in zip(ends, ends[1:])], pa.string()),
+                pa.array(texts, pa.binary()).cast(pa.string()),
                 pa.array([links[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
             ], ["id", "n_a", "n_b", "n_groups", "groups", "links"])
     return align
@@ -241,8 +245,8 @@ def token_links(docs: DataFrame, path_a: str, path_b: str, by: str = "overlap",
         .mapInArrow(links, LINKS).withColumnRenamed("id", id_col)
 
 
-def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", text_col: str = "text",
+                 digest: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``id, n_a, n_b, n_groups, groups, n_links,
     n_best, count_sum``.
 
@@ -250,7 +254,8 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
     a blank before each text, and ``path_b`` a SentencePiece model (.model) of as
     many that adds one itself.  Special tokens aren't added, and their names in a text
     are plain text.  ``groups`` has the ids between places where both end a
-    token, as ``a1,a2|b1;a3|b2,b3``.  Links are pairs of tokens that end
+    token, as ``a1,a2|b1;a3|b2,b3``, or with ``digest`` only the SHA-256 of
+    that, for it is longer than the text.  Links are pairs of tokens that end
     together; the count of a link is how often its two ids are linked in all of
     ``docs``.  ``n_best`` is the links whose count no other partner of their
     second id exceeds, ``count_sum`` the sum of counts over links.
@@ -261,7 +266,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
     result.  A text is never cut: the longest must fit into a task."""
     models = _models(path_a, path_b)
     aligned = saved(docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-                    .mapInArrow(_align(*models), ALIGNED), "aligned-tokens")
+                    .mapInArrow(_align(*models, digest), ALIGNED), "aligned-tokens")
     # as many rows as pairs of entries, see above
     counts = aligned.select("links").mapInArrow(_count_links, "pair long, n long") \
         .groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair")
@@ -287,6 +292,5 @@ def document_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | N
     default that of the environment variable ``TOKENIZER_DIR``."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     return align_tokens(documents(spark, tables_dir), os.path.join(folder, "byte_bpe_50k.json"),
-                        os.path.join(folder, "piece_bpe_32k.model")).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+                        os.path.join(folder, "piece_bpe_32k.model"), digest=True).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
