@@ -1,15 +1,14 @@
-"""License scan: exact phrases, and an exact set-similarity join of text lines
+"""License scan: exact phrases, and an exact set-similarity join of blocks of text
 with license notices.
 
-Most license files wrap their notices, so the words around each line break, as
-many on either side as the longest notice has, count as a line too.
-
-A line carries a notice when it holds at least ``threshold`` of the notice's
-distinct words.  The join finds every such pair without comparing all lines
-with all notices: words are ordered by how few lines they occur in, and a pair
-can only qualify if the line holds one of the notice's rarest words (prefix
-filter), has enough words in common with any notice (length filter), and enough
-words are left after the first common one (positional filter).
+A text carries a notice when a stretch of it, not much longer than the notice,
+holds at least ``threshold`` of the notice's distinct words.  Texts are cut into
+overlapping blocks, so that each such stretch lies in one.  The join finds every
+pair without comparing all blocks with all notices: words are ordered by how few
+blocks they occur in, and a pair can only qualify if the block holds one of the
+notice's rarest words (prefix filter), has enough words in common with any notice
+(length filter), and enough words are left after the first common one (positional
+filter).
 """
 
 from __future__ import annotations
@@ -75,48 +74,50 @@ def _may_hold(lowered: Column, notices: list[tuple[str, str]], threshold: float)
     return reduce(or_, [lowered.contains(w) for w in sorted(telling)])
 
 
-def _around_breaks(text: Column, span: int) -> Column:
-    """The words around each line break of ``text``: those of any run of ``span``
-    words that the break divides."""
-    def cut(tokens: Column) -> Column:
-        words = F.filter(tokens, lambda token: ~token.startswith("\n"))
-        breaks = F.filter(F.transform(tokens, lambda token, i: F.when(token.startswith("\n"), i)), lambda i: i.isNotNull())
-        # As many words stand before a break as tokens that aren't breaks.
-        before = F.filter(F.transform(breaks, lambda i, k: i - k), lambda n: n > 0)
-        return F.transform(F.array(F.struct(words.alias("words"), before.alias("before"))), lambda found: F.transform(
-            found["before"], lambda n: F.slice(
-                found["words"], F.greatest(n - span + 2, F.lit(1)), F.least(n, F.lit(span - 1)) + span - 1)))[0]
-
-    tokens = F.regexp_extract_all(text, F.lit(f"\n[{GAP}]*+|{WORD}"), F.lit(0))
-    return F.when(text.contains("\n"), F.transform(F.array(tokens), cut)[0]).otherwise(F.array().cast("array<array<string>>"))
-
+def blocks(texts: DataFrame, vocabulary: list[str], span: int) -> DataFrame:
+    """``row, entries`` for overlapping blocks of ``2 * span`` words of ``texts``
+    (``row, words``): places and words of those in ``vocabulary``.  Any ``span``
+    neighbouring words stand together in some block."""
+    places = texts.select("row", F.posexplode("words").alias("at", "word")).where(F.col("word").isin(vocabulary))
+    block = F.floor(F.col("at") / span)
+    return places.select("row", "at", "word", F.explode(F.array(block, block - 1)).alias("block")) \
+        .groupBy("row", "block").agg(F.collect_list(F.struct("at", "word")).alias("entries")).select("row", "entries")
 
-def notice_lines(lines: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """``row, label, share`` of every line and notice that meet the threshold.
 
-    ``lines`` holds ``row`` and ``words``, the line's distinct words that occur
-    in any notice."""
-    seen = dict(lines.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+def similar_blocks(found: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """``row, label, share`` of every block and notice that meet the threshold
+    in a stretch of at most half as many words again as the notice has."""
+    words = found.withColumn("block_words", F.array_distinct("entries.word"))
+    seen = dict(words.select(F.explode("block_words").alias("word")).groupBy("word").count().collect())
     order = sorted({w for _, text in notices for w in text.split()}, key=lambda w: (seen.get(w, 0), w))
     rank = {w: i for i, w in enumerate(order)}
     prefixes = []
-    for number, (label, text) in enumerate(notices):
-        words = sorted(set(text.split()), key=rank.get)
-        needed = math.ceil(threshold * len(words))
-        prefixes += [(word, number, label, words, at, needed) for at, word in enumerate(words[:len(words) - needed + 1])]
-    templates = lines.sparkSession.createDataFrame(
-        prefixes, "word string, notice int, label string, notice_words array<string>, notice_at int, needed int")
-    ordered = F.array_intersect(F.array(*[F.lit(w) for w in order]), "words")
-    left = F.least(F.size("line_words") - F.col("line_at"), F.size("notice_words") - F.col("notice_at"))
-    return lines.select("row", ordered.alias("line_words")) \
-        .select("row", "line_words", F.posexplode("line_words").alias("line_at", "word")) \
+    for label, text in notices:
+        own = sorted(set(text.split()), key=rank.get)
+        needed = math.ceil(threshold * len(own))
+        prefixes += [(word, label, own, at, needed, stretch(text)) for at, word in enumerate(own[:len(own) - needed + 1])]
+    templates = found.sparkSession.createDataFrame(
+        prefixes, "word string, label string, notice_words array<string>, notice_at int, needed int, reach int")
+    ordered = F.array_intersect(F.array(*[F.lit(w) for w in order]), "block_words")
+    left = F.least(F.size("block_words") - F.col("block_at"), F.size("notice_words") - F.col("notice_at"))
+    own = F.filter("entries", lambda entry: F.array_contains("notice_words", entry["word"]))
+    together = F.transform("own", lambda first: F.size(F.array_distinct(F.transform(
+        F.filter("own", lambda entry: entry["at"].between(first["at"], first["at"] + F.col("reach") - 1)),
+        lambda entry: entry["word"]))))
+    return words.select("row", "entries", ordered.alias("block_words")) \
+        .select("row", "entries", "block_words", F.posexplode("block_words").alias("block_at", "word")) \
         .join(F.broadcast(templates), "word") \
-        .where((F.size("line_words") >= F.col("needed")) & (left >= F.col("needed"))) \
-        .withColumn("common", F.size(F.array_intersect("line_words", "notice_words"))) \
-        .where("common >= needed") \
+        .where((F.size("block_words") >= F.col("needed")) & (left >= F.col("needed"))) \
+        .where(F.size(F.array_intersect("block_words", "notice_words")) >= F.col("needed")) \
+        .withColumn("own", own).withColumn("common", F.array_max(together)).where("common >= needed") \
         .select("row", "label", (F.col("common") / F.size("notice_words")).alias("share"))
 
 
+def stretch(notice: str) -> int:
+    """How many neighbouring words a notice may be spread over."""
+    return math.ceil(1.5 * len(notice.split()))
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   notices: list[tuple[str, str]] | None = None, threshold: float = 0.9) -> DataFrame:
     """One row per row of ``docs``: ``id, n_words, n_base, first_word,
@@ -124,31 +125,28 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``n_base`` counts the places of :data:`PHRASES`, ``first_word`` and
     ``last_word`` are the word numbers of the first and last one (null without
-    any).  ``labels`` adds those of notices found in a line or
-    wrapped over several.  ``score``
-    is the largest share of a notice found, and 1 where a phrase stands.  Null
+    any).  ``labels`` adds those of notices of which a stretch of the text holds
+    ``threshold`` of the distinct words, wrapped over lines or not.  ``score`` is
+    the largest share of a notice found, and 1 where a phrase stands.  Null
     and empty texts have no words, labels or score; other columns are ignored.
     """
     notices = NOTICES if notices is None else notices
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, text in notices for w in text.split()})])
-    fewest = min(math.ceil(threshold * len(set(text.split()))) for _, text in notices)
+    vocabulary = sorted({w for _, text in notices for w in text.split()})
     text = F.col("text")
     hint = "(?i)" + "|".join(f"[{GAP}]+".join(map(re.escape, phrase.split())) for phrase in PHRASES)
-    lines = F.transform(F.split("lowered", "\n"), lambda line: F.array_intersect(
-        F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), vocabulary))
-    span = max(len(text.split()) for _, text in notices)
-    wrapped = F.transform(_around_breaks(F.col("lowered"), span), lambda words: F.array_intersect(words, vocabulary))
     scanned = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                           text_of(text_col).alias("text")).withColumn("lowered", F.lower("text")).select(
         "row", "id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
         F.when(text.rlike(hint), F.regexp_extract_all(F.translate(text, CAPITALS, SMALL), F.lit(WORD), F.lit(0)))
         .alias("words"),
-        F.when(_may_hold(F.col("lowered"), notices, threshold),
-               F.filter(F.concat(lines, wrapped), lambda words: F.size(words) >= fewest)).alias("lines"))
-    found = saved(scanned.select("row", "id", "n_words", "lines", *[
-        _places(F.col("words"), phrase).alias(f"places_{i}") for i, phrase in enumerate(PHRASES)]), "license-lines")
-
-    similar = notice_lines(found.select("row", F.explode("lines").alias("words")), notices, threshold) \
+        F.when(_may_hold(F.col("lowered"), notices, threshold), F.regexp_extract_all("lowered", F.lit(WORD), F.lit(0)))
+        .alias("suspect"))
+    found = saved(scanned.select("row", "id", "n_words", "suspect", *[
+        _places(F.col("words"), phrase).alias(f"places_{i}") for i, phrase in enumerate(PHRASES)]), "license-words")
+
+    suspects = blocks(found.select("row", F.col("suspect").alias("words")), vocabulary,
+                      max(stretch(text) for _, text in notices))
+    similar = similar_blocks(saved(suspects, "license-blocks"), notices, threshold) \
         .groupBy("row").agg(F.collect_set("label").alias("similar"), F.max("share").alias("share"))
     nothing = F.array().cast("array<int>")
     places = F.concat(*[F.coalesce(f"places_{i}", nothing) for i in range(len(PHRASES))])

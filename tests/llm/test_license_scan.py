@@ -19,14 +19,12 @@ def expected(doc_id, text, threshold=0.9):
         here = [i for i in range(len(words)) if words[i:i + len(parts)] == parts]
         places += here
         base |= {label} if here else set()
-    lines = [WORD.findall(line.lower()) for line in (text or "").split("\n")]
-    flat, span = sum(lines, []), max(len(notice.split()) for _, notice in NOTICES)
-    breaks = {sum(map(len, lines[:i])) for i in range(1, len(lines))} - {0}
-    for held in lines + [flat[max(0, at - span + 1):at + span - 1] for at in breaks]:
-        held = set(held)
-        for label, notice in NOTICES:
-            notice = set(notice.split())
-            if len(held & notice) >= math.ceil(threshold * len(notice)):
+    flat = WORD.findall((text or "").lower())
+    for label, notice in NOTICES:
+        reach, notice = math.ceil(1.5 * len(notice.split())), set(notice.split())
+        for at, word in enumerate(flat):
+            held = set(flat[at:at + reach]) if word in notice else ()
+            if len(notice.intersection(held)) >= math.ceil(threshold * len(notice)):
                 labels.add(label)
                 share = max(share, len(held & notice) / len(notice))
     return (doc_id, len(words), len(places), min(places, default=None), max(places, default=None),
@@ -63,3 +61,18 @@ def test_wrapped_notices(corpus):
     ]
     got = {r.doc_id: r.labels for r in scan_licenses(corpus(rows)).collect()}
     assert got == {1: "mit", 2: "bsd", 3: "gpl,gpl-notice", 4: "mit", 5: ""}
+
+
+def test_scattered_words_are_no_notice(corpus):
+    """Made-up texts: the words of a notice, far apart in one long line."""
+    words = "released under the mit license".split()
+    far = " ".join(f"{word} {'filler ' * 1200}" for word in words)
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(corpus([
+        (1, far, "en", "a"), (2, far + " ".join(words), "en", "a")])).collect()}
+    assert got[1] == ("", 0.0) and "mit" in got[2][0]
+
+
+def test_long_texts_of_short_lines(corpus):
+    line = "permission is hereby granted\n"
+    text = line * 150_000 + "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    assert [r.labels for r in scan_licenses(corpus([(1, text, "en", "a")])).collect()] == ["mit"]
