@@ -146,7 +146,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     suspects = blocks(found.select("row", F.col("suspect").alias("words")), vocabulary,
                       max(stretch(text) for _, text in notices))
-    similar = similar_blocks(saved(suspects, "license-blocks"), notices, threshold) \
+    similar = similar_blocks(suspects, notices, threshold) \
         .groupBy("row").agg(F.collect_set("label").alias("similar"), F.max("share").alias("share"))
     nothing = F.array().cast("array<int>")
     places = F.concat(*[F.coalesce(f"places_{i}", nothing) for i in range(len(PHRASES))])
