@@ -62,11 +62,14 @@ def z_order_key(df: DataFrame, columns: list[str], bits: int = 10,
                                                *[f"__v{i}" for i in range(n)])
 
 
-def z_order(df: DataFrame, path: str, columns: list[str], files: int = 8, bits: int = 10) -> None:
+def z_order(df: DataFrame, path: str, columns: list[str], files: int = 8, bits: int = 10,
+            then: tuple[str, ...] = ()) -> None:
     """Rewrite ``df`` into ``files`` files, each covering a narrow box of the
-    clustering columns: range-partition on the interleaved key, sort within."""
+    clustering columns: range-partition on the interleaved key, sort within.
+    Rows at one place are split further by the columns ``then``, so that a busy
+    place can fill several files."""
     keyed = z_order_key(df, columns, bits)
-    (keyed.repartitionByRange(files, "__z").sortWithinPartitions("__z").drop("__z")
+    (keyed.repartitionByRange(files, "__z", *then).sortWithinPartitions("__z", *then).drop("__z")
      .write.mode("errorifexists").parquet(path))
 
 
@@ -136,12 +139,12 @@ def evolve_append(df: DataFrame, path: str) -> None:
 
 
 def upsert_latest(target: DataFrame, changes: DataFrame, key: str, time: str,
-                  change_only: list[str], keep_from_target: list[str]) -> DataFrame:
+                  keep_from_target: list[str]) -> DataFrame:
     """Merge one-row-per-key ``changes`` into a one-row-per-key ``target``:
     a change replaces the target row when its ``time`` is greater or equal
     (changes win ties).  A replacing change keeps ``keep_from_target``
-    columns of the target; ``change_only`` columns are null on kept target
-    rows.  Adds ``source`` ('changes' or 'target').  Replaying the same
+    columns of the target.  Kept rows keep all their values; columns that only
+    changes have are null on them.  Adds ``source`` ('changes' or 'target').  Replaying the same
     changes on the result gives the same table."""
     target = target.drop("source")
     t, c = target.alias("t"), changes.alias("c")
@@ -157,7 +160,7 @@ def upsert_latest(target: DataFrame, changes: DataFrame, key: str, time: str,
         in_t, in_c = col in target.columns, col in changes.columns
         if col in keep_from_target or not in_c:
             value = F.col(f"t.{col}") if in_t else F.lit(None)
-        elif col in change_only or not in_t:
+        elif not in_t:
             value = F.when(use_change, F.col(f"c.{col}"))
         else:
             value = F.when(use_change, F.col(f"c.{col}")).otherwise(F.col(f"t.{col}"))

@@ -31,7 +31,7 @@ def zorder_dock_readings(spark: SparkSession, tables_dir: str,
     """The station bronze table clustered on ``columns`` together, so that
     map-area filters skip most files."""
     path = f"{new_run_folder(spark, 'zorder')}/dock_readings"
-    ops.z_order(stations.bronze(spark, tables_dir), path, list(columns), files)
+    ops.z_order(stations.bronze(spark, tables_dir), path, list(columns), files, then=("reading_id",))
     return spark.read.schema(DOCK_BRONZE).parquet(path)
 
 
@@ -52,17 +52,17 @@ def schema_conformance_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.conformance(stored, DOCK_BRONZE)
 
 
-V2_ONLY = [f.name for f in DOCK_FEED_V2.fields if f.name not in DOCK_BRONZE.names]
+EVOLVED = T.StructType(DOCK_BRONZE.fields + [f for f in DOCK_FEED_V2.fields if f.name not in DOCK_BRONZE.names])
 
 
 def feed_schema_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old-format and new-format readings in one table whose schema gained the
-    new columns; old rows read back with nulls in them."""
+    new columns; old rows read back with nulls in them.  The wider schema is
+    known, so readers needn't look for it in every file."""
     path = f"{new_run_folder(spark, 'evolve')}/dock_readings"
     stations.bronze(spark, tables_dir).write.parquet(path)
     ops.evolve_append(read_source(spark, tables_dir, "dock_feed_v2"), path)
-    merged = spark.read.option("mergeSchema", "true").parquet(path)
-    return merged.select(*DOCK_BRONZE.names, *V2_ONLY)
+    return spark.read.schema(EVOLVED).parquet(path)
 
 
 STATE_COLUMNS = ["BikepointID", "reading_id", "Street", "Neighbourhood", "Latitude", "Longitude",
@@ -91,7 +91,7 @@ def station_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     target.write.parquet(f"{root}/v1")
     changes = latest_changes(read_source(spark, tables_dir, "dock_feed_v2")).drop("ingestion_time")
     merged = ops.upsert_latest(spark.read.parquet(f"{root}/v1"), changes, "BikepointID",
-                               "reading_time", change_only=["No_EBikes"], keep_from_target=["Street"])
+                               "reading_time", keep_from_target=["Street"])
     merged.select(*STATE_COLUMNS).write.parquet(f"{root}/v2")
     return spark.read.parquet(f"{root}/v2").select(*STATE_COLUMNS)
 
@@ -103,9 +103,10 @@ def write_silver_by_date(silver: DataFrame, path: str) -> None:
     """Write silver partitioned by the UTC date of the reading.  Only the dates
     present in ``silver`` are replaced, so rewriting one day leaves every
     other day untouched.  Rows are range-partitioned by date and time so that
-    each task writes one or two date folders."""
+    each task writes one or two date folders; readings without a time are
+    spread by their id."""
     dated = silver.withColumn("reading_date", utc_date("reading_time"))
-    (dated.repartitionByRange("reading_date", "reading_time").write.mode("overwrite")
+    (dated.repartitionByRange("reading_date", "reading_time", "reading_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("reading_date").parquet(path))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators import upkeep as ops
 from strata.plans import stations, upkeep
 from strata.schemas import DOCK_BRONZE
+from strata.sources.files import read_source
 
 
 def _rows(df):
@@ -75,7 +76,7 @@ def test_upsert_is_idempotent(spark, sf01):
     merged = upkeep.station_latest_upsert(spark, sf01)
     again = ops.upsert_latest(merged, upkeep.latest_changes(
         spark.read.parquet(os.path.join(sf01, "dock_feed_v2.parquet"))).drop("ingestion_time"),
-        "BikepointID", "reading_time", change_only=["No_EBikes"], keep_from_target=["Street"])
+        "BikepointID", "reading_time", keep_from_target=["Street"])
     assert _rows(again.select(*upkeep.STATE_COLUMNS)) == _rows(merged)
     assert merged.select("BikepointID").distinct().count() == merged.count()
 
@@ -114,3 +115,31 @@ def test_file_stats_on_a_multi_file_table(spark, sf001, scratch):
     assert got.file_count == len(files)
     assert got.total_bytes == sum(os.path.getsize(f) for f in files)
     assert got.row_count == stations.bronze(spark, sf001).count()
+
+
+def test_later_merges_keep_what_earlier_ones_brought(spark):
+    # Made-up station states: the second merge has nothing for station A.
+    columns = "BikepointID string, No_Bikes long, reading_time long"
+    target = spark.createDataFrame([("A", 1, 1), ("B", 2, 9)], columns)
+
+    def merge(target, rows):
+        changes = spark.createDataFrame(rows, columns + ", No_EBikes long")
+        return ops.upsert_latest(target, changes, "BikepointID", "reading_time", keep_from_target=[])
+
+    merged = merge(merge(target, [("A", 5, 2, 4), ("B", 7, 3, 6)]), [("C", 3, 1, 1), ("A", 8, 1, 0)])
+    got = {r.BikepointID: (r.No_Bikes, r.No_EBikes) for r in merged.collect()}
+    assert got == {"A": (5, 4), "B": (2, None), "C": (3, 1)}
+
+
+def test_evolved_table_has_all_rows_and_columns(spark, sf001):
+    got = upkeep.feed_schema_evolve(spark, sf001)
+    old, new = stations.bronze(spark, sf001), read_source(spark, sf001, "dock_feed_v2")
+    assert got.columns == DOCK_BRONZE.names + ["Terminal_Name", "No_EBikes"]
+    assert _rows(got) == _rows(old.unionByName(new, allowMissingColumns=True).select(*got.columns))
+
+
+def test_one_busy_place_fills_several_files(spark, scratch):
+    path = os.path.join(scratch, "busy")
+    rows = spark.range(4000).selectExpr("id AS reading_id", "51.5 AS Latitude", "0.1 AS Longitude")
+    ops.z_order(rows, path, ["Latitude", "Longitude"], files=4, then=("reading_id",))
+    assert len(_data_files(spark.read.parquet(path))) == 4
