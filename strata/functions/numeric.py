@@ -46,3 +46,12 @@ def ratio_2dp(numerator, denominator) -> Column:
     when the denominator is 0 (for non-negative integer sums)."""
     num, den = _col(numerator), _col(denominator)
     return F.when(den != 0, F.round(100 * num / den, 2))
+
+
+def mean_2dp_of_decimals(column) -> Column:
+    """Aggregate: exact mean of non-negative numbers below a million with up to 12
+    decimals, rounded half up to 2 places."""
+    units = (_col(column).cast("decimal(18,12)") * F.lit(10 ** 12)).cast("decimal(18,0)")
+    step = F.count(_col(column)).cast("decimal(15,0)") * F.lit(10 ** 10)  # a hundredth for each number
+    total = F.sum(units)
+    return F.when(F.count(_col(column)) > 0, F.call_function("div", total * 2 + step, step * 2) / 100)

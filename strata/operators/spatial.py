@@ -12,6 +12,7 @@ special cases at the poles or the date line).
 * ``proximity_edges`` links points at most a given distance apart: points
   sharing a fine cell are all within range, so they are linked as a star to
   the cell's smallest id instead of pairwise.
+* ``pairs_within`` lists all pairs within a distance.
 * ``connected_components`` labels each vertex with the smallest id of its
   component by min-label propagation with pointer jumping; each round is
   checkpointed to the shared checkpoint folder, which keeps the plan short
@@ -128,6 +129,20 @@ def proximity_edges(points: DataFrame, pid: str, lat: str, lon: str, within_metr
     return star.unionByName(across)
 
 
+def pairs_within(points: DataFrame, pid: str, lat: str, lon: str, within_metres: float) -> DataFrame:
+    """All pairs ``(src, dst)`` of different points at most ``within_metres``
+    apart (great circle), each in both directions."""
+    p = with_xyz(points.select(F.col(pid).alias("__id"), F.col(lat).alias("__lat"), F.col(lon).alias("__lon")),
+                 "__lat", "__lon")
+    side = chord_for_arc(within_metres) * (1 + 1e-9)  # rounding must not part neighbours at the very limit
+    probes = _probe(p, side, 1).select(F.col("__id").alias("src"), F.col("__lat").alias("__alat"),
+                                       F.col("__lon").alias("__alon"), "__cx", "__cy", "__cz")
+    return probes.join(p.select("*", *_cells(side)), ["__cx", "__cy", "__cz"]).filter(
+        (F.col("src") != F.col("__id"))
+        & (haversine_m(F.col("__alat"), F.col("__alon"), F.col("__lat"), F.col("__lon")) <= within_metres)
+    ).select("src", F.col("__id").alias("dst"))
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id") -> DataFrame:
     """``(vid, component)``: the smallest vertex id of each vertex's component.
 

@@ -34,11 +34,18 @@ def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A table that a job writes; it has no rows until the first are written."""
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     return read_table(spark, path, schema) if fs.exists(hadoop_path) else spark.createDataFrame([], schema)
 
 
-def _file_system(spark: SparkSession, path: str):
+def streamed_folder(spark: SparkSession, path: str) -> str:
+    """``path``, made if missing: a stream can only start on a folder that exists."""
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
+    return path
+
+
+def file_system(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path`` (local disk, HDFS or an object
     store), and the path as it knows it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,7 +54,7 @@ def _file_system(spark: SparkSession, path: str):
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 

@@ -21,6 +21,7 @@ from ..schemas import (DOCK_BRONZE, DOCK_GOLD, DOCK_SILVER, WEATHER_BRONZE, WEAT
 from ..session import new_run_folder
 from ..sources.files import read_written, stream_source, stream_table, table_path
 from ..sources.messages import parse_messages
+from ..sources.sinks import read_replaced
 from . import stations as st
 from . import weather as wx
 from .pipeline import StreamJob
@@ -32,7 +33,7 @@ def _source(tables_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    return read_replaced(spark, path).select(*columns)
 
 
 # ------------------------------------------------------------------ station ---
@@ -79,7 +80,7 @@ def layer_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema (names, order, types) equals the declared one."""
     job = run_station_job(spark, tables_dir, label="station-verify")
     declared = {"bronze": DOCK_BRONZE, "silver": DOCK_SILVER, "gold": DOCK_GOLD}
-    tables = {layer: spark.read.parquet(job.layout.table(layer)) for layer in declared}
+    tables = {layer: job.table(layer) for layer in declared}
     matches = F.lit(None).cast("boolean")
     for layer, schema in declared.items():
         stored = [(f.name, f.dataType) for f in tables[layer].schema.fields]
@@ -141,7 +142,7 @@ def neighbourhood_windowed_gold(spark: SparkSession, tables_dir: str) -> DataFra
     """Gold per neighbourhood and event-time hour, kept complete."""
     job = st.single_stage(spark, new_run_folder(spark, "windowed-gold"), "gold",
                           st.windowed_gold(_silver_stream(spark, tables_dir)), mode="complete").drain()
-    return spark.read.parquet(job.layout.table("gold"))
+    return job.table("gold")
 
 
 def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:

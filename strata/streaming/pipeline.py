@@ -14,7 +14,7 @@ from typing import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.sinks import Trigger
+from ..sources.sinks import Trigger, read_replaced
 
 
 @dataclass
@@ -87,4 +87,4 @@ class StreamJob:
                 query.stop()
 
     def table(self, name: str):
-        return self.spark.read.parquet(self.layout.table(name))
+        return read_replaced(self.spark, self.layout.table(name))

@@ -15,6 +15,7 @@ from strata.operators.dedup import first_delivery_writer, read_first_deliveries
 from strata.plans import station_sequences, stations, weather
 from strata.schemas import DOCK_BRONZE, WEATHER_BRONZE
 from strata.sources.files import stream_table
+from strata.sources.sinks import KEPT, RESULT, complete_results, read_replaced, replacing_writer
 from strata.streaming import jobs
 from strata.streaming import stations as st
 from strata.streaming import weather as wx
@@ -437,3 +438,20 @@ def test_closed_windows_ignore_late_readings(spark, sf001):
     closed = {key: len(batch) for key, batch in windows.items() if key[0] + minute <= watermark}
     got = {(r.window_start, r.city): r.total_readings for r in jobs.weather_gold_closed_windows(spark, sf001, slices).collect()}
     assert got == closed and ignored > 0
+
+
+def test_readers_see_whole_results_while_a_table_is_replaced(spark, scratch):
+    path = os.path.join(scratch, "table")
+    write = replacing_writer(spark, path)
+    write(spark.range(5), 0)
+    begun = read_replaced(spark, path)
+    os.makedirs(f"{path}/{RESULT}{1:012d}-unfinished")  # a writer that was stopped half-way
+    assert read_replaced(spark, path).count() == 5
+    for batch in range(1, KEPT):
+        write(spark.range(batch), batch)
+    assert begun.count() == 5 and read_replaced(spark, path).count() == KEPT - 1
+    write(spark.range(9), KEPT)
+    write(spark.range(9), KEPT)  # a repeated batch
+    assert read_replaced(spark, path).count() == 9 and len(complete_results(spark, path)) == KEPT
+    replacing_writer(spark, path)(spark.range(2), KEPT + 1)  # a later run leaves the results of earlier ones alone
+    assert read_replaced(spark, path).count() == 2 and len(complete_results(spark, path)) == KEPT + 1
