@@ -4,8 +4,9 @@ Words belong to classes, and a text's probability is the product, over its
 words, of the class given the class before and the word given its class.  The
 classes come from exchange clustering: starting from frequency bands, each unit
 moves to the class that raises the likelihood of the training text most, until
-none moves.  Units are the most frequent words and, for all others, the
-endings of words, so that every word has a class.
+none moves.  Units are the most frequent words and the endings of all others.
+Then each further word that is frequent enough to be judged leaves its ending for
+the class that makes the places where it occurs likeliest.
 
 Counts are those of the whole training text.  Only the most frequent words are
 sent to all tasks; the counts of the others are joined in Spark.
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .language_id import held_out
@@ -26,9 +27,9 @@ from .tables import documents, saved, text_of
 from .words import VISIBLE, small_batches, word_hashes
 
 ADDED = 0.1            # added to every count
-FREQUENT = 1 << 18     # words whose counts all tasks hold (4 MB)
-UNITS = 768            # most frequent words that are clustered by themselves
-ENDINGS = 256          # buckets of endings for all other words
+FREQUENT = 1 << 18     # words whose counts and classes all tasks hold (4 MB)
+UNITS = 768            # most frequent words, which are exchanged one by one
+ENDINGS = 256          # buckets of endings for words that have no class of their own
 CLASSES = 32
 END = np.uint64(0)     # stands for the end of a text
 
@@ -129,15 +130,102 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 20) -> np.ndarray:
     return label
 
 
-def most_frequent(words: DataFrame, most: int) -> DataFrame:
-    """All words above a count that at most ``most`` words reach."""
+def is_frequent(words: DataFrame, most: int) -> Column:
+    """True for all words above a count that at most ``most`` words reach."""
     step = F.floor(F.log2("n") * 16)  # counts in steps of 4 %
     least, room = None, most
     for at, n in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
         if n > room:
             break
         least, room = at, room - n
-    return words.where(step >= least if least is not None else F.lit(False)).select("word", "n")
+    return step >= least if least is not None else F.lit(False)
+
+
+@dataclass
+class Classes:
+    """The class of every word: its own, or that of its ending."""
+    words: np.ndarray         # the most frequent, sorted by hash
+    own: np.ndarray           # their classes
+    ending: np.ndarray        # class of each ending
+
+    def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        at, there = look_up(words, self.words) if len(self.words) else (0, np.zeros(len(words), bool))
+        own = self.own[at] if len(self.words) else 0
+        return np.where(words == END, 0, np.where(there, own, self.ending[endings]))
+
+
+def _before(label: np.ndarray) -> np.ndarray:
+    """The class before each token; a text follows the end of another."""
+    return np.concatenate([[0], label[:-1]])
+
+
+def _count_places(classes: Classes, settled: np.ndarray):
+    """How often each word that isn't settled stands between two classes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", 1 << 25):
+            words, _, endings = tokens(batch.column(0))
+            if not len(words):
+                continue
+            label = classes.of(words, endings)
+            at, there = look_up(words, classes.words)
+            open_ = np.flatnonzero(there & ~settled[at])
+            place = _before(label)[open_] * CLASSES + label[np.minimum(open_ + 1, len(label) - 1)]
+            found, n = np.unique(at[open_] * CLASSES ** 2 + place, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((found // CLASSES ** 2).astype(np.int32)), pa.array((found % CLASSES ** 2).astype(np.int32)),
+                 pa.array(n)], ["word", "place", "n"])
+    return count
+
+
+def likeliest(places: np.ndarray, n: np.ndarray, begins: np.ndarray, follow: np.ndarray, sizes: np.ndarray,
+              old: np.ndarray) -> np.ndarray:
+    """The class, not that of ends, that makes the places of each word likeliest.
+
+    Word ``i`` stands ``n`` times between the two classes of each of ``places`` from
+    ``begins[i]`` on, and now belongs to class ``old[i]``.  ``follow`` has log10
+    probabilities of a class after a class, ``sizes`` the tokens of each class."""
+    fit = n[:, None] * (follow[places // CLASSES] + follow.T[places % CLASSES])
+    fit, total = np.add.reduceat(fit, begins), np.add.reduceat(n, begins)
+    joined = sizes + total[:, None] * (np.arange(CLASSES) != old[:, None])
+    return 1 + np.argmax((fit - total[:, None] * np.log10(np.maximum(joined, 1)))[:, 1:], axis=1)
+
+
+def _choose(follow: np.ndarray, sizes: np.ndarray, old: np.ndarray):
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                word, lists = batch.column(0).to_numpy(), batch.column(1)
+                place, n = (lists.flatten().field(i).to_numpy() for i in range(2))
+                order = np.lexsort((place, np.repeat(np.arange(len(word)), lists.value_lengths().to_numpy())))
+                begins = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())[:-1]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(word), pa.array(likeliest(place[order], n[order], begins, follow, sizes, old[word]))],
+                    ["word", "class"])
+    return choose
+
+
+def _count_classes(classes: Classes):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(CLASSES ** 2, np.int64)
+        for batch in small_batches(batches, "text"):
+            words, _, endings = tokens(batch.column(0))
+            label = classes.of(words, endings)
+            if len(label):
+                pairs += np.bincount(_before(label) * CLASSES + label, minlength=CLASSES ** 2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES ** 2)), pa.array(pairs)], ["pair", "n"])
+    return count
+
+
+def _pairs(texts: DataFrame, count, size: int) -> np.ndarray:
+    """How often each of ``size`` things follows each."""
+    pairs = np.zeros((size, size))
+    found = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs.flat[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return pairs
+
+
+def _log_follow(between: np.ndarray) -> np.ndarray:
+    return np.log10((between + ADDED) / (between + ADDED).sum(1, keepdims=True))
 
 
 @dataclass
@@ -145,10 +233,8 @@ class Model:
     """What every task needs to score texts but for the counts of rare words."""
     tokens: int               # in the training text
     types: int
-    words: np.ndarray         # the most frequent, sorted by hash
-    counts: np.ndarray        # of these words
-    units: Units
-    label: np.ndarray         # class of each unit
+    counts: np.ndarray        # of the most frequent words, as in ``classes``
+    classes: Classes
     follow: np.ndarray        # log10 probability of a class after a class
     within: np.ndarray        # log10 of each class's smoothed number of tokens
 
@@ -159,51 +245,58 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     words = saved(texts.mapInArrow(_count_words, "word long, ending int, n long").groupBy("word")
                   .agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
     total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = most_frequent(words, FREQUENT).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    frequent, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    chosen = np.concatenate([[END], frequent[:UNITS][frequent[:UNITS] != END]]).astype(np.uint64)
+    frequent = is_frequent(words, FREQUENT)
+    top = words.where(frequent).toPandas()
+    top["word"] = top["word"].to_numpy(np.int64).view(np.uint64)
+    most = top.sort_values(["n", "word"], ascending=[False, True])["word"].to_numpy(np.uint64)[:UNITS]
+    chosen = np.concatenate([[END], most[most != END]]).astype(np.uint64)
     by_hash = np.argsort(chosen)
     units = Units(chosen[by_hash], by_hash)
     size = len(chosen) + ENDINGS
-
-    pairs = np.zeros((size, size))
-    found = texts.mapInArrow(_count_pairs(units, size), "pair long, n long") \
-        .groupBy("pair").agg(F.sum("n").alias("n")).toPandas()  # at most size * size rows
-    pairs.flat[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    pairs = _pairs(texts, _count_pairs(units, size), size)
     label = exchange(pairs, CLASSES)
-
     member = np.eye(CLASSES)[label]
-    between = member.T @ pairs @ member + ADDED
-    rare = words.join(F.broadcast(texts.sparkSession.createDataFrame(
-        [(int(w),) for w in chosen.view(np.int64)], "word long")), "word", "left_anti")
-    unit_types = np.ones(size)
-    unit_types[len(chosen):] = 0
-    for ending, n in rare.groupBy("ending").count().collect():
-        unit_types[len(chosen) + ending] = n
-    within = member.T @ pairs.sum(0) + ADDED * (member.T @ unit_types + 1)
-    order = np.argsort(frequent)
-    model = Model(total, types, frequent[order], counts[order], units, label,
-                  np.log10(between / between.sum(1, keepdims=True)), np.log10(within))
-    return model, words
+
+    top = top.sort_values("word")
+    held, counts, endings = top["word"].to_numpy(np.uint64), top["n"].to_numpy(np.int64), top["ending"].to_numpy(np.int64)
+    classes = Classes(held, label[units.of(held, endings)], label[len(chosen):])
+    settled = np.isin(held, chosen)
+    if not settled.all():
+        places = texts.mapInArrow(_count_places(classes, settled), "word int, place int, n long").repartition("word") \
+            .groupBy("word", "place").agg(F.sum("n").alias("n")) \
+            .groupBy("word").agg(F.collect_list(F.struct("place", "n")).alias("places"))  # at most CLASSES ** 2
+        moved = places.mapInArrow(_choose(_log_follow(member.T @ pairs @ member), member.T @ pairs.sum(0), classes.own),
+                                  "word int, class long").toPandas()
+        own = classes.own.copy()
+        own[moved["word"].to_numpy(np.int64)] = moved["class"].to_numpy(np.int64)
+        classes = Classes(held, own, classes.ending)
+
+    between = _pairs(texts, _count_classes(classes), CLASSES)
+    unlike = np.bincount(classes.own, minlength=CLASSES).astype(float)  # different words of each class
+    for ending, n in words.where(~frequent & (F.col("word") != 0)).groupBy("ending").count().collect():
+        unlike[classes.ending[ending]] += n
+    if END not in held:
+        unlike[0] += 1
+    return Model(total, types, counts, classes, _log_follow(between),
+                 np.log10(between.sum(0) + ADDED * (unlike + 1))), words
 
 
 def _scorer(model: Model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.log10(model.tokens + ADDED * (model.types + 1))
         logs = np.log10(np.append(model.counts, 0) + ADDED)
-        known = np.append(model.words, END)
         for batch in small_batches(batches, "text"):
             words, begins, endings = tokens(batch.column(2))
-            at, there = look_up(words, known[:-1]) if len(known) > 1 else (np.zeros(len(words), int), words != words)
-            label = model.label[model.units.of(words, endings)]
-            before = np.concatenate([[0], label[:-1]])
+            held = model.classes.words
+            at, there = look_up(words, held) if len(held) else (np.zeros(len(words), int), words != words)
+            label = model.classes.of(words, endings)
             seen = np.where(there, logs[at], 0.0)
             starts = begins[:-1]
             rare = np.flatnonzero(~there)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array(np.diff(begins)), pa.array(np.add.reduceat(there, starts, dtype=np.int64)),
                 pa.array(np.add.reduceat(seen - base, starts)),
-                pa.array(np.add.reduceat(seen + model.follow[before, label] - model.within[label], starts)),
+                pa.array(np.add.reduceat(seen + model.follow[_before(label), label] - model.within[label], starts)),
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, begins).astype(np.int32)), pa.array(words[rare].view(np.int64))),
             ], ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
     return score

@@ -5,6 +5,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,46 @@ def test_scores_match_brute_force(corpus, odd_rows, monkeypatch, frequent):
     assert all(r.score < 0 for r in got)
 
 
+@pytest.mark.parametrize("frequent,units", [(1 << 18, 4), (12, 4), (1 << 18, 768)])
+def test_model_scores_match_plain_computation(corpus, monkeypatch, frequent, units):
+    monkeypatch.setattr(class_lm, "FREQUENT", frequent)
+    monkeypatch.setattr(class_lm, "UNITS", units)
+    rows = [(i, f"the {'cat dog cow'.split()[i % 3]} {'sat ran'.split()[i % 2]} near barn{i % 11} " * (i % 4), "en", "a")
+            for i in range(60)]
+    docs = corpus(rows)
+    model, _ = class_lm.train(docs.select("text"))
+    texts = [split(r[1]) for r in rows]
+
+    def classes(text):
+        words, _, endings = class_lm.tokens(pa.array([" ".join(text[:-1])]))
+        return model.classes.of(words, endings).tolist()
+
+    pairs, words = Counter(), Counter(w for text in texts for w in text)
+    of_word = {w: c for text in texts for w, c in zip(text, classes(text))}
+    for text in texts:
+        pairs.update(zip([0, *map(of_word.get, text)], map(of_word.get, text)))
+    after, size, types = Counter(), Counter(), Counter(of_word.values())
+    for (one, other), n in pairs.items():
+        after[one] += n
+        size[other] += n
+
+    def score(text):
+        path = [0, *map(of_word.get, text)]
+        return sum(log10((pairs[a, b] + 0.1) / (after[a] + 0.1 * class_lm.CLASSES))
+                   + log10((words[w] + 0.1) / (size[b] + 0.1 * (types[b] + 1))) for a, b, w in zip(path, path[1:], text))
+
+    got = {r.doc_id: r.score for r in score_texts(docs, F.lit(True)).collect()}
+    assert [round(got[r[0]], 6) for r in rows] == [round(score(text), 6) for text in texts]
+
+
+def test_words_choose_the_class_of_words_in_like_places():
+    follow = np.full((class_lm.CLASSES,) * 2, -3.0)
+    follow[2, 5] = follow[5, 3] = follow[3, 7] = follow[7, 2] = -0.1
+    places = np.array([2, 3]) * class_lm.CLASSES + np.array([3, 2])
+    got = class_lm.likeliest(places, np.array([4, 6]), np.array([0, 1]), follow, np.full(class_lm.CLASSES, 100.0), np.array([1, 1]))
+    assert got.tolist() == [5, 7]
+
+
 def test_no_single_move_improves_the_classes():
     rng = np.random.default_rng(1)
     pairs = rng.integers(0, 9, (20, 20)) * 1.0 * rng.integers(0, 2, (20, 20))
