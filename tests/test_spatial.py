@@ -108,3 +108,12 @@ def test_forecast_beats_network_baseline_on_held_out_day(spark, sf01):
     assert score.model_brier < score.baseline_brier
     forecast = spatial.station_emptiness_forecast(spark, sf01)
     assert forecast.filter("p_empty < 0 OR p_empty > 1").count() == 0
+
+
+def test_crowds_beside_each_other_share_one_link(spark):
+    # Made-up points: two crowds 200 m apart.
+    rows = [(i, 10.0 + (i % 2) * 0.0018, 10.0) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, lat double, lon double")
+    edges = proximity_edges(df, "id", "lat", "lon", 250.0)
+    assert edges.count() == 2 * 29 + 1
+    assert {r.component for r in connected_components(df.select("id"), edges).collect()} == {0}
