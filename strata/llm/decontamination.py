@@ -3,8 +3,9 @@
 Documents and benchmark items are cut into overlapping passages.  A passage is
 a TF-IDF vector over the words of the benchmark (no other word can make it
 resemble an item), projected on the leading right singular vectors of all such
-vectors.  These come from a randomised SVD: random directions are multiplied by
-the passages and their transpose, in Spark, until they settle.  Passages that
+vectors.  These come from a randomised SVD: one pass over all documents counts how
+many passages hold each two words, and random directions are multiplied by these
+counts, in Spark, until they settle.  Passages that
 point the same way as one of an item's are candidates; a candidate is a leak if
 it holds most of the item's words in the same order, or half of them and the
 item's answer.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .class_lm import look_up
-from .tables import documents, text_of
+from .tables import documents, saved, text_of
 from .words import mix, small_batches, word_hashes
 
 STEP = 8                 # a passage starts every so many words, fewer for short items
@@ -30,7 +31,7 @@ AROUND = 8               # steps on either side in which repeated passages must
 DIRECTIONS = 128
 NEAR = 2                 # words on either side that tell one place of a word from another
 REGISTERS = 64           # of the sketch that counts a word's distinct places, within about 13 %
-SAMPLE = 2_000           # documents that the directions are fitted on, beside the benchmark
+COUNTED = 1 << 23        # words after which counts of pairs are passed on, before one can exceed 32 bits
 ITEMS = 500              # benchmark items that are searched for at once
 ANSWER = 5               # last words of an item that count as its answer
 ALONG = 0.4              # how far a passage must point an item's way, against the item itself
@@ -185,37 +186,96 @@ def distinct_places(ranks: np.ndarray) -> np.ndarray:
     return np.where((estimate <= 2.5 * REGISTERS) & (empty > 0), REGISTERS * np.log(REGISTERS / np.maximum(empty, 1)), estimate)
 
 
+def passages_with(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last passage that holds each word.  No two texts share a
+    number."""
+    length = np.diff(begins)
+    steps = -(-length // STEP)
+    owner = np.repeat(np.arange(len(length)), length)
+    step = (np.arange(len(owner)) - begins[owner]) // STEP
+    first = (np.cumsum(steps) - steps)[owner]
+    return first + np.maximum(step - STEPS + 1, 0), first + np.minimum(step, np.maximum(steps - STEPS, 0)[owner])
+
+
+def count_pairs(pairs: np.ndarray, begins: np.ndarray, term: np.ndarray, terms: int) -> None:
+    """Add to ``pairs`` how often each two of the first ``terms`` terms stand in one
+    passage, in either order.  Term ``b`` with ``a``, not above it, has the cell
+    ``b * (b + 1) / 2 + a``."""
+    first, last = passages_with(begins)
+    known = np.flatnonzero(term < terms)
+    term, first, last = term[known], first[known], last[known]
+    np.add.at(pairs, term * (term + 3) // 2, (last - first + 1).astype(pairs.dtype))
+    for apart in range(1, STEP * STEPS):
+        shared = last[:-apart] - first[apart:] + 1
+        at = np.flatnonzero(shared > 0)
+        if not len(at):
+            break
+        one, other = term[at], term[at + apart]
+        above = np.maximum(one, other)
+        np.add.at(pairs, above * (above + 1) // 2 + np.minimum(one, other), (2 * shared[at]).astype(pairs.dtype))
+
+
+def times_pairs(cells: np.ndarray, n: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """``directions`` times the symmetric matrix of these counts of pairs."""
+    begins = np.arange(len(directions) + 1) * np.arange(1, len(directions) + 2) // 2
+    above = np.searchsorted(begins, cells, "right") - 1
+    below = cells - begins[above]
+    result = np.zeros(directions.shape)
+    for to, by in ((above, below), (below, above)):
+        order = np.argsort(to, kind="stable")
+        for at in range(0, len(order), 1 << 14):
+            part = order[at:at + (1 << 14)]
+            rows, starts = np.unique(to[part], return_index=True)
+            result[rows] += np.add.reduceat(directions[by[part]] * (n[part, None] / 2), starts)
+    return result
+
+
 def _count_documents(benchmark: Benchmark):
     """Rows ``cell, n, rank``: the number of documents with a term, and the
-    registers of the sketch of its surroundings."""
+    registers of the sketch of its surroundings.  Cells after these count pairs of
+    terms."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(benchmark.terms) + 1
+        terms = len(benchmark.terms)
+        size = terms + 1
         n, ranks = np.zeros((size, REGISTERS), np.int64), np.zeros(size * REGISTERS, np.int64)
+        pairs, counted = np.zeros(terms * size // 2, np.int32), 0
+
+        def rows(cells: np.ndarray, n: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (cells, n, ranks)], ["cell", "n", "rank"])
+
+        def counted_pairs() -> pa.RecordBatch:
+            cells = np.flatnonzero(pairs)
+            return rows(cells + size * REGISTERS, pairs[cells], np.zeros(len(cells)))
+
         for batch in small_batches(batches, "text", BATCH):
             words, begins, _ = word_hashes(batch.column(0))
             owner, term = np.repeat(np.arange(len(batch)), np.diff(begins)), benchmark.term(words)
             n[:, 0] += np.bincount(np.unique(owner * size + term) % size, minlength=size)
-            known = np.flatnonzero(term < size - 1)
+            known = np.flatnonzero(term < terms)
             place = surroundings(words, owner)[known]
             register = (place % np.uint64(REGISTERS)).astype(np.int64)
             # The rank of a hash is one more than the zeros that its upper half begins with.
             rank = 33 - np.frexp((place >> np.uint64(32)).astype(np.float64))[1]
             np.maximum.at(ranks, term[known] * REGISTERS + register, rank)
+            if counted and counted + len(words) > COUNTED:
+                yield counted_pairs()
+                pairs[:], counted = 0, 0
+            count_pairs(pairs, begins, term, terms)
+            counted += len(words)
         cells = np.flatnonzero((n.ravel() > 0) | (ranks > 0))
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n.ravel()[cells]), pa.array(ranks[cells])], ["cell", "n", "rank"])
+        yield rows(cells, n.ravel()[cells], ranks[cells])
+        yield counted_pairs()
     return count
 
 
-def term_weights(docs: DataFrame, benchmark: Benchmark, total: int) -> tuple[np.ndarray, np.ndarray]:
+def term_weights(counted: DataFrame, size: int, total: int) -> tuple[np.ndarray, np.ndarray]:
     """How much each term tells: the less, the more of all ``total`` documents
     hold it, but never nothing.  Documents count only as far as the term stands
     among different words in them, so a passage that many documents copy doesn't
     make its own words common.  Also returns which share of each term's
     documents counts."""
-    size = len(benchmark.terms) + 1
     n, ranks = np.zeros((size, REGISTERS)), np.zeros((size, REGISTERS))
-    counted = docs.select("text").mapInArrow(_count_documents(benchmark), "cell long, n long, rank long") \
-        .groupBy("cell").agg(F.sum("n").alias("n"), F.max("rank").alias("rank")).toPandas()
+    counted = counted.toPandas()
     cells = counted["cell"].to_numpy(np.int64)
     n.flat[cells], ranks.flat[cells] = counted["n"], counted["rank"]
     distinct = np.minimum(n[:, 0], distinct_places(ranks))
@@ -229,14 +289,16 @@ def fit(docs: DataFrame, benchmark: Benchmark, rounds: int = 3) -> tuple[np.ndar
     than the median spread are scaled down to it, or everyday words would
     outweigh the rest.
 
-    Weights come from all documents.  The directions are fitted on the
-    benchmark and a sample of about :data:`SAMPLE` documents."""
+    Weights and directions come from the benchmark and all documents, which are
+    read once."""
     size = len(benchmark.terms) + 1
-    total = docs.count()
-    weight, distinct = term_weights(docs, benchmark, total)
+    counted = saved(docs.select("text").mapInArrow(_count_documents(benchmark), "cell long, n long, rank long")
+                    .groupBy("cell").agg(F.sum("n").alias("n"), F.max("rank").alias("rank")), "benchmark-terms")
+    of_terms = F.col("cell") < size * REGISTERS
+    weight, distinct = term_weights(counted.where(of_terms), size, docs.count())
+    pairs = counted.where(~of_terms).select((F.col("cell") - size * REGISTERS).alias("cell"), "n").coalesce(8)
     # Copies of a passage count about once, or its direction would be scaled down.
     in_documents = weight * np.sqrt(distinct)
-    sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(-(-total // SAMPLE) or 1)) == 0).select("text").coalesce(8)
     own = benchmark.term(benchmark.words)
     directions = np.random.default_rng(0).standard_normal((size, min(DIRECTIONS, size)))
     for _ in range(rounds):
@@ -244,14 +306,13 @@ def fit(docs: DataFrame, benchmark: Benchmark, rounds: int = 3) -> tuple[np.ndar
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             result = np.zeros(weighted.shape)
-            for batch in small_batches(batches, "text", BATCH):
-                words, begins, _ = word_hashes(batch.column(0))
-                result += spread(begins, benchmark.term(words), weighted, in_documents)
+            for batch in batches:
+                result += times_pairs(batch.column(0).to_numpy(), batch.column(1).to_numpy(), weighted)
             yield pa.RecordBatch.from_arrays([pa.array([result.tobytes()])], ["product"])
 
         product = spread(benchmark.begins, own, directions * weight[:, None], weight)
-        for row in sample.mapInArrow(multiply, "product binary").toLocalIterator():
-            product += np.frombuffer(row.product).reshape(product.shape)
+        for row in pairs.mapInArrow(multiply, "product binary").collect():
+            product += np.frombuffer(row.product).reshape(product.shape) * in_documents[:, None]
         directions, spreads, _ = np.linalg.svd(product, full_matrices=False)
     usual = np.median(spreads[spreads > 1e-9 * spreads[0]]) if spreads[0] else 1.0
     return (directions / np.sqrt(np.maximum(spreads, usual)) * weight[:, None]).astype(np.float32), weight

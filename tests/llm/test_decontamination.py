@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strata.llm.decontamination import document_leaks, find_leaks, in_order
+from strata.llm.decontamination import count_pairs, document_leaks, find_leaks, in_order, spread, times_pairs
 
 
 @settings(max_examples=60, deadline=None)
@@ -19,6 +19,18 @@ def test_common_subsequence(a, b):
     assert in_order(a, b) == max(n for n in range(len(a) + 1) for c in combinations(a, n) if within(c))
 
 
+def test_directions_use_every_passage():
+    """Made-up texts: counted pairs multiply like the passages themselves."""
+    rng = np.random.default_rng(5)
+    begins = np.append(0, np.cumsum([0, 3, 8, 31, 32, 33, 70, 1, 200]))
+    term = rng.integers(0, 13, begins[-1])
+    directions, known = rng.standard_normal((13, 4)), np.append(np.ones(12), 0)
+    pairs = np.zeros(12 * 13 // 2, np.int32)
+    count_pairs(pairs, begins, term, 12)
+    weighted = directions * known[:, None]
+    assert np.allclose(times_pairs(np.arange(len(pairs)), pairs, weighted), spread(begins, term, weighted, known))
+
+
 def test_items_in_documents_are_found(spark, sf01):
     def words(text):
         return f" {' '.join(re.findall(r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+', text)).lower()} "
