@@ -19,10 +19,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..session import new_run_folder
-from .files import file_system
+from .files import file_system, read_written
 
 RESULT = "result-"  # begins the name of each result's folder
 KEPT = 3            # results kept for readers that have begun with an earlier one
@@ -81,10 +82,13 @@ def complete_results(spark: SparkSession, path: str) -> list[str]:
     return [result for result in results if fs.exists(file_system(spark, f"{result}/_SUCCESS")[1])]
 
 
-def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+def read_replaced(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The table at ``path``: its last complete result, or all of its files if no
-    stream replaces it."""
+    stream replaces it.  With a ``schema``, a table that no row has reached yet is
+    empty."""
     results = complete_results(spark, path)
+    if schema is not None and not results:
+        return read_written(spark, path, schema)
     return spark.read.parquet(results[-1] if results else path)
 
 

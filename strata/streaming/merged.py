@@ -31,6 +31,12 @@ FLEET_BRONZE = T.StructType([*DOCK_BRONZE.fields, *[f for f in DOCK_FEED_V2 if f
 MERGED_SILVER = T.StructType([T.StructField(name, kind) for name, kind in (
     ("source", T.StringType()), ("id", T.LongType()), ("arrival", T.TimestampType()), ("event_time", T.TimestampType()),
     ("city", T.StringType()), ("temperature", T.DoubleType()), ("humidity", T.IntegerType()), ("wind_speed", T.DoubleType()))])
+MERGED_CHECKED = T.StructType([*MERGED_SILVER.fields, T.StructField("body", T.StringType()),
+                               T.StructField("reasons", T.ArrayType(T.StringType()))])
+MERGED_GOLD = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("window_start", T.TimestampType()), ("window_end", T.TimestampType()), ("city", T.StringType()),
+    ("avg_temperature", T.DoubleType()), ("avg_humidity", T.DoubleType()), ("total_readings", T.LongType()),
+    ("message_readings", T.LongType()))])
 
 
 # ------------------------------------------------------------------ fleet ---
@@ -129,8 +135,9 @@ def merged_weather_job(spark: SparkSession, sensors: DataFrame, messages: DataFr
     """One weather job over both sources, given as streams.
 
     Repeats are left out first, sensor readings by counter value and messages by
-    id.  Then rows go to ``silver`` or, with reasons, to ``quarantine``; ``gold``
-    has one row per city and minute."""
+    id.  ``checked`` holds what is left in one form, so that each message is parsed
+    once.  From there rows go to ``silver`` or, with reasons, to ``quarantine``;
+    ``gold`` has one row per city and minute."""
     layout = Layout(root)
     sources = {SENSORS: (sensors, "value", "ingestion_time", WEATHER_BRONZE),
                MESSAGES: (messages, "msg_id", "enqueued_time", WEATHER_MESSAGES)}
@@ -140,9 +147,14 @@ def merged_weather_job(spark: SparkSession, sensors: DataFrame, messages: DataFr
         return Stage(name, lambda trigger: first_deliveries(
             stream, layout.table(name), layout.checkpoint(name), key, arrival, dt.timedelta(0), trigger))
 
+    def start_checked(trigger):
+        streams = [stream_table(spark, streamed_folder(spark, layout.table(name)), schema).select(*schema.names)
+                   for name, (_, _, _, schema) in sources.items()]
+        return append(checked_weather(*streams).select(*MERGED_CHECKED.names), layout.table("checked"),
+                      layout.checkpoint("checked"), trigger=trigger)
+
     def checked() -> DataFrame:
-        return checked_weather(*[stream_table(spark, streamed_folder(spark, layout.table(name)), schema).select(*schema.names)
-                                 for name, (_, _, _, schema) in sources.items()])
+        return stream_table(spark, streamed_folder(spark, layout.table("checked")), MERGED_CHECKED)
 
     def start_silver(trigger):
         return append(checked().filter(F.size("reasons") == 0).select(*MERGED_SILVER.names), layout.table("silver"),
@@ -156,12 +168,12 @@ def merged_weather_job(spark: SparkSession, sensors: DataFrame, messages: DataFr
         silver = stream_table(spark, streamed_folder(spark, layout.table("silver")), MERGED_SILVER)
         return replace(merged_gold(silver), layout.table("gold"), layout.checkpoint("gold"), trigger=trigger)
 
-    return StreamJob(spark, layout, [distinct(SENSORS), distinct(MESSAGES), Stage("silver", start_silver),
-                                     Stage("quarantine", start_quarantine), Stage("gold", start_gold)])
+    return StreamJob(spark, layout, [distinct(SENSORS), distinct(MESSAGES), Stage("checked", start_checked),
+                                     Stage("silver", start_silver), Stage("quarantine", start_quarantine), Stage("gold", start_gold)])
 
 
 def weather_merged_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather job over sensors and messages end to end; returns gold."""
     return merged_weather_job(spark, stream_source(spark, tables_dir, "weather_readings"),
                               stream_source(spark, tables_dir, "weather_messages"),
-                              new_run_folder(spark, "weather-merged")).drain().table("gold")
+                              new_run_folder(spark, "weather-merged")).drain().table("gold", MERGED_GOLD)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.sinks import Trigger, read_replaced
@@ -86,5 +87,5 @@ class StreamJob:
             if name is None or stage_name == name:
                 query.stop()
 
-    def table(self, name: str):
-        return read_replaced(self.spark, self.layout.table(name))
+    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        return read_replaced(self.spark, self.layout.table(name), schema)

@@ -76,4 +76,5 @@ def test_merged_weather_job(spark, sf001, scratch, tables):
     assert expected == {(r.window_start, r.city): tuple(r)[3:] for r in job.table("gold").collect()}
     all_messages = weather.messages(spark, folder).select("msg_id").distinct().count()
     assert job.table("silver").count() == used
+    assert job.table("checked").count() == len(sensors) + all_messages
     assert job.table("quarantine").count() == len(sensors) + all_messages - used
