@@ -11,6 +11,7 @@ from math import asin, cos, radians, sin, sqrt
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.quality import normal_form
 from strata.plans import fleet, gold_versions, gold_versions_sql, shortages
 from strata.streaming import jobs
 
@@ -96,3 +97,9 @@ def test_last_versions_are_the_complete_gold(spark, sf001):
     assert sorted(map(str, last.select(*gold.columns).collect())) == sorted(map(str, gold.collect()))
     late = versions.agg(F.max("known_from")).first()[0]
     assert gold_versions.as_known_at(versions, late).count() == last.count()
+
+
+def test_station_ids_are_trimmed_of_any_white_space(spark):
+    texts = [" A b\t", "\u00a0\u00c9cole \u2003", "\x1cx\x0b", "", " \n", "\u3000", None]
+    got = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, t string").select("i", normal_form("t").alias("t"))
+    assert [r.t for r in got.orderBy("i").collect()] == ["a b", "\u00e9cole", "\x1cx", "", "", "", None]
