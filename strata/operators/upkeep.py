@@ -18,8 +18,11 @@ class SchemaMismatch(ValueError):
 
 
 def compact(df: DataFrame, path: str, files: int = 8) -> None:
-    """Rewrite ``df`` as at most ``files`` evenly sized files."""
-    df.repartition(files).write.mode("errorifexists").parquet(path)
+    """Rewrite ``df`` as at most ``files`` files of similar size.
+
+    Each is written from neighbouring parts of the input as they are stored,
+    without a shuffle, which would move every row in a much larger form."""
+    df.coalesce(files).write.mode("errorifexists").parquet(path)
 
 
 def _quantile_splits(df: DataFrame, column: str, bits: int, relative_error: float) -> list[float]:

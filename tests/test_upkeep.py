@@ -143,3 +143,9 @@ def test_one_busy_place_fills_several_files(spark, scratch):
     rows = spark.range(4000).selectExpr("id AS reading_id", "51.5 AS Latitude", "0.1 AS Longitude")
     ops.z_order(rows, path, ["Latitude", "Longitude"], files=4, then=("reading_id",))
     assert len(_data_files(spark.read.parquet(path))) == 4
+
+
+def test_compaction_joins_neighbouring_parts(spark, scratch):
+    ops.compact(spark.range(1000, numPartitions=6), f"{scratch}/compact", files=2)
+    files = spark.read.parquet(f"{scratch}/compact").groupBy("_metadata.file_path").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+    assert sorted((r.a, r.b) for r in files.collect()) == [(0, 499), (500, 999)]
