@@ -7,11 +7,18 @@ Rewrites always go to a new location, so streaming readers of the old table
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
+
+SORTED_ROWS = 1_000_000  # that one task sorts at a time, a few hundred MB
+
 
 class SchemaMismatch(ValueError):
     """A frame's columns do not match the declared schema of its table."""
@@ -70,10 +77,35 @@ def z_order(df: DataFrame, path: str, columns: list[str], files: int = 8, bits:
     """Rewrite ``df`` into ``files`` files, each covering a narrow box of the
     clustering columns: range-partition on the interleaved key, sort within.
     Rows at one place are split further by the columns ``then``, so that a busy
-    place can fill several files."""
-    keyed = z_order_key(df, columns, bits)
-    (keyed.repartitionByRange(files, "__z", *then).sortWithinPartitions("__z", *then).drop("__z")
-     .write.mode("errorifexists").parquet(path))
+    place can fill several files.
+
+    No task sorts many more than ``SORTED_ROWS`` rows.  Files of more are joined from
+    neighbouring sorted parts, which are written first."""
+    parts = files * max(1, -(-df.count() // (files * SORTED_ROWS)))
+    placed = (z_order_key(df, columns, bits).repartitionByRange(parts, "__z", *then)
+              .sortWithinPartitions("__z", *then).drop("__z"))
+    if parts == files:
+        placed.write.mode("errorifexists").parquet(path)
+    else:
+        _join_parts(materialize(placed), path, files)
+
+
+def _join_parts(table: DataFrame, path: str, files: int) -> None:
+    """Rewrite a stored table as ``files`` files, each of neighbouring old ones."""
+    spark, old = table.sparkSession, sorted(map(unquote, table.inputFiles()))
+    edges = [len(old) * i // files for i in range(files + 1)]
+    joined = [spark.read.schema(table.schema).parquet(*old[a:b]).coalesce(1) for a, b in zip(edges, edges[1:]) if b > a]
+    # A union of single partitions would be a single one, and so a single file.
+    setting = "spark.sql.unionOutputPartitioning"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "false")
+    try:
+        reduce(DataFrame.unionAll, joined).write.mode("errorifexists").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def file_stats(df: DataFrame, name: str) -> DataFrame:

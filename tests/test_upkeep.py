@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators import upkeep as ops
 from strata.plans import stations, upkeep
 from strata.schemas import DOCK_BRONZE
+from strata.session import materialize
 from strata.sources.files import read_source
 
 
@@ -145,6 +146,20 @@ def test_one_busy_place_fills_several_files(spark, scratch):
     assert len(_data_files(spark.read.parquet(path))) == 4
 
 
+def test_large_files_are_joined_from_sorted_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ops, "SORTED_ROWS", 500)
+    sorted_parts = []
+    monkeypatch.setattr(ops, "materialize", lambda df: sorted_parts.append(materialize(df)) or sorted_parts[0])
+    rows = spark.range(6000).selectExpr("id AS reading_id", "51.5 AS Latitude", "0.1 AS Longitude")
+    ops.z_order(rows, f"{scratch}/parts", ["Latitude", "Longitude"], files=3, then=("reading_id",))
+    sizes = sorted_parts[0].groupBy("_metadata.file_path").count().collect()
+    assert len(sizes) == 12 and max(r["count"] for r in sizes) < 1000
+    table = spark.read.parquet(f"{scratch}/parts")
+    files = table.groupBy("_metadata.file_path").agg(F.min("reading_id").alias("a"), F.max("reading_id").alias("b")).orderBy("a").collect()
+    assert len(files) == 3 and all(one.b < other.a for one, other in zip(files, files[1:]))
+    assert _rows(table) == _rows(rows)
+
+
 def test_compaction_joins_neighbouring_parts(spark, scratch):
     ops.compact(spark.range(1000, numPartitions=6), f"{scratch}/compact", files=2)
     files = spark.read.parquet(f"{scratch}/compact").groupBy("_metadata.file_path").agg(F.min("id").alias("a"), F.max("id").alias("b"))
