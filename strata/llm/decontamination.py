@@ -32,6 +32,7 @@ DIRECTIONS = 128
 NEAR = 2                 # words on either side that tell one place of a word from another
 REGISTERS = 64           # of the sketch that counts a word's distinct places, within about 13 %
 COUNTED = 1 << 23        # words after which counts of pairs are passed on, before one can exceed 32 bits
+ROWS = 512               # terms whose products are sent to the driver together
 ITEMS = 500              # benchmark items that are searched for at once
 ANSWER = 5               # last words of an item that count as its answer
 ALONG = 0.4              # how far a passage must point an item's way, against the item itself
@@ -179,10 +180,11 @@ def surroundings(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return mix(around)
 
 
-def distinct_places(ranks: np.ndarray) -> np.ndarray:
-    """HyperLogLog's estimate for each row of registers."""
-    estimate = 0.709 * REGISTERS ** 2 / (0.5 ** ranks).sum(1)
-    empty = (ranks == 0).sum(1)
+def distinct_places(used: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """HyperLogLog's estimates, from how many registers aren't empty and the sum of
+    0.5 to the power of their ranks."""
+    empty = REGISTERS - used
+    estimate = 0.709 * REGISTERS ** 2 / (halves + empty)
     return np.where((estimate <= 2.5 * REGISTERS) & (empty > 0), REGISTERS * np.log(REGISTERS / np.maximum(empty, 1)), estimate)
 
 
@@ -274,14 +276,35 @@ def term_weights(counted: DataFrame, size: int, total: int) -> tuple[np.ndarray,
     among different words in them, so a passage that many documents copy doesn't
     make its own words common.  Also returns which share of each term's
     documents counts."""
-    n, ranks = np.zeros((size, REGISTERS)), np.zeros((size, REGISTERS))
-    counted = counted.toPandas()
-    cells = counted["cell"].to_numpy(np.int64)
-    n.flat[cells], ranks.flat[cells] = counted["n"], counted["rank"]
-    distinct = np.minimum(n[:, 0], distinct_places(ranks))
+    n, used, halves = np.zeros((3, size))
+    for row in counted.groupBy(F.floor(F.col("cell") / REGISTERS).alias("term")).agg(
+            F.sum("n").alias("n"), F.count_if(F.col("rank") > 0).alias("used"),
+            F.sum(F.when(F.col("rank") > 0, F.pow(F.lit(0.5), "rank")).otherwise(0.0)).alias("halves")).collect():
+        n[row.term], used[row.term], halves[row.term] = row.n, row.used, row.halves
+    distinct = np.minimum(n, distinct_places(used, halves))
     weight = np.log((total + 1) / (distinct + 1)) + 0.01
     weight[-1] = 0
-    return weight, distinct / np.maximum(n[:, 0], 1)
+    return weight, distinct / np.maximum(n, 1)
+
+
+def times_all_pairs(pairs: DataFrame, directions: np.ndarray) -> DataFrame:
+    """Like :func:`times_pairs` for a table of counts.  Rows ``part, product`` hold
+    :data:`ROWS` rows of the product each, added up over all tasks, so what reaches
+    the driver doesn't grow with their number."""
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        result = np.zeros(directions.shape)
+        for batch in batches:
+            result += times_pairs(batch.column(0).to_numpy(), batch.column(1).to_numpy(), directions)
+        starts = range(0, len(result), ROWS)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(starts)), pa.int64()), pa.array(
+            [result[at:at + ROWS].tobytes() for at in starts], pa.binary())], ["part", "product"])
+
+    def add(products: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(product.as_py()) for product in products["product"])
+        return pa.table({"part": products["part"][:1], "product": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "part long, product binary"
+    return pairs.mapInArrow(multiply, schema).repartition(-(-len(directions) // ROWS), "part").groupBy("part").applyInArrow(add, schema)
 
 
 def fit(docs: DataFrame, benchmark: Benchmark, rounds: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -303,16 +326,10 @@ def fit(docs: DataFrame, benchmark: Benchmark, rounds: int = 3) -> tuple[np.ndar
     directions = np.random.default_rng(0).standard_normal((size, min(DIRECTIONS, size)))
     for _ in range(rounds):
         weighted = directions * in_documents[:, None]
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            result = np.zeros(weighted.shape)
-            for batch in batches:
-                result += times_pairs(batch.column(0).to_numpy(), batch.column(1).to_numpy(), weighted)
-            yield pa.RecordBatch.from_arrays([pa.array([result.tobytes()])], ["product"])
-
         product = spread(benchmark.begins, own, directions * weight[:, None], weight)
-        for row in pairs.mapInArrow(multiply, "product binary").collect():
-            product += np.frombuffer(row.product).reshape(product.shape) * in_documents[:, None]
+        for row in times_all_pairs(pairs, weighted).collect():
+            rows = slice(row.part * ROWS, (row.part + 1) * ROWS)
+            product[rows] += np.frombuffer(row.product).reshape(-1, product.shape[1]) * in_documents[rows, None]
         directions, spreads, _ = np.linalg.svd(product, full_matrices=False)
     usual = np.median(spreads[spreads > 1e-9 * spreads[0]]) if spreads[0] else 1.0
     return (directions / np.sqrt(np.maximum(spreads, usual)) * weight[:, None]).astype(np.float32), weight

@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strata.llm.decontamination import count_pairs, document_leaks, find_leaks, in_order, spread, times_pairs
+from strata.llm.decontamination import count_pairs, document_leaks, find_leaks, in_order, spread, times_all_pairs, times_pairs
 
 
 @settings(max_examples=60, deadline=None)
@@ -31,6 +31,17 @@ def test_directions_use_every_passage():
     assert np.allclose(times_pairs(np.arange(len(pairs)), pairs, weighted), spread(begins, term, weighted, known))
 
 
+def test_products_are_added_up_before_the_driver_gets_them(spark):
+    """Made-up counts of pairs in six partitions."""
+    rng = np.random.default_rng(8)
+    directions, cells = rng.standard_normal((600, 4)), np.arange(0, 600 * 601 // 2, 7)
+    pairs = spark.createDataFrame([(int(cell), int(cell) % 5 + 1) for cell in cells], "cell long, n long").repartition(6)
+    parts = sorted(times_all_pairs(pairs, directions).collect())
+    assert [row.part for row in parts] == [0, 1]
+    product = np.concatenate([np.frombuffer(row.product).reshape(-1, 4) for row in parts])
+    assert np.allclose(product, times_pairs(cells, cells % 5 + 1, directions))
+
+
 def test_items_in_documents_are_found(spark, sf01):
     def words(text):
         return f" {' '.join(re.findall(r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+', text)).lower()} "
