@@ -13,9 +13,9 @@ from ..functions.time import ceil_to, floor_to, seconds_between, utc_date, utc_h
 from ..operators.latest import latest_per_key
 from ..operators.quality import normal_form, spelling_variants
 from ..operators.sketches import approx_quantiles, heavy_hitters
-from ..operators.windows import expand_slots, slot_start
+from ..operators.windows import distinct_per_window, expand_slots, slot_start
 from ..sources.files import read_source
-from .stations import bronze, once_per_reading, silver_rows
+from .stations import bronze, once_per_reading_spread, silver_rows
 from .station_sequences import timed_readings
 
 HOUR = 3600
@@ -64,21 +64,22 @@ def neighbourhood_sliding_availability(spark: SparkSession, tables_dir: str,
     """Availability per neighbourhood over windows of ``length_minutes``
     sliding every ``slide_minutes``, with distinct reporting stations.
 
-    Readings are first summarised per (slot, neighbourhood, station); only
-    those summaries are copied into the overlapping windows.
+    Readings are summarised per (slot, neighbourhood), and only those summaries
+    are copied into the overlapping windows; stations are counted apart, as a
+    station that reports in several slots of a window counts once.
     """
     slide, length = slide_minutes * 60, length_minutes * 60
     readings = timed_readings(spark, tables_dir, ("Neighbourhood",))
-    slots = readings.groupBy(slot_start("reading_time", slide).alias("__slot"), "Neighbourhood",
-                             "BikepointID").agg(
+    slots = readings.groupBy(slot_start("reading_time", slide).alias("__slot"), "Neighbourhood").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(hundredths("Availability_Pct")).alias("pct_h"))
-    windows = expand_slots(slots, "__slot", length, slide)
-    per_station = windows.groupBy("window_start", "window_end", "Neighbourhood", "BikepointID").agg(
-        F.sum("n").alias("n"), F.sum("pct_h").alias("pct_h"))
-    return per_station.groupBy("window_start", "window_end", "Neighbourhood").agg(
+    windows = expand_slots(slots, "__slot", length, slide).drop("__slot")
+    stations = distinct_per_window(readings, ["Neighbourhood"], "BikepointID", "reading_time",
+                                   length, slide, "stations")
+    return windows.unionByName(stations, allowMissingColumns=True).groupBy(
+        "window_start", "window_end", "Neighbourhood").agg(
         F.sum("n").alias("readings"),
-        F.count(F.lit(1)).alias("stations"),
+        F.sum("stations").alias("stations"),
         half_up_2dp(F.sum("pct_h"), F.sum("n")).alias("avg_availability_pct"))
 
 
@@ -105,8 +106,10 @@ def anomalies(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
 def availability_anomalies(spark: SparkSession, tables_dir: str, sigmas: float = 3.0) -> DataFrame:
     """Silver readings (once per reading id) far from their station's usual
     availability."""
-    return anomalies(once_per_reading(silver_rows(bronze(spark, tables_dir)).select(
-        "reading_id", "BikepointID", "No_Bikes", "No_Empty_Docks", "Availability_Pct", "reading_time", "ingestion_time")), sigmas)
+    table = bronze(spark, tables_dir)
+    return anomalies(once_per_reading_spread(silver_rows(table).select(
+        "reading_id", "BikepointID", "No_Bikes", "No_Empty_Docks", "Availability_Pct", "reading_time",
+        "ingestion_time"), table), sigmas)
 
 
 def network_availability_timeline(spark: SparkSession, tables_dir: str,
@@ -279,8 +282,9 @@ def ebike_share_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFr
     newer feed (valid readings with a known e-bike count, once per reading)."""
     v2 = read_source(spark, tables_dir, "dock_feed_v2")
     valid = v2.filter(rules.is_valid_reading() & F.col("No_EBikes").isNotNull())
-    once = once_per_reading(valid.select("reading_id", "BikepointID", "Neighbourhood", "No_Bikes", "No_Empty_Docks",
-                                         "No_EBikes", "reading_time", "ingestion_time"))
+    once = once_per_reading_spread(valid.select(
+        "reading_id", "BikepointID", "Neighbourhood", "No_Bikes", "No_Empty_Docks", "No_EBikes", "reading_time",
+        "ingestion_time"), v2)
     agg = once.groupBy("Neighbourhood").agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum("No_Bikes").alias("total_bikes"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import stations as rules
 from ..functions.time import seconds_between
 from ..operators.sequences import Scan, adaptive_segments, scan
-from .stations import bronze, once_per_reading, silver_rows
+from .stations import bronze, once_per_reading_spread, silver_rows
 
 KEY = ["BikepointID"]
 ORDER = ["reading_time", "ingestion_time", "reading_id"]
@@ -33,10 +33,11 @@ def station_scan(readings: DataFrame, spec: Scan, target_rows: int = TARGET_SEGM
 def timed_readings(spark: SparkSession, tables_dir: str, attributes: tuple[str, ...] = ()) -> DataFrame:
     """Silver readings once per reading id, with a reading time: id, counts,
     status and times, and of the station's ``attributes`` only those named."""
-    silver = silver_rows(bronze(spark, tables_dir)).filter(F.col("reading_time").isNotNull())
-    return once_per_reading(silver.select(
+    table = bronze(spark, tables_dir)
+    silver = silver_rows(table).filter(F.col("reading_time").isNotNull())
+    return once_per_reading_spread(silver.select(
         "reading_id", "BikepointID", *attributes, "No_Bikes", "No_Empty_Docks", "Availability_Pct", "Station_Status",
-        "reading_time", "ingestion_time"))
+        "reading_time", "ingestion_time"), table)
 
 
 def _last_of_group(value: str) -> F.Column:
@@ -177,6 +178,7 @@ def station_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame
 def station_report_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions over every report with an id and a time (valid or not), once
     per reading id: any report shows the station is alive."""
-    raw = bronze(spark, tables_dir).filter(
-        F.col("BikepointID").isNotNull() & F.col("reading_time").isNotNull())
-    return report_sessions(once_per_reading(raw.select("reading_id", "BikepointID", "reading_time", "ingestion_time")))
+    table = bronze(spark, tables_dir)
+    raw = table.filter(F.col("BikepointID").isNotNull() & F.col("reading_time").isNotNull())
+    return report_sessions(once_per_reading_spread(
+        raw.select("reading_id", "BikepointID", "reading_time", "ingestion_time"), table))

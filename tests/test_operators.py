@@ -5,6 +5,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st_
 from pyspark.sql import Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_per_key
 from strata.operators.sequences import Scan, day_segment, scan
-from strata.operators.windows import expand_slots
+from strata.operators.windows import distinct_per_window, expand_slots
 from strata.plans import station_analytics, station_sequences, stations, weather
 
 
@@ -36,6 +37,40 @@ def test_slot_windows_equal_sliding_window(spark):
     assert _rows(via_slots) == _rows(direct)
 
 
+@pytest.mark.parametrize("length,slide", [(900, 300), (300, 300), (9000, 60)])
+def test_distinct_per_window_equals_sliding_window(spark, length, slide):
+    rows = [(dt.datetime(1969, 12, 31, 22, 0) + dt.timedelta(seconds=97 * i), f"k{i % 2}" if i % 5 else None,
+             f"v{i * i % 7}" if i % 11 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "t timestamp, k string, v string")
+    direct = (df.filter("v IS NOT NULL")
+              .groupBy(F.window("t", f"{length} seconds", f"{slide} seconds").alias("w"), "k")
+              .agg(F.countDistinct("v").alias("n")).select("w.start", "w.end", "k", "n"))
+    assert _rows(distinct_per_window(df, ["k"], "v", "t", length, slide, "n")) == _rows(direct)
+
+
+def test_large_tables_are_read_in_bounded_tasks(spark, sf01, monkeypatch):
+    def report():
+        return _rows(station_analytics.neighbourhood_sliding_availability(spark, sf01))
+
+    readings, want = _rows(station_sequences.timed_readings(spark, sf01)), report()
+    monkeypatch.setattr(stations, "READINGS_A_TASK", 2000)
+    spread = station_sequences.timed_readings(spark, sf01)
+    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 3000 < sum(r["count"] for r in sizes) / 5
+    assert _rows(spread) == readings and report() == want
+
+
+def test_a_reading_with_very_many_copies_fills_no_task(spark, monkeypatch):
+    monkeypatch.setattr(stations, "READINGS_A_TASK", 500)
+    table = spark.range(6000, numPartitions=4).selectExpr(
+        "if(id % 2 = 0, 7, id) AS reading_id", "timestamp_seconds(id) AS ingestion_time", "id AS No_Bikes")
+    spread = stations.once_per_reading_spread(table, table)
+    assert _rows(spread) == _rows(stations.once_per_reading(table))
+    by_id = "RepartitionByExpression [reading_id"
+    plan = spread._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and plan.count(by_id) == 1  # copies of reading 7 are combined before they are shuffled
+
+
 def test_latest_per_key_equals_row_number(spark):
     # Made-up rows: one key holds most rows, with ties on the ordering.
     rows = [("hot", i // 3, i % 5, f"v{i}") for i in range(300)] + [(f"k{i}", i, 0, "x") for i in range(20)]
