@@ -31,7 +31,9 @@ AROUND = 8               # steps on either side in which repeated passages must
 DIRECTIONS = 128
 NEAR = 2                 # words on either side that tell one place of a word from another
 REGISTERS = 64           # of the sketch that counts a word's distinct places, within about 13 %
-COUNTED = 1 << 23        # words after which counts of pairs are passed on, before one can exceed 32 bits
+COUNTED = 1 << 23        # words after which counts are passed on, before one can exceed 32 bits
+PART = 1 << 16           # cells whose counts are passed on together
+CELL = np.dtype([("at", np.uint16), ("rank", np.uint8), ("n", np.int32)])  # a cell's place in its part, and what is counted
 ROWS = 512               # terms whose products are sent to the driver together
 ITEMS = 500              # benchmark items that are searched for at once
 ANSWER = 5               # last words of an item that count as its answer
@@ -233,43 +235,64 @@ def times_pairs(cells: np.ndarray, n: np.ndarray, directions: np.ndarray) -> np.
 
 
 def _count_documents(benchmark: Benchmark):
-    """Rows ``cell, n, rank``: the number of documents with a term, and the
+    """Rows ``part, cells``: the number of documents with a term, and the
     registers of the sketch of its surroundings.  Cells after these count pairs of
-    terms."""
+    terms.  A row packs those of :data:`PART` cells that aren't empty, as
+    :data:`CELL`, so that few rows leave a task however many words it reads."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = len(benchmark.terms)
         size = terms + 1
-        n, ranks = np.zeros((size, REGISTERS), np.int64), np.zeros(size * REGISTERS, np.int64)
-        pairs, counted = np.zeros(terms * size // 2, np.int32), 0
-
-        def rows(cells: np.ndarray, n: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (cells, n, ranks)], ["cell", "n", "rank"])
-
-        def counted_pairs() -> pa.RecordBatch:
-            cells = np.flatnonzero(pairs)
-            return rows(cells + size * REGISTERS, pairs[cells], np.zeros(len(cells)))
+        n = np.zeros(size * REGISTERS + terms * size // 2, np.int32)
+        ranks, counted = np.zeros(len(n), np.uint8), 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            for part in range(-(-len(n) // PART)):
+                here = slice(part * PART, (part + 1) * PART)
+                at = np.flatnonzero((n[here] > 0) | (ranks[here] > 0))
+                if len(at):
+                    cells = np.empty(len(at), CELL)
+                    cells["at"], cells["n"], cells["rank"] = at, n[here][at], ranks[here][at]
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([cells.tobytes()], pa.binary())], ["part", "cells"])
 
         for batch in small_batches(batches, "text", BATCH):
             words, begins, _ = word_hashes(batch.column(0))
+            if counted and counted + len(words) > COUNTED:
+                yield from packed()
+                n[:], ranks[:], counted = 0, 0, 0
             owner, term = np.repeat(np.arange(len(batch)), np.diff(begins)), benchmark.term(words)
-            n[:, 0] += np.bincount(np.unique(owner * size + term) % size, minlength=size)
+            n[:size * REGISTERS:REGISTERS] += np.bincount(np.unique(owner * size + term) % size, minlength=size).astype(np.int32)
             known = np.flatnonzero(term < terms)
             place = surroundings(words, owner)[known]
             register = (place % np.uint64(REGISTERS)).astype(np.int64)
             # The rank of a hash is one more than the zeros that its upper half begins with.
             rank = 33 - np.frexp((place >> np.uint64(32)).astype(np.float64))[1]
-            np.maximum.at(ranks, term[known] * REGISTERS + register, rank)
-            if counted and counted + len(words) > COUNTED:
-                yield counted_pairs()
-                pairs[:], counted = 0, 0
-            count_pairs(pairs, begins, term, terms)
+            np.maximum.at(ranks, term[known] * REGISTERS + register, rank.astype(np.uint8))
+            count_pairs(n[size * REGISTERS:], begins, term, terms)
             counted += len(words)
-        cells = np.flatnonzero((n.ravel() > 0) | (ranks > 0))
-        yield rows(cells, n.ravel()[cells], ranks[cells])
-        yield counted_pairs()
+        yield from packed()
     return count
 
 
+def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``cell, n, rank`` of one part: its counts from all tasks added up, and
+    the highest ranks."""
+    n, ranks, part = np.zeros(PART, np.int64), np.zeros(PART, np.int64), 0
+    for batch in batches:
+        part = batch["part"][0].as_py()
+        for packed in batch["cells"]:
+            cells = np.frombuffer(packed.as_buffer(), CELL)
+            n[cells["at"]] += cells["n"]
+            ranks[cells["at"]] = np.maximum(ranks[cells["at"]], cells["rank"])
+    at = np.flatnonzero((n > 0) | (ranks > 0))
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at + part * PART, n[at], ranks[at])], ["cell", "n", "rank"])
+
+
+def count_cells(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """``cell, n, rank`` of all documents, for cells that aren't empty."""
+    return docs.select("text").mapInArrow(_count_documents(benchmark), "part long, cells binary") \
+        .groupBy("part").applyInArrow(_add_cells, "cell long, n long, rank long")
+
+
 def term_weights(counted: DataFrame, size: int, total: int) -> tuple[np.ndarray, np.ndarray]:
     """How much each term tells: the less, the more of all ``total`` documents
     hold it, but never nothing.  Documents count only as far as the term stands
@@ -315,8 +338,7 @@ def fit(docs: DataFrame, benchmark: Benchmark, rounds: int = 3) -> tuple[np.ndar
     Weights and directions come from the benchmark and all documents, which are
     read once."""
     size = len(benchmark.terms) + 1
-    counted = saved(docs.select("text").mapInArrow(_count_documents(benchmark), "cell long, n long, rank long")
-                    .groupBy("cell").agg(F.sum("n").alias("n"), F.max("rank").alias("rank")), "benchmark-terms")
+    counted = saved(count_cells(docs, benchmark), "benchmark-terms")
     of_terms = F.col("cell") < size * REGISTERS
     weight, distinct = term_weights(counted.where(of_terms), size, docs.count())
     pairs = counted.where(~of_terms).select((F.col("cell") - size * REGISTERS).alias("cell"), "n").coalesce(8)

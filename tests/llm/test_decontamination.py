@@ -4,10 +4,15 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strata.llm.decontamination import count_pairs, document_leaks, find_leaks, in_order, spread, times_all_pairs, times_pairs
+from strata.llm import decontamination
+from strata.llm.decontamination import (
+    REGISTERS, Benchmark, count_cells, count_pairs, document_leaks, find_leaks, in_order, spread, times_all_pairs, times_pairs,
+)
+from strata.llm.words import word_hashes
 
 
 @settings(max_examples=60, deadline=None)
@@ -31,6 +36,37 @@ def test_directions_use_every_passage():
     assert np.allclose(times_pairs(np.arange(len(pairs)), pairs, weighted), spread(begins, term, weighted, known))
 
 
+def test_counts_leave_a_task_in_few_rows(spark, corpus, monkeypatch):
+    """Made-up texts of 400 words that the benchmark has, in three partitions."""
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 400, 300)) for _ in range(40)] + [None, ""]
+    benchmark = Benchmark([1], pa.array([" ".join(f"w{k}" for k in range(400))]))
+    words, begins, _ = word_hashes(pa.array(texts, pa.string()))
+    pairs = np.zeros(400 * 401 // 2, np.int32)
+    count_pairs(pairs, begins, benchmark.term(words), 400)
+    first = 401 * REGISTERS
+    rows = count_cells(corpus([(i, text, "en", "a") for i, text in enumerate(texts)]), benchmark).collect()
+    assert len(rows) == len({row.cell for row in rows}) > 50_000
+    assert {row.cell - first: row.n for row in rows if row.cell >= first} == {int(cell): int(pairs[cell]) for cell in np.flatnonzero(pairs)}
+    with_term = np.bincount(np.concatenate([np.unique(benchmark.term(words[a:b])) for a, b in zip(begins, begins[1:])]).astype(int))
+    assert {row.cell // REGISTERS: row.n for row in rows if row.cell < first and row.n} == dict(enumerate(with_term.tolist()))
+
+    def passed_on():
+        batches = [pa.RecordBatch.from_arrays([pa.array([text], pa.string())], ["text"]) for text in texts]
+        return list(decontamination._count_documents(benchmark)(iter(batches)))
+
+    def added_up(parts):
+        return {row["cell"]: (row["n"], row["rank"]) for number in {batch["part"][0].as_py() for batch in parts}
+                for found in decontamination._add_cells(batch for batch in parts if batch["part"][0].as_py() == number)
+                for row in found.to_pylist()}
+
+    once = passed_on()
+    assert sum(map(len, once)) == 2
+    assert added_up(once) == {row.cell: (row.n, row.rank) for row in rows}
+    monkeypatch.setattr(decontamination, "COUNTED", 1000)
+    assert len(passed_on()) > 20 and added_up(passed_on()) == added_up(once)
+
+
 def test_products_are_added_up_before_the_driver_gets_them(spark):
     """Made-up counts of pairs in six partitions."""
     rng = np.random.default_rng(8)
